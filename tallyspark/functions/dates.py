@@ -35,10 +35,10 @@ def parse_statement_date(c: Column, default_year: int) -> Column:
         .when(s.rlike(_MDY2), _iso(F.concat(F.lit("20"), g(_MDY2, 3)), g(_MDY2, 1), g(_MDY2, 2)))
         .when(s.rlike(_MD), _iso(F.lit(str(int(default_year))), g(_MD, 1), g(_MD, 2)))
     )
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 def parse_feed_date(c: Column) -> Column:
     """Feed date: the text before 'T' read as YYYY-MM-DD, with no time-zone shift."""
     head = F.substring_index(c, "T", 1)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
