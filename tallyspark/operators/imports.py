@@ -26,8 +26,10 @@ def first_per_key(df: DataFrame, key: list[str], order: list[str] = ORDER_KEY) -
     """Adds ``is_first``: the row is the first of its key by ``order`` (skew-safe)."""
     o = F.struct(*[F.col(c) for c in order])
     firsts = df.groupBy(*key).agg(F.min(o).alias("_first"))
-    j = df.join(firsts, key, "left")
-    return j.withColumn("is_first", F.col("_first") == o).drop("_first")
+    firsts = firsts.select(*[F.col(k).alias("_k_" + k) for k in key], "_first")
+    cond = [df[k].eqNullSafe(firsts["_k_" + k]) for k in key]
+    j = df.join(firsts, cond, "left")
+    return j.withColumn("is_first", F.col("_first") == o).drop("_first", *["_k_" + k for k in key])
 
 
 def ledger_keys(ledger: DataFrame) -> DataFrame:
