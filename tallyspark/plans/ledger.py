@@ -91,7 +91,7 @@ def export_unwritten(spark: SparkSession, tables_dir: str, year: int = DEFAULT_Y
     t = Tables(spark, tables_dir)
     unwritten = t.ledger_rows.where(~F.coalesce(F.col("written"), F.lit(False))).select(F.col("id").alias("ledger_id"))
     rows = L.export_projection(t.ledger_rows, t.account_users, year).join(unwritten, "ledger_id", "left_semi")
-    published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["account_id", "year"])
+    published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
     _write_ledger(L.mark_written(t.ledger_rows, published, year), out_dir)
     return published.select(
         "ledger_id", "account_id", "date", "amount", "description", "fingerprint", F.col("feed_id").isNotNull().alias("marked")
@@ -112,7 +112,7 @@ def yearly_export(
     t = Tables(spark, tables_dir)
     proj = L.export_projection(t.ledger_rows, t.account_users, year)
     rows = L.export_delta(proj, t.export_marks) if mode == "append" else proj
-    published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["account_id", "year"])
+    published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
     append_to(L.export_marks_for(published, run_ts or now_utc()), "export_marks", out_dir)
     _write_ledger(L.mark_written(t.ledger_rows, published, year), out_dir)
     return published.select(*proj.columns)

@@ -47,10 +47,10 @@ def write_version(
     if fmt == "csv":
         w = w.option("header", True)
     w.save(path)
-    r = spark.read.format(fmt)
+    r = spark.read.format(fmt).schema(df.schema)
     if fmt == "csv":
-        r = r.option("header", True).schema(df.schema)
-    return r.load(path)
+        r = r.option("header", True)
+    return r.load(path).select(*df.columns)
 
 
 def append_to(df: DataFrame, table: str, out_dir: str | None = None, partition_by: list[str] | None = None) -> str:
