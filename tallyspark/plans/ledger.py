@@ -116,3 +116,41 @@ def yearly_export(
     append_to(L.export_marks_for(published, run_ts or now_utc()), "export_marks", out_dir)
     _write_ledger(L.mark_written(t.ledger_rows, published, year), out_dir)
     return published.select(*proj.columns)
+
+
+PATCH_OUTPUT = ["id", "amount", "description", "date", "category", "subcategory", "feed_id", "is_shared", "deleted_at", "updated_at"]
+
+
+def patch_ledger(
+    spark: SparkSession,
+    tables_dir: str,
+    patches: DataFrame,
+    run_ts: dt.datetime | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Apply a sparse patch table (id, patch_seq, amount, description, date, category,
+    subcategory, feed_id, deleted) to the stored ledger and write the patched version."""
+    ledger = Tables(spark, tables_dir).ledger_rows
+    patched = _write_ledger(L.ledger_patch(ledger, patches, run_ts or now_utc()), out_dir)
+    return patched.select(*PATCH_OUTPUT)
+
+
+def append_ledger_rows(spark: SparkSession, tables_dir: str, batch: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Append candidate rows to the stored ledger; rows lacking required fields or repeating a
+    feed id are written to the rejects with their reason. Returns one outcome per candidate."""
+    ledger = Tables(spark, tables_dir).ledger_rows
+    decided = write_version(L.ledger_append(ledger, batch), "ledger_append_outcomes", out_dir)
+    appended = L.with_append_defaults(decided.where(F.col("outcome") == "appended")).select(*ledger.columns)
+    _write_ledger(ledger.unionByName(appended), out_dir)
+    write_version(decided.where(F.col("outcome") != "appended"), "ledger_append_rejects", out_dir)
+    return decided.select("id", "outcome", "reason")
+
+
+def ledger_schema_evolve(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the refund-tracking columns the stored ledger lacks and write the evolved version."""
+    return evolve_ledger(Tables(spark, tables_dir).ledger_rows, out_dir)
+
+
+def evolve_ledger(ledger: DataFrame, out_dir: str | None = None) -> DataFrame:
+    evolved = _write_ledger(L.ledger_schema_evolve(ledger), out_dir)
+    return evolved.select("id", *[name for name, _, _ in L.REFUND_COLUMNS])
