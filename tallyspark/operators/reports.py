@@ -313,3 +313,41 @@ def amount_quantiles_by_category(base: DataFrame, accuracy: int = 10000) -> Data
         F.col("q")[1].cast(MONEY).alias("p90"),
         F.col("q")[2].cast(MONEY).alias("p99"),
     )
+
+
+SUMMARY_MEASURES = [
+    "total_spent_net", "avg_transaction", "transaction_count", "total_paid", "total_net", "cumulative_spending", "mom_change",
+]
+PUBLISHED_COLUMNS = ["account_id", "year_month", *SUMMARY_MEASURES, "written", "calculated_at", "updated_at"]
+
+
+def upsert_published(published: DataFrame, summary: DataFrame, year: int, run_ts: dt.datetime) -> DataFrame:
+    """The published monthly table for ``year`` after upserting a fresh monthly summary.
+
+    Repeated published rows of a month collapse to the most recently updated one, keeping the
+    earliest ``calculated_at``. A month is rewritten when it is new, unwritten or any measure
+    differs; other months keep their old values. Every returned row is marked written.
+    """
+    prefix = f"{year}-"
+    p = published.where(F.col("year_month").startswith(prefix))
+    cols = [c for c in PUBLISHED_COLUMNS if c not in ("account_id", "year_month", "calculated_at")]
+    old = p.groupBy("account_id", "year_month").agg(
+        F.max_by(F.struct(*cols), "updated_at").alias("o"),
+        F.min("calculated_at").alias("o_calculated_at"),
+    )
+    n = summary.select("account_id", "year_month", F.struct(*SUMMARY_MEASURES).alias("n"))
+    j = old.join(n, ["account_id", "year_month"], "full_outer")
+    differs = F.lit(False)
+    for m in SUMMARY_MEASURES:
+        differs = differs | ~F.col("o." + m).eqNullSafe(F.col("n." + m))
+    rewrite = F.col("n").isNotNull() & (F.col("o").isNull() | ~F.coalesce(F.col("o.written"), F.lit(False)) | differs)
+    ts = F.lit(run_ts).cast("timestamp")
+    pick = {m: F.when(rewrite, F.col("n." + m)).otherwise(F.col("o." + m)).alias(m) for m in SUMMARY_MEASURES}
+    return j.select(
+        "account_id",
+        "year_month",
+        *[pick[m] for m in SUMMARY_MEASURES],
+        F.lit(True).alias("written"),
+        F.coalesce(F.col("o_calculated_at"), ts).alias("calculated_at"),
+        F.when(rewrite, ts).otherwise(F.col("o.updated_at")).alias("updated_at"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import reports as R
 from tallyspark.sources.tables import Tables
@@ -68,3 +69,29 @@ def cross_account_category_month(spark: SparkSession, tables_dir: str, year: int
 
 def amount_quantiles_by_category(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return R.amount_quantiles_by_category(R.analysis_base(Tables(spark, tables_dir).ledger_rows, year))
+
+
+def report_publish(
+    spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, run_ts: dt.datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the year's five reports per account and upsert changed monthly summaries into the
+    published table; returns the published rows of the year after the run.
+
+    The analysis base is written once and all five reports read it, so the ledger is scanned a
+    single time. The new published table keeps other years as they were.
+    """
+    from tallyspark.plans.common import now_utc
+    from tallyspark.sources.storage import write_version
+
+    run_ts = run_ts or now_utc()
+    t = Tables(spark, tables_dir)
+    base = write_version(R.analysis_base(t.ledger_rows, year), "analysis_base", out_dir)
+    summary = write_version(R.monthly_summary(base), "monthly_summary", out_dir, partition_by=None)
+    write_version(R.category_breakdown(base), "category_breakdown", out_dir)
+    write_version(R.category_month_pivot(base), "category_month_pivot", out_dir)
+    write_version(R.budget_vs_actual(base, t.budgets, year), "budget_vs_actual", out_dir)
+    write_version(R.monthly_trends(summary), "monthly_trends", out_dir)
+    fresh = R.upsert_published(t.published_months, summary, year, run_ts)
+    others = t.published_months.where(~F.col("year_month").startswith(f"{year}-")).select(*R.PUBLISHED_COLUMNS)
+    stored = write_version(others.unionByName(fresh), "published_months", out_dir)
+    return stored.where(F.col("year_month").startswith(f"{year}-"))
