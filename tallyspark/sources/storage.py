@@ -19,10 +19,12 @@ STORAGE_CONF = "tallyspark.storage.dir"
 def storage_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    for key in (STORAGE_CONF, "spark.checkpoint.dir"):
-        v = spark.conf.get(key, None)
-        if v:
-            return v.rstrip("/") + ("/tallyspark" if key != STORAGE_CONF else "")
+    own = spark.conf.get(STORAGE_CONF, None)
+    if own:
+        return own.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/") + "/tallyspark"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tallyspark"
 
 

@@ -41,12 +41,10 @@ def spark(scratch: str) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     s.conf.set("tallyspark.storage.dir", os.path.join(scratch, "store"))
     yield s
     s.stop()
