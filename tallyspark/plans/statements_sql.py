@@ -198,3 +198,148 @@ WHERE drop_reason IS NULL AND coalesce({trim('category')}, '') <> ''
   AND {trim('category')} NOT IN (SELECT {trim('issuer_category')} FROM issuer_categories)
 GROUP BY ALL
 """
+
+_FIELDS = "category_id, category_name, subcategory_id, subcategory_name"
+
+
+def _resolve(src: str, parent: str, leaf: str, try_parents: bool) -> str:
+    """Add taxonomy ids (r_*) and method to rows of ``src`` for (parent, leaf)."""
+    parents = "(SELECT * FROM (VALUES ('Food and drink', 1), ('Transportation', 2), ('Home', 3)) v(p, o))"
+    tp = (
+        f"""LEFT JOIN (SELECT t.subcategory_name AS l, arg_min(struct_pack({_FIELDS}), v.o) AS s
+                       FROM category_tree t JOIN {parents} v ON t.category_name = v.p GROUP BY ALL) tp
+             ON s0._p IS NULL AND tp.l = s0._l"""
+        if try_parents
+        else "LEFT JOIN (SELECT NULL AS l, NULL::STRUCT(category_id INT, category_name VARCHAR, subcategory_id INT, subcategory_name VARCHAR) AS s) tp ON false"
+    )
+    return f"""
+    SELECT s0.*,
+      coalesce(ex.s, tp.s, uq.s) AS r,
+      CASE WHEN ex.s IS NOT NULL THEN 'path' WHEN tp.s IS NOT NULL THEN 'parent' WHEN uq.s IS NOT NULL THEN 'leaf' ELSE 'none' END AS method
+    FROM (SELECT *, {parent} AS _p, {leaf} AS _l FROM ({src})) s0
+    LEFT JOIN (SELECT category_name AS p, subcategory_name AS l, struct_pack({_FIELDS}) AS s FROM category_tree) ex
+      ON ex.p = s0._p AND ex.l = s0._l
+    {tp}
+    LEFT JOIN (SELECT subcategory_name AS l, any_value(struct_pack({_FIELDS})) AS s FROM category_tree
+               GROUP BY ALL HAVING count(*) = 1) uq ON uq.l = s0._l
+    """
+
+
+def _split_parent(path: str) -> str:
+    return f"CASE WHEN strpos({path}, ' > ') > 0 THEN {trim(f'split_part({path}, chr(32) || chr(62) || chr(32), 1)')} END"
+
+
+def _split_leaf(path: str) -> str:
+    rest = f"substr({path}, strpos({path}, ' > ') + 3)"
+    return f"CASE WHEN strpos({path}, ' > ') > 0 THEN {trim(rest)} ELSE {trim(path)} END"
+
+
+RESOLVE_CATEGORY_PATHS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT path FROM (
+    SELECT category_path AS path FROM issuer_categories
+    UNION ALL
+    SELECT CASE WHEN category IS NULL THEN subcategory ELSE category || ' > ' || subcategory END FROM merchant_lookup
+  ) WHERE path IS NOT NULL
+), r AS ({_resolve('SELECT * FROM p', _split_parent('path'), _split_leaf('path'), False)})
+SELECT path, r.category_id, r.category_name, r.subcategory_id, r.subcategory_name, method FROM r
+"""
+
+_HIT = "STRUCT(category_id INT, category_name VARCHAR, subcategory_id INT, subcategory_name VARCHAR, confidence VARCHAR, matched_in VARCHAR)"
+
+LOOKUP_HITS_SQL = f"""
+SELECT key, struct_pack(category_id := r.category_id, category_name := coalesce(r.category_name, category),
+    subcategory_id := r.subcategory_id, subcategory_name := coalesce(r.subcategory_name, subcategory),
+    confidence := 'high_' || printf('%.2f', coalesce(confidence, 1.0)), matched_in := 'lookup') AS hit
+FROM ({_resolve(f"SELECT *, lower({trim('merchant_key')}) AS key FROM merchant_lookup QUALIFY row_number() OVER (PARTITION BY key ORDER BY merchant_key) = 1",
+                trim('category'), trim('subcategory'), True)})
+"""
+
+ISSUER_HITS_SQL = f"""
+SELECT key, any_value(hit) AS hit FROM (
+  SELECT {trim('issuer_category')} AS key, struct_pack(category_id := r.category_id,
+      category_name := coalesce(r.category_name, _p), subcategory_id := r.subcategory_id,
+      subcategory_name := coalesce(r.subcategory_name, _l), confidence := 'high_0.95', matched_in := 'issuer') AS hit
+  FROM ({_resolve('SELECT * FROM issuer_categories', _split_parent('category_path'), _split_leaf('category_path'), True)})
+) GROUP BY key
+"""
+
+
+def categorize_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    """Categories of kept lines; ``rules`` are the valid (priority, pattern, ids and names) rows."""
+    cases = " ".join(
+        f"WHEN regexp_matches(lower(coalesce(description, '')), '(?i){p.replace(chr(39), chr(39) * 2)}') "
+        f"OR regexp_matches(lower(coalesce(merchant, '')), '(?i){p.replace(chr(39), chr(39) * 2)}') "
+        f"THEN struct_pack(category_id := {cid}::INT, category_name := '{cn}', subcategory_id := {sid}::INT, "
+        f"subcategory_name := '{sn}', confidence := 'high', matched_in := 'rules')"
+        for _, p, cid, cn, sid, sn in sorted(rules)
+    )
+    rule_hit = f"CASE {cases} END" if rules else f"NULL::{_HIT}"
+    default = "(SELECT struct_pack(category_id := category_id, category_name := category_name, subcategory_id := subcategory_id, subcategory_name := subcategory_name, confidence := '{c}', matched_in := '{m}') FROM category_tree WHERE category_name = 'Uncategorized' AND subcategory_name = 'General' LIMIT 1)"
+    return f"""
+    WITH k AS ({KEPT_SQL}),
+    j AS (
+      SELECT k.*, lk.hit AS lh, ih.hit AS ih, {rule_hit} AS rh
+      FROM k LEFT JOIN ({LOOKUP_HITS_SQL}) lk ON lk.key = lower(k.merchant)
+             LEFT JOIN ({ISSUER_HITS_SQL}) ih ON ih.key = {trim('k.category')}
+    ), c AS (
+      SELECT source_file, row_no, CASE WHEN is_credit THEN {default.format(c='high', m='credit_override')}
+        ELSE coalesce(lh, ih, rh, {default.format(c='low', m='default')}) END AS h FROM j
+    )
+    SELECT source_file, row_no, h.category_id, h.category_name, h.subcategory_id, h.subcategory_name, h.confidence, h.matched_in FROM c
+    """
+
+
+def _dedup_sql(lines: str) -> str:
+    from tallyspark.plans.feed_sql import FLAT_SQL, norm_ref
+
+    return f"""
+    WITH k AS (SELECT * FROM ({lines})),
+    lk AS (SELECT DISTINCT account_id, {norm_ref('cc_reference_id')} AS ref, coalesce(is_refund, false) AS c
+           FROM ledger_rows WHERE cc_reference_id IS NOT NULL),
+    fk AS (SELECT DISTINCT account_id, {norm_ref('details')} AS ref, is_refund AS c FROM ({FLAT_SQL}))
+    SELECT k.*, CASE
+        WHEN lk.ref IS NOT NULL THEN 'db_exists'
+        WHEN fk.ref IS NOT NULL THEN 'remote_exists'
+        WHEN row_number() OVER (PARTITION BY k.account_id, k.import_ref, k.is_credit ORDER BY k.file_ts, k.source_file, k.row_no) = 1 THEN 'added'
+        ELSE 'db_exists' END AS status
+    FROM k
+    LEFT JOIN lk ON lk.account_id = k.account_id AND lk.ref = k.import_ref AND lk.c = k.is_credit
+    LEFT JOIN fk ON fk.account_id = k.account_id AND fk.ref = k.import_ref AND fk.c = k.is_credit
+    """
+
+
+IMPORT_DEDUP_STATUS_SQL = f"""
+SELECT source_file, row_no, account_id, import_ref AS cc_reference_id, is_credit, status
+FROM ({_dedup_sql(f"SELECT * FROM ({KEPT_SQL}) WHERE import_ref IS NOT NULL")})
+"""
+
+
+def statement_import_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    """Import results: categorised, deduped kept lines plus rejected lines as errors."""
+    cat = categorize_sql(rules)
+    ok = f"SELECT * FROM ({KEPT_SQL}) WHERE import_ref IS NOT NULL"
+    bad = f"""
+      SELECT account_id, source_file, row_no, date, description, abs(amount)::DECIMAL(18,2) AS amount,
+        coalesce(bank = 'amex' AND amount < 0, false) AS is_credit,
+        coalesce(bank = 'amex' AND amount < 0
+          AND NOT regexp_matches(lower(coalesce(description, '')) || ' ' || lower(coalesce(category, '')), 'payment|autopay|thank you|settle')
+          AND regexp_matches(lower(coalesce(description, '')) || ' ' || lower(coalesce(category, '')), 'refund|credit|return|reversal|chargeback'), false) AS is_refund,
+        import_ref, coalesce(reason, 'missing_reference') AS error
+      FROM (
+        SELECT * FROM ({CONFORM_SQL}) WHERE reason IS NOT NULL
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (drop_reason) FROM ({NOISE_SQL}) WHERE drop_reason IS NULL AND import_ref IS NULL
+      )
+    """
+    return f"""
+    WITH s AS ({_dedup_sql(ok)}), c AS ({cat})
+    SELECT s.account_id, s.source_file, s.row_no, s.date, s.description AS description_raw, s.merchant AS description,
+      s.amount, s.is_credit, s.is_refund, s.import_ref AS cc_reference_id, c.category_id, c.category_name, c.subcategory_id,
+      c.subcategory_name, c.confidence, s.status, NULL::VARCHAR AS error
+    FROM s JOIN c USING (source_file, row_no)
+    UNION ALL
+    SELECT account_id, source_file, row_no, date, description, {clean_merchant('description')}, amount, is_credit, is_refund,
+      import_ref, NULL::INT, NULL::VARCHAR, NULL::INT, NULL::VARCHAR, NULL::VARCHAR, 'error', error
+    FROM ({bad})
+    """

@@ -4,6 +4,7 @@ smallest sample tables and on the odd tables (nulls, repeated rows, repeated key
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -44,8 +45,30 @@ PAIRS = {
     "statement_month_coverage": (statements.statement_month_coverage, statements_sql.STATEMENT_MONTH_COVERAGE_SQL),
     "reject_summary": (statements.reject_summary, statements_sql.REJECT_SUMMARY_SQL),
     "unknown_issuer_labels": (statements.unknown_issuer_labels, statements_sql.UNKNOWN_ISSUER_LABELS_SQL),
+    "resolve_category_paths": (statements.resolve_category_paths, statements_sql.RESOLVE_CATEGORY_PATHS_SQL),
+    "import_dedup_status": (statements.import_dedup_status, statements_sql.IMPORT_DEDUP_STATUS_SQL),
 }
 
+# Jobs whose reference SQL embeds the valid regular-expression rules of the tables.
+RULE_PAIRS = {
+    "categorize": (statements.categorize, statements_sql.categorize_sql),
+    "statement_import": (statements.statement_import, statements_sql.statement_import_sql),
+}
+
+
+def _valid_rules(con) -> list[tuple]:
+    out = []
+    rows = con.execute(
+        "SELECT priority, pattern, category_id, category_name, subcategory_id, subcategory_name FROM category_rules"
+    ).fetchall()
+    for r in rows:
+        try:
+            re.compile(r[1])
+        except re.error:
+            continue
+        out.append(r)
+    return out
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
@@ -57,3 +80,16 @@ def test_job_equals_reference_sql(spark, data_root, folder, name):
     spark_cols, sql_cols, only_spark, only_sql = diff(job(spark, tables), duck(tables), sql)
     assert spark_cols == sql_cols
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(RULE_PAIRS))
+def test_rule_job_equals_reference_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
+    job, make_sql = RULE_PAIRS[name]
+    con = duck(tables)
+    spark_cols, sql_cols, only_spark, only_sql = diff(job(spark, tables), con, make_sql(_valid_rules(con)))
+    assert spark_cols == sql_cols
+    assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
