@@ -234,8 +234,11 @@ def export_projection(ledger: DataFrame, accounts: DataFrame, year: int) -> Data
     half = ((F.col("_amt") * 100 + 1) / 2).cast("bigint")  # cents, half rounded up
     both_zero = (F.col("_paid") == 0) & (F.col("_owed") == 0)
     fill = F.when(F.coalesce(F.col("is_shared"), F.lit(False)), (half / 100).cast(MONEY)).otherwise(F.col("_amt"))
-    r = r.withColumn("_paid", F.when(both_zero, fill).otherwise(F.col("_paid")).cast(MONEY))
-    r = r.withColumn("_owed", F.when(both_zero, fill).otherwise(F.col("_owed")).cast(MONEY))
+    # Both shares are replaced from the same test, taken before either changes.
+    r = r.withColumns({
+        "_paid": F.when(both_zero, fill).otherwise(F.col("_paid")).cast(MONEY),
+        "_owed": F.when(both_zero, fill).otherwise(F.col("_owed")).cast(MONEY),
+    })
     refund = F.coalesce(F.col("is_refund"), F.lit(False)) | refund_text(F.coalesce(F.col("description"), F.col("merchant")))
     sign = F.when(refund, F.lit(-1)).otherwise(F.lit(1))
     amt = (F.col("_amt") * sign).cast(MONEY)

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import feed, feed_sql, ledger, reports, reports_sql, statements, statements_sql
+from tallyspark.plans import feed, feed_sql, ledger, ledger_sql, reports, reports_sql, statements, statements_sql
 from tests.sql_compare import diff, duck
 
 PAIRS = {
@@ -47,6 +47,15 @@ PAIRS = {
     "unknown_issuer_labels": (statements.unknown_issuer_labels, statements_sql.UNKNOWN_ISSUER_LABELS_SQL),
     "resolve_category_paths": (statements.resolve_category_paths, statements_sql.RESOLVE_CATEGORY_PATHS_SQL),
     "import_dedup_status": (statements.import_dedup_status, statements_sql.IMPORT_DEDUP_STATUS_SQL),
+    "near_duplicates": (ledger.near_duplicates, ledger_sql.NEAR_DUPLICATES_SQL),
+    "match_refunds": (ledger.match_refunds, ledger_sql.MATCH_REFUNDS_SQL),
+    "refund_reconciliation": (ledger.refund_reconciliation, ledger_sql.REFUND_RECONCILIATION_SQL),
+    "refund_postings": (ledger.refund_postings, ledger_sql.REFUND_POSTINGS_SQL),
+    "export_projection": (ledger.export_projection, ledger_sql.EXPORT_PROJECTION_SQL),
+    "export_unwritten": (ledger.export_unwritten, ledger_sql.EXPORT_UNWRITTEN_SQL),
+    "yearly_export": (ledger.yearly_export, ledger_sql.YEARLY_EXPORT_SQL),
+    "match_expenses_fuzzy": (statements.match_expenses_fuzzy, ledger_sql.MATCH_EXPENSES_FUZZY_SQL),
+    "unposted_charges": (statements.unposted_charges, ledger_sql.UNPOSTED_CHARGES_SQL),
 }
 
 # Jobs whose reference SQL embeds the valid regular-expression rules of the tables.
