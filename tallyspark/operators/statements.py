@@ -264,3 +264,28 @@ def heavy_hitter_merchants(conformed: DataFrame, share: float = 0.01) -> DataFra
     counts = m.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(F.count(F.lit(1)).alias("lines"))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.where(F.col("lines") >= F.col("n") * share).select("merchant", "lines")
+
+
+def clean_descriptions(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Readable description per distinct raw description: the lookup's canonical name when the
+    clean merchant is a known key (the title-cased key when the entry has no name), else the
+    cleaned text."""
+    from tallyspark.functions.descriptions import clean_description
+    from tallyspark.functions.text import norm_key, python_title
+
+    bank = bank_of(F.col("source_file"))
+    raw = F.when(bank == "bofa", F.col("payee")).when(bank == "amex", F.col("description")).otherwise(
+        F.coalesce(F.col("description"), F.col("payee"))
+    )
+    d = lines.select(raw.alias("raw_description")).distinct()
+    d = d.withColumn("_key", F.lower(clean_merchant(F.col("raw_description"))))
+    names = lookup.select(norm_key(F.col("merchant_key")).alias("_key"), "canonical_name").groupBy("_key").agg(
+        F.min("canonical_name").alias("canonical_name"), F.lit(True).alias("_known")
+    )
+    j = d.join(names, "_key", "left")
+    known = F.coalesce(F.col("canonical_name"), python_title(F.col("_key")))
+    return j.select(
+        "raw_description",
+        F.when(F.col("_known"), known).otherwise(clean_description(F.col("raw_description"))).alias("description"),
+        F.when(F.col("_known"), "lookup").otherwise("cleaned").alias("source"),
+    )

@@ -193,3 +193,24 @@ def unposted_charges(spark: SparkSession, tables_dir: str, default_year: int = D
 
     t = Tables(spark, tables_dir)
     return unposted(S.kept_lines(t.statement_lines, default_year), t.ledger_rows, current_expenses(t.feed_expenses))
+
+
+def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable feed description for every distinct raw statement description."""
+    t = Tables(spark, tables_dir)
+    return S.clean_descriptions(t.statement_lines, t.merchant_lookup)
+
+
+def merchant_category_classifier(spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Train on the ledger's categorised rows and predict a category for every kept statement
+    line that the merchant lookup does not know."""
+    from tallyspark.operators import classifier as K
+
+    t = Tables(spark, tables_dir)
+    model = K.train(t.ledger_rows)
+    k = S.kept_lines(t.statement_lines, default_year)
+    c = C.categorize(k, t.merchant_lookup, t.issuer_categories, t.category_rules, t.category_tree)
+    misses = c.where(F.col("matched_in") != "lookup").select("account_id", "source_file", "row_no", "merchant")
+    return K.predict(model, misses).select(
+        "account_id", "source_file", "row_no", "merchant", "category", "subcategory", "probability"
+    )
