@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode-aware white space, as Python's str.strip() and str.split() see it.
-_WS = r"(?U)^\s+|\s+$"
+# Unicode white space (Java's \p{IsWhite_Space}): ASCII controls, NEL, no-break spaces,
+# the typographic spaces U+2000..U+200A, line and paragraph separators and U+3000.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (Spark's trim only removes spaces)."""
-    return F.regexp_replace(c, _WS, "")
+    """Remove leading and trailing white space of any kind (Spark's trim only removes spaces).
+
+    A character-set trim, so no regular expression runs per row.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def strip_quotes(c: Column) -> Column:

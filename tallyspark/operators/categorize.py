@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark.functions import norm_key, strip_ws
+from tallyspark.sources.tables import broadcast_if_bounded
 
 # Parents tried, in this order, for lookup entries that name only a leaf.
 LEAF_ONLY_PARENTS = ("Food and drink", "Transportation", "Home")
@@ -196,8 +197,8 @@ def _default_struct(tree: DataFrame, confidence: str, matched_in: str) -> Column
 
 def categorize(kept: DataFrame, lookup: DataFrame, issuer: DataFrame, rules: DataFrame, tree: DataFrame) -> DataFrame:
     """Category of each kept line: credit override, lookup, issuer label, rules, else default."""
-    lk = resolved_lookup(lookup, tree).drop("canonical_name")
-    iss = resolved_issuer(issuer, tree)
+    lk = broadcast_if_bounded(resolved_lookup(lookup, tree).drop("canonical_name"))
+    iss = broadcast_if_bounded(resolved_issuer(issuer, tree))
     j = kept.join(lk, F.lower(kept["merchant"]) == lk["key"], "left").drop("key")
     j = j.join(iss, strip_ws(j["category"]) == iss["issuer_key"], "left").drop("issuer_key")
     rh = rule_hit(rules, F.col("description"), F.col("merchant"))

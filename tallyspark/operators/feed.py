@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sources.tables import spread_by
 from tallyspark.functions import (
     MONEY,
     encode_notes,
@@ -29,7 +30,7 @@ FEED_COLUMNS = ["id", "account_id", "date", "description", "cost", "details", "c
 def latest_versions(feed: DataFrame) -> DataFrame:
     """The version with the greatest ``updated_at`` per expense id (exact copies count once)."""
     cols = [c for c in FEED_COLUMNS if c != "id"]
-    latest = feed.groupBy("id").agg(F.max_by(F.struct(*cols), "updated_at").alias("v"))
+    latest = spread_by(feed, "id").groupBy("id").agg(F.max_by(F.struct(*cols), "updated_at").alias("v"))
     return latest.select("id", *[F.col("v." + c).alias(c) for c in cols])
 
 

@@ -22,6 +22,7 @@ from tallyspark.functions import (
     strip_ws,
 )
 from tallyspark.functions.money import statement_amount_text
+from tallyspark.sources.tables import spread_by
 
 BANKS = ("amex", "bofa")
 EXTENSIONS = ("csv", "txt")
@@ -41,9 +42,9 @@ CREDIT_REFUND_WORDS = ("refund", "credit", "return", "reversal", "chargeback")
 def strict_reference(detail: Column) -> Column:
     """Reference id from a detail field: placeholders dropped, known prefixes stripped,
     letters and digits kept, at least 8 characters."""
-    d = strip_ws(detail)
-    for p in REFERENCE_PREFIXES:
-        d = strip_ws(F.regexp_replace(d, "(?i)^" + p.replace(":", "\\:"), ""))
+    # One anchored pattern strips the prefixes in their order, each with the white space after it.
+    prefixes = "".join("(?:" + p.replace(":", "\\:") + r"\s*)?" for p in REFERENCE_PREFIXES)
+    d = F.regexp_replace(strip_ws(detail), "(?iU)^" + prefixes, "")
     d = F.regexp_replace(d, r"[^\p{L}\p{N}]", "")
     placeholder = F.lower(strip_ws(detail)).isin(*REFERENCE_PLACEHOLDERS)
     return F.when(detail.isNull() | placeholder | (F.length(d) < 8), None).otherwise(d)
@@ -70,7 +71,7 @@ def conform(lines: DataFrame, default_year: int) -> DataFrame:
     Besides the typed columns, ``description_raw``, ``import_ref`` and ``file_ts`` are kept
     for the import.
     """
-    d = lines.dropDuplicates(["source_file", "row_no"])
+    d = spread_by(lines, "source_file", "row_no").dropDuplicates(["source_file", "row_no"])
     bank = bank_of(F.col("source_file"))
     ext = extension_of(F.col("source_file"))
     desc = F.when(bank == "bofa", F.col("payee")).when(bank == "amex", F.col("description")).otherwise(
