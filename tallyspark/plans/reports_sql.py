@@ -270,3 +270,19 @@ SELECT id, concat_ws(' | ', 'Imported from feed',
   CASE WHEN coalesce(participant_names, '') <> '' THEN 'With: ' || participant_names END) AS notes
 FROM r
 """
+
+# Budget burn to 2025-06-30, day 181 of 365.
+BUDGET_BURN_RATE_SQL = f"""
+WITH a AS (
+  SELECT account_id, category || ' - ' || coalesce(subcategory, 'Other') AS category, sum(paid - owed) AS actual
+  FROM ({analysis_rows()}) WHERE date <= DATE '{YEAR}-06-30' GROUP BY ALL
+), b AS (
+  SELECT account_id, {_trim('category')} AS category, sum(budget) AS budget
+  FROM (SELECT DISTINCT * FROM budgets) WHERE year = {YEAR} GROUP BY ALL
+), j AS (
+  SELECT b.account_id, b.category, coalesce(a.actual, 0)::DECIMAL(18,2) AS actual, b.budget::DECIMAL(18,2) AS budget,
+    (CAST({_half_up(f"{_cents('b.budget')} * 181", '365')} AS DECIMAL(38,0)) * 0.01)::DECIMAL(18,2) AS prorated
+  FROM b LEFT JOIN a USING (account_id, category)
+)
+SELECT *, (actual - prorated)::DECIMAL(18,2) AS burn, actual - prorated <= 0 AS on_track FROM j
+"""

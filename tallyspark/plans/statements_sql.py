@@ -343,3 +343,64 @@ def statement_import_sql(rules: list[tuple[int, str, int, str, int, str]]) -> st
       import_ref, NULL::INT, NULL::VARCHAR, NULL::INT, NULL::VARCHAR, NULL::VARCHAR, 'error', error
     FROM ({bad})
     """
+
+
+def statement_to_ledger_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    """Ledger rows appended for added lines (every column but the generated id)."""
+    return f"""
+    SELECT r.source_file, r.row_no, r.account_id, r.date, r.description_raw AS merchant, r.description,
+      CASE WHEN NOT r.is_credit THEN r.description_raw END AS raw_description,
+      (CASE WHEN r.is_credit THEN -abs(r.amount) ELSE abs(r.amount) END)::DECIMAL(18,2) AS amount,
+      CASE WHEN NOT r.is_credit THEN abs(r.amount) END::DECIMAL(18,2) AS raw_amount,
+      lower(string_split(r.source_file, '/')[-2]) AS source, string_split(r.source_file, '/')[-1] AS ledger_source_file,
+      CASE WHEN NOT r.is_credit THEN r.category_name END AS category, CASE WHEN NOT r.is_credit THEN r.subcategory_name END AS subcategory,
+      r.category_id, r.subcategory_id, r.is_credit AS is_refund, NOT r.is_credit AS is_shared, NULL::BIGINT AS feed_id,
+      r.cc_reference_id, CASE WHEN NOT r.is_credit THEN r.date END AS statement_date, 'cc_reference_id: ' || r.cc_reference_id AS notes
+    FROM ({statement_import_sql(rules)}) r WHERE r.status = 'added'
+    """
+
+
+def expense_postings_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    return f"""
+    WITH a AS (
+      SELECT r.*, u.my_user_id, u.self_user_id FROM ({statement_import_sql(rules)}) r LEFT JOIN account_users u USING (account_id)
+      WHERE r.status = 'added' AND NOT r.is_credit AND coalesce(r.subcategory_id, r.category_id) IS NOT NULL
+    )
+    SELECT source_file, row_no, 'self' AS leg, self_user_id AS user_id, abs(amount)::DECIMAL(18,2) AS paid, 0::DECIMAL(18,2) AS owed,
+      CAST(date AS TIMESTAMP) + INTERVAL 12 HOUR AS posted_at, cc_reference_id AS details, coalesce(subcategory_id, category_id) AS category_post_id
+    FROM a
+    UNION ALL
+    SELECT source_file, row_no, 'me', my_user_id, 0::DECIMAL(18,2), abs(amount)::DECIMAL(18,2), CAST(date AS TIMESTAMP) + INTERVAL 12 HOUR,
+      cc_reference_id, coalesce(subcategory_id, category_id)
+    FROM a
+    """
+
+
+def import_audit_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    return f"""
+    WITH f AS (
+      SELECT account_id, source_file, any_value(lower(string_split(source_file, '/')[-2])) AS source_type,
+             count(DISTINCT row_no) AS attempted, max(file_ts) AS run_ts
+      FROM statement_lines GROUP BY ALL
+    ), n AS (SELECT source_file, row_no FROM ({NOISE_SQL}) WHERE drop_reason IS NOT NULL),
+    r AS (SELECT source_file, row_no, status FROM ({statement_import_sql(rules)})),
+    o AS (
+      SELECT source_file, count(*) FILTER (WHERE status = 'added') AS imported,
+             count(*) FILTER (WHERE status IN ('noise', 'db_exists', 'remote_exists')) AS skipped,
+             count(*) FILTER (WHERE status = 'error') AS failed
+      FROM (SELECT * FROM r UNION ALL SELECT source_file, row_no, 'noise' FROM n) GROUP BY ALL
+    )
+    SELECT f.account_id, f.source_file, f.source_type, f.attempted::BIGINT AS records_attempted,
+      coalesce(o.imported, 0)::BIGINT AS records_imported, coalesce(o.skipped, 0)::BIGINT AS records_skipped,
+      coalesce(o.failed, 0)::BIGINT AS records_failed, f.run_ts
+    FROM f LEFT JOIN o USING (source_file)
+    """
+
+
+def uncategorized_backlog_sql(rules: list[tuple[int, str, int, str, int, str]]) -> str:
+    return f"""
+    WITH c AS ({categorize_sql(rules)}), k AS ({KEPT_SQL})
+    SELECT k.account_id, k.merchant, count(*)::BIGINT AS lines, sum(k.amount)::DECIMAL(18,2) AS total,
+           min(k.date) AS first_date, max(k.date) AS last_date
+    FROM k JOIN c USING (source_file, row_no) WHERE c.matched_in = 'default' GROUP BY ALL
+    """

@@ -28,6 +28,7 @@ PAIRS = {
     "settlement_flags": (ledger.settlement_flags, reports_sql.SETTLEMENT_FLAGS_SQL),
     "refund_rate_by_merchant": (ledger.refund_rate_by_merchant, reports_sql.REFUND_RATE_BY_MERCHANT_SQL),
     "learn_merchant_lookup": (ledger.learn_merchant_lookup, reports_sql.LEARN_MERCHANT_LOOKUP_SQL),
+    "budget_burn_rate": (reports.budget_burn_rate, reports_sql.BUDGET_BURN_RATE_SQL),
     "expense_feed_scan": (feed.expense_feed_scan, feed_sql.EXPENSE_FEED_SCAN_SQL),
     "flatten_expense_shares": (feed.flatten_expense_shares, feed_sql.FLATTEN_EXPENSE_SHARES_SQL),
     "feed_balances": (feed.feed_balances, feed_sql.FEED_BALANCES_SQL),
@@ -62,6 +63,11 @@ PAIRS = {
 RULE_PAIRS = {
     "categorize": (statements.categorize, statements_sql.categorize_sql),
     "statement_import": (statements.statement_import, statements_sql.statement_import_sql),
+    "expense_postings": (statements.expense_postings, statements_sql.expense_postings_sql),
+    "import_audit": (statements.import_audit, statements_sql.import_audit_sql),
+    "uncategorized_backlog": (statements.uncategorized_backlog, statements_sql.uncategorized_backlog_sql),
+    # The ids of appended rows are generated; they are checked for uniqueness below.
+    "statement_to_ledger": (lambda spark, d: statements.statement_to_ledger(spark, d).drop("id"), statements_sql.statement_to_ledger_sql),
 }
 
 
@@ -102,3 +108,11 @@ def test_rule_job_equals_reference_sql(spark, data_root, folder, name):
     spark_cols, sql_cols, only_spark, only_sql = diff(job(spark, tables), con, make_sql(_valid_rules(con)))
     assert spark_cols == sql_cols
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
+
+
+def test_appended_ledger_ids_are_unique_and_new(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = statements.statement_to_ledger(spark, tables)
+    assert rows.select("id").distinct().count() == rows.count()
+    stored = spark.read.parquet(os.path.join(tables, "ledger_rows.parquet")).select("id")
+    assert rows.join(stored, "id").count() == 0
