@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import feed, feed_sql, ledger, ledger_sql, reports, reports_sql, statements, statements_sql
+from tallyspark.plans import feed, feed_sql, ledger, ledger_sql, reports, reports_sql, review, review_sql, statements, statements_sql
 from tests.sql_compare import diff, duck
 
 PAIRS = {
@@ -57,6 +57,10 @@ PAIRS = {
     "yearly_export": (ledger.yearly_export, ledger_sql.YEARLY_EXPORT_SQL),
     "match_expenses_fuzzy": (statements.match_expenses_fuzzy, ledger_sql.MATCH_EXPENSES_FUZZY_SQL),
     "unposted_charges": (statements.unposted_charges, ledger_sql.UNPOSTED_CHARGES_SQL),
+    "apply_review_feedback": (review.apply_review_feedback, review_sql.APPLY_REVIEW_FEEDBACK_SQL),
+    "correction_patterns": (review.correction_patterns, review_sql.CORRECTION_PATTERNS_SQL),
+    "review_validation": (review.review_validation, review_sql.REVIEW_VALIDATION_SQL),
+    "merchant_review_cycle": (review.merchant_review_cycle, review_sql.MERCHANT_REVIEW_CYCLE_SQL),
 }
 
 # Jobs whose reference SQL embeds the valid regular-expression rules of the tables.
@@ -66,6 +70,10 @@ RULE_PAIRS = {
     "expense_postings": (statements.expense_postings, statements_sql.expense_postings_sql),
     "import_audit": (statements.import_audit, statements_sql.import_audit_sql),
     "uncategorized_backlog": (statements.uncategorized_backlog, statements_sql.uncategorized_backlog_sql),
+    "review_queue": (review.review_queue, review_sql.review_queue_sql),
+    "review_pending_batch": (review.review_pending_batch, review_sql.review_pending_batch_sql),
+    "review_archive": (review.review_archive, review_sql.review_archive_sql),
+    "review_stats": (review.review_stats, review_sql.review_stats_sql),
     # The ids of appended rows are generated; they are checked for uniqueness below.
     "statement_to_ledger": (lambda spark, d: statements.statement_to_ledger(spark, d).drop("id"), statements_sql.statement_to_ledger_sql),
 }
