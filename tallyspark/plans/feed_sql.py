@@ -159,3 +159,62 @@ WITH t AS (
 )
 SELECT ledger_id, account_id, feed_id FROM m QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY ledger_id) = 1
 """
+
+
+def _sync_changes_sql(y: int = YEAR) -> str:
+    """Change set of a sync over the calendar year ``y`` (after linking posted rows)."""
+    win = f"date BETWEEN DATE '{y}-01-01' AND DATE '{y}-12-31'"
+    return f"""
+    WITH f AS (SELECT * FROM ({FLAT_SQL})),
+    links AS ({LINK_POSTINGS_TO_FEED_SQL}),
+    lg AS (SELECT l.* REPLACE (coalesce(l.feed_id, k.feed_id) AS feed_id) FROM ledger_rows l LEFT JOIN links k ON k.ledger_id = l.id),
+    l AS (
+      SELECT feed_id, id AS ledger_id, account_id AS l_account_id, date AS l_date, merchant, subcategory, split_type AS l_split,
+             cc_reference_id AS l_ref, participant_names AS l_names, deleted_at,
+             coalesce(my_paid, {_decoded('Paid')}) - coalesce(my_owed, {_decoded('Owe')}) AS l_diff
+      FROM lg WHERE feed_id IS NOT NULL
+    ),
+    active AS (SELECT DISTINCT account_id FROM f WHERE {win}),
+    ids AS (SELECT id AS feed_id FROM f WHERE {win} UNION SELECT feed_id FROM l),
+    j AS (
+      SELECT ids.feed_id, f.account_id AS f_account_id, f.date AS f_date, f.description, f.cost, f.category, f.my_net, f.is_refund,
+             f.split_type, f.participant_names, {norm_ref('f.details')} AS ref, l.*
+      FROM ids LEFT JOIN f ON f.id = ids.feed_id LEFT JOIN l ON l.feed_id = ids.feed_id
+    ), c AS (
+      SELECT *, coalesce(f_account_id, l_account_id) AS account_id,
+        CASE WHEN is_refund THEN -l_diff ELSE l_diff END AS l_net,
+        list_sort(list_filter([
+          CASE WHEN coalesce(abs((CASE WHEN is_refund THEN -l_diff ELSE l_diff END) - my_net) > 0.01,
+                             (l_diff IS NULL) <> (my_net IS NULL)) THEN 'amount' END,
+          CASE WHEN l_date IS DISTINCT FROM f_date THEN 'date' END,
+          CASE WHEN {trim('description')} IS DISTINCT FROM merchant THEN 'description' END,
+          CASE WHEN category IS NOT NULL AND category IS DISTINCT FROM subcategory THEN 'category' END,
+          CASE WHEN split_type IS DISTINCT FROM l_split THEN 'split_type' END,
+          CASE WHEN coalesce(length(ref) >= 6, false) AND ref IS DISTINCT FROM l_ref THEN 'cc_reference_id' END,
+          CASE WHEN participant_names IS DISTINCT FROM l_names THEN 'participant_names' END
+        ], lambda x: x IS NOT NULL)) AS fields
+      FROM j
+    )
+    SELECT account_id, feed_id, CASE
+        WHEN ledger_id IS NULL THEN 'inserted'
+        WHEN f_account_id IS NULL THEN CASE WHEN deleted_at IS NULL AND l_date BETWEEN DATE '{y}-01-01' AND DATE '{y}-12-31'
+                                            THEN 'deleted' ELSE 'unchanged' END
+        WHEN deleted_at IS NOT NULL THEN 'revived'
+        WHEN len(fields) > 0 THEN 'updated'
+        ELSE 'unchanged' END AS change,
+      CASE WHEN f_account_id IS NOT NULL AND ledger_id IS NOT NULL THEN fields ELSE []::VARCHAR[] END AS changed_fields,
+      year(coalesce(f_date, l_date)) AS year, f_account_id IS NOT NULL AND cost IS NULL AS cost_error
+    FROM c WHERE account_id IN (SELECT account_id FROM active)
+    """
+
+
+LEDGER_SYNC_SQL = f"SELECT account_id, feed_id, change, changed_fields FROM ({_sync_changes_sql()})"
+
+RUN_COUNTERS_SQL = f"""
+WITH s AS ({_sync_changes_sql()})
+SELECT account_id, CAST(year AS INTEGER) AS year, count(*)::BIGINT AS checked,
+  count(*) FILTER (WHERE change = 'inserted')::BIGINT AS inserted, count(*) FILTER (WHERE change = 'updated')::BIGINT AS updated,
+  count(*) FILTER (WHERE change = 'revived')::BIGINT AS revived, count(*) FILTER (WHERE change = 'unchanged')::BIGINT AS unchanged,
+  count(*) FILTER (WHERE change = 'deleted')::BIGINT AS deleted, count(*) FILTER (WHERE cost_error)::BIGINT AS errors
+FROM s GROUP BY GROUPING SETS ((account_id, year), (account_id))
+"""

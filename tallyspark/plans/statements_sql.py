@@ -404,3 +404,19 @@ def uncategorized_backlog_sql(rules: list[tuple[int, str, int, str, int, str]])
            min(k.date) AS first_date, max(k.date) AS last_date
     FROM k JOIN c USING (source_file, row_no) WHERE c.matched_in = 'default' GROUP BY ALL
     """
+
+CATEGORIZE_BY_KEYWORD_SQL = f"""
+WITH p AS ({RESOLVE_CATEGORY_PATHS_SQL}),
+kw AS (
+  SELECT lower({trim('m.merchant_key')}) AS keyword,
+         arg_min(struct_pack(cid := p.category_id, sid := p.subcategory_id), p.category_id) AS ids
+  FROM merchant_lookup m
+  JOIN p ON p.path = CASE WHEN m.category IS NULL THEN m.subcategory ELSE m.category || ' > ' || m.subcategory END
+  WHERE p.method <> 'none' GROUP BY ALL
+), k AS (SELECT source_file, row_no, lower(description) AS d FROM ({NOISE_SQL}) WHERE drop_reason IS NULL),
+m AS (
+  SELECT k.source_file, k.row_no, kw.keyword, kw.ids FROM k JOIN kw ON kw.keyword <> '' AND contains(k.d, kw.keyword)
+  QUALIFY row_number() OVER (PARTITION BY k.source_file, k.row_no ORDER BY length(kw.keyword) DESC, kw.keyword) = 1
+)
+SELECT source_file, row_no, keyword, ids.cid AS category_id, ids.sid AS subcategory_id FROM m
+"""

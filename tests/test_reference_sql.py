@@ -36,6 +36,9 @@ PAIRS = {
     "expense_to_ledger": (feed.expense_to_ledger, feed_sql.EXPENSE_TO_LEDGER_SQL),
     "sync_diff": (feed.sync_diff, feed_sql.SYNC_DIFF_SQL),
     "link_postings_to_feed": (feed.link_postings_to_feed, feed_sql.LINK_POSTINGS_TO_FEED_SQL),
+    "ledger_sync": (feed.ledger_sync, feed_sql.LEDGER_SYNC_SQL),
+    "run_counters": (feed.run_counters, feed_sql.RUN_COUNTERS_SQL),
+    "categorize_by_keyword": (statements.categorize_by_keyword, statements_sql.CATEGORIZE_BY_KEYWORD_SQL),
     "statement_conform": (statements.statement_conform, statements_sql.STATEMENT_CONFORM_SQL),
     "statement_noise_filter": (statements.statement_noise_filter, statements_sql.STATEMENT_NOISE_FILTER_SQL),
     "flag_statement_credits": (statements.flag_statement_credits, statements_sql.FLAG_STATEMENT_CREDITS_SQL),
