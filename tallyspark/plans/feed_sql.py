@@ -218,3 +218,31 @@ SELECT account_id, CAST(year AS INTEGER) AS year, count(*)::BIGINT AS checked,
   count(*) FILTER (WHERE change = 'deleted')::BIGINT AS deleted, count(*) FILTER (WHERE cost_error)::BIGINT AS errors
 FROM s GROUP BY GROUPING SETS ((account_id, year), (account_id))
 """
+
+# Defaults of the bulk re-categorisation job: noodle bars and cafes except one chain, now
+# under Food and drink > Dining out, moved to Groceries.
+BULK_RECATEGORIZE_SQL = f"""
+WITH s AS ({EXPENSE_FEED_SCAN_SQL}), t AS (SELECT * FROM category_tree WHERE subcategory_name = 'Groceries')
+SELECT s.id, s.account_id, s.category AS old_category, t.category_id AS new_category_id, t.subcategory_id AS new_subcategory_id,
+  t.subcategory_name AS new_subcategory_name, NOT coalesce({trim('s.category')} = 'Groceries', false) AS changed
+FROM s CROSS JOIN t
+WHERE regexp_matches(coalesce(s.description, ''), '(?i)noodle bar|cafe') AND NOT regexp_matches(coalesce(s.description, ''), '(?i)galgal')
+  AND {trim('s.category')} = 'Dining out'
+"""
+
+REBALANCE_SELF_SPLITS_SQL = f"""
+WITH f AS (SELECT * FROM ({FLAT_SQL})),
+c AS (
+  SELECT * FROM f WHERE split_type = 'self' AND len(users) = 2
+    AND coalesce(users[1].first_name, CAST(users[1].user_id AS VARCHAR)) = coalesce(users[2].first_name, CAST(users[2].user_id AS VARCHAR))
+), t AS (SELECT sum(abs(cost))::DECIMAL(18,2) AS total FROM c),
+o AS (SELECT *, list_bool_or(list_transform(users, lambda u: u.user_id = my_user_id)) AS is_mine,
+             list_filter(users, lambda u: u.user_id IS DISTINCT FROM my_user_id) AS others FROM c)
+SELECT id, account_id, CASE WHEN coalesce(is_mine, false) THEN 'rebalanced' ELSE 'skipped' END AS outcome,
+  CASE WHEN coalesce(is_mine, false) THEN 0::DECIMAL(18,2) END AS my_paid,
+  CASE WHEN coalesce(is_mine, false) THEN abs(cost)::DECIMAL(18,2) END AS my_owed,
+  CASE WHEN coalesce(is_mine, false) THEN others[1].user_id END AS other_user_id,
+  CASE WHEN coalesce(is_mine, false) THEN abs(cost)::DECIMAL(18,2) END AS other_paid,
+  t.total AS total_amount
+FROM o CROSS JOIN t
+"""

@@ -38,6 +38,8 @@ PAIRS = {
     "link_postings_to_feed": (feed.link_postings_to_feed, feed_sql.LINK_POSTINGS_TO_FEED_SQL),
     "ledger_sync": (feed.ledger_sync, feed_sql.LEDGER_SYNC_SQL),
     "run_counters": (feed.run_counters, feed_sql.RUN_COUNTERS_SQL),
+    "bulk_recategorize": (feed.bulk_recategorize, feed_sql.BULK_RECATEGORIZE_SQL),
+    "rebalance_self_splits": (feed.rebalance_self_splits, feed_sql.REBALANCE_SELF_SPLITS_SQL),
     "categorize_by_keyword": (statements.categorize_by_keyword, statements_sql.CATEGORIZE_BY_KEYWORD_SQL),
     "statement_conform": (statements.statement_conform, statements_sql.STATEMENT_CONFORM_SQL),
     "statement_noise_filter": (statements.statement_noise_filter, statements_sql.STATEMENT_NOISE_FILTER_SQL),
