@@ -287,3 +287,22 @@ def categorize_by_keyword(kept: DataFrame, keywords: DataFrame) -> DataFrame:
     return hits.join(kept.select("source_file", "row_no", "bank"), ["source_file", "row_no"]).join(ids, ["bank", "keyword"]).select(
         "source_file", "row_no", "keyword", "category_id", "subcategory_id"
     )
+
+
+def taxonomy_matrix(tree: DataFrame) -> DataFrame:
+    """The taxonomy laid out for publishing: one column per parent category (in name order),
+    its leaves listed downward in id order, shorter columns padded with ''.
+
+    The taxonomy is a fixed, small dimension; its parent names are read after a row-count check
+    to fix the pivot's columns.
+    """
+    from pyspark.sql import Window
+
+    n = tree.count()
+    if n > MAX_DIMENSION_ROWS:
+        raise ValueError(f"taxonomy has {n} rows; at most {MAX_DIMENSION_ROWS} are laid out")
+    parents = sorted(r[0] for r in tree.select("category_name").distinct().collect())
+    w = Window.partitionBy("category_name").orderBy("subcategory_id")
+    ranked = tree.withColumn("position", F.row_number().over(w) - 1)
+    m = ranked.groupBy("position").pivot("category_name", parents).agg(F.first("subcategory_name"))
+    return m.select("position", *[F.coalesce(F.col(p), F.lit("")).alias(p) for p in parents]).orderBy("position")
