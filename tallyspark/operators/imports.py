@@ -69,6 +69,26 @@ IMPORT_COLUMNS = [
 ]
 
 
+def parsed_lines(lines: DataFrame, default_year: int) -> DataFrame:
+    """Every conformed line with its drop reason, credit flags and clean merchant, written once.
+
+    The text parsing is the costly part of an import and several branches read its result
+    (categorisation, dedupe, errors); writing it cuts the lineage, so it runs once and a lost
+    executor does not repeat it.
+    """
+    from tallyspark.sources.storage import write_version
+
+    c = conform(lines, default_year)
+    c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
+    f = flag_credits(c).withColumn("merchant", clean_merchant(F.col("description")))
+    return write_version(f, "statement_parsed")
+
+
+def kept_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Accepted lines that the noise filter keeps."""
+    return parsed.where(F.col("reason").isNull() & F.col("drop_reason").isNull())
+
+
 def import_results(
     lines: DataFrame,
     ledger: DataFrame,
@@ -78,15 +98,13 @@ def import_results(
     rules: DataFrame,
     tree: DataFrame,
     default_year: int,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """One import result per distinct line not dropped as noise.
 
     Extra columns kept for the writers: ``bank``, ``file_ts``, ``matched_in``.
     """
-    c = conform(lines, default_year)
-    c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
-    c = c.where(F.col("drop_reason").isNull())
-    f = flag_credits(c).withColumn("merchant", clean_merchant(F.col("description")))
+    f = (parsed if parsed is not None else parsed_lines(lines, default_year)).where(F.col("drop_reason").isNull())
     ok = f.where(F.col("reason").isNull() & F.col("import_ref").isNotNull())
     bad = f.where(F.col("reason").isNotNull() | F.col("import_ref").isNull()).withColumn(
         "error", F.coalesce(F.col("reason"), F.lit("missing_reference"))
@@ -174,10 +192,11 @@ def expense_postings(results: DataFrame, accounts: DataFrame) -> DataFrame:
     ).withColumn("rejected", F.col("category_post_id").isNull())
 
 
-def import_audit(lines: DataFrame, results: DataFrame, default_year: int, source_type: str | None = None) -> DataFrame:
+def import_audit(
+    lines: DataFrame, results: DataFrame, default_year: int, source_type: str | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """One audit row per statement file: attempted = imported + skipped + failed."""
-    c = conform(lines, default_year)
-    c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
+    c = parsed if parsed is not None else parsed_lines(lines, default_year)
     noise = c.where(F.col("drop_reason").isNotNull()).select("source_file", "row_no", F.lit("noise").alias("status"))
     outcome = results.select("source_file", "row_no", "status").unionByName(noise)
     per_file = c.groupBy("account_id", "source_file").agg(

@@ -111,10 +111,10 @@ def import_dedup_status(spark: SparkSession, tables_dir: str, default_year: int
     return st.select("source_file", "row_no", "account_id", F.col("import_ref").alias("cc_reference_id"), "is_credit", "status")
 
 
-def _results(t: Tables, default_year: int) -> DataFrame:
+def _results(t: Tables, default_year: int, parsed: DataFrame | None = None) -> DataFrame:
     return I.import_results(
         t.statement_lines, t.ledger_rows, t.feed_expenses, t.merchant_lookup, t.issuer_categories,
-        t.category_rules, t.category_tree, default_year,
+        t.category_rules, t.category_tree, default_year, parsed,
     )
 
 
@@ -122,7 +122,8 @@ def import_plan(t: Tables, default_year: int, out_dir: str | None, run_ts: dt.da
     """Run one batch import and write all of its outputs; returns the written tables."""
     from tallyspark.operators.ledger import refund_postings_for
 
-    res = write_version(_results(t, default_year), "import_results", out_dir)
+    parsed = I.parsed_lines(t.statement_lines, default_year)
+    res = write_version(_results(t, default_year, parsed), "import_results", out_dir)
     write_version(res.where(F.col("status") == "error"), "statement_rejects", out_dir)
     rows = I.statement_to_ledger(res).withColumn("imported_at", F.lit(run_ts).cast("timestamp"))
     added = write_version(rows.withColumn("year", F.year("date")), "ledger_appends", out_dir, partition_by=["year"])
@@ -131,7 +132,7 @@ def import_plan(t: Tables, default_year: int, out_dir: str | None, run_ts: dt.da
     write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
     refunds = refund_postings_for(added.where(F.col("is_refund")), t.account_users)
     write_version(refunds, "refund_outbox", out_dir)
-    audit = I.import_audit(t.statement_lines, res, default_year)
+    audit = I.import_audit(t.statement_lines, res, default_year, parsed=parsed)
     append_to(audit.withColumn("logged_at", F.lit(run_ts).cast("timestamp")), "import_log", out_dir)
     return {"results": res, "ledger_rows": added, "postings": postings, "audit": audit}
 
@@ -163,7 +164,8 @@ def import_audit(
 ) -> DataFrame:
     """Audit rows per statement file, appended to the import log; newest first."""
     t = Tables(spark, tables_dir)
-    audit = I.import_audit(t.statement_lines, _results(t, default_year), default_year, source_type)
+    parsed = I.parsed_lines(t.statement_lines, default_year)
+    audit = I.import_audit(t.statement_lines, _results(t, default_year, parsed), default_year, source_type, parsed)
     append_to(audit, "import_log", out_dir)
     return audit.orderBy(F.col("run_ts").desc(), F.col("source_file").asc())
 
@@ -185,14 +187,15 @@ def match_expenses_fuzzy(spark: SparkSession, tables_dir: str, default_year: int
     from tallyspark.operators.matching import match_expenses_fuzzy as fuzzy
 
     t = Tables(spark, tables_dir)
-    return fuzzy(S.kept_lines(t.statement_lines, default_year), current_expenses(t.feed_expenses))
+    return fuzzy(I.kept_from_parsed(I.parsed_lines(t.statement_lines, default_year)), current_expenses(t.feed_expenses))
 
 
 def unposted_charges(spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     from tallyspark.operators.matching import unposted_charges as unposted
 
     t = Tables(spark, tables_dir)
-    return unposted(S.kept_lines(t.statement_lines, default_year), t.ledger_rows, current_expenses(t.feed_expenses))
+    kept = I.kept_from_parsed(I.parsed_lines(t.statement_lines, default_year))
+    return unposted(kept, t.ledger_rows, current_expenses(t.feed_expenses))
 
 
 def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
