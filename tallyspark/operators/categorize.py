@@ -126,11 +126,20 @@ def resolved_issuer(issuer: DataFrame, tree: DataFrame) -> DataFrame:
     return r.groupBy("issuer_key").agg(F.first("issuer_hit").alias("issuer_hit"))
 
 
-def _valid_pattern(spark, pattern: str) -> bool:
+def _valid_pattern(pattern: str) -> bool:
+    """Whether a rule pattern compiles. The ``regex`` module accepts the Java syntax the rules
+    use (Unicode classes, possessive quantifiers), unlike ``re``; without it ``re`` decides."""
     try:
-        re.compile(pattern, re.IGNORECASE)
-        spark.sparkContext._jvm.java.util.regex.Pattern.compile("(?i)" + pattern)
+        import regex
+
+        regex.compile(pattern, regex.IGNORECASE)
         return True
+    except ImportError:
+        try:
+            re.compile(pattern, re.IGNORECASE)
+            return True
+        except re.error:
+            return False
     except Exception:
         return False
 
@@ -141,14 +150,13 @@ def rule_hit(rules: DataFrame, description: Column, merchant: Column) -> Column:
     The rule table is a bounded dimension; its valid patterns are compiled once into one
     ordered CASE expression that runs inside generated code.
     """
-    spark = rules.sparkSession
     n = rules.count()
     if n > MAX_DIMENSION_ROWS:
         raise ValueError(f"rule table has {n} rows; at most {MAX_DIMENSION_ROWS} are compiled into a plan")
     rows = rules.orderBy("priority").collect()
     expr = None
     for r in rows:
-        if not _valid_pattern(spark, r["pattern"]):
+        if not _valid_pattern(r["pattern"]):
             continue
         pat = "(?i)" + r["pattern"]
         cond = F.coalesce(F.lower(description).rlike(pat), F.lit(False)) | F.coalesce(F.lower(merchant).rlike(pat), F.lit(False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 from tallyspark.operators.matching import connected_components, duplicate_clusters, near_duplicates
 from tallyspark.sources.tables import Tables
@@ -49,3 +50,65 @@ def test_duplicate_clusters_match_union_find(spark, small_dir):
     for label in expect.values():
         sizes[label] = sizes.get(label, 0) + 1
     assert got == {x: (label, sizes[label]) for x, label in expect.items()}
+
+
+def _brute_refunds(rows, allow_partial, window=90):
+    """Reference rule, row by row: reference first, else merchant within the window."""
+    live = [r for r in rows if r["deleted_at"] is None]
+    refunds = [r for r in live if r["is_refund"]]
+    origs = [r for r in live if not r["is_refund"]]
+    out = {}
+    for f in refunds:
+        ra = abs(f["amount"])
+
+        def ok(o):
+            oa = abs(o["amount"])
+            return oa >= ra - Decimal("0.01") if allow_partial else abs(oa - ra) <= Decimal("0.01")
+
+        same = [o for o in origs if o["account_id"] == f["account_id"]]
+        ref = (f["cc_reference_id"] or "").strip().strip("'\"")
+        by_ref = [o for o in same if ref and (o["cc_reference_id"] or "").strip().strip("'\"") == ref and ok(o)]
+        if by_ref:
+            best = max(by_ref, key=lambda o: (o["date"], o["id"]))
+            out[f["id"]] = (best["id"], "txn_id")
+            continue
+        near = [
+            o for o in same
+            if f["merchant"] is not None and o["merchant"] == f["merchant"] and 0 <= (f["date"] - o["date"]).days <= window and ok(o)
+        ]
+        if near:
+            best = min(near, key=lambda o: (-o["date"].toordinal(), abs(abs(o["amount"]) - ra), o["id"]))
+            out[f["id"]] = (best["id"], "merchant_amount")
+        else:
+            out[f["id"]] = (None, None)
+    return out
+
+
+def test_match_refunds_against_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tallyspark.operators.matching import match_refunds
+
+    rnd = random.Random(11)
+    rows = []
+    base = dt.date(2025, 1, 1)
+    # Made-up ledger: a crowded merchant with repeated amounts on the same days, refunds of
+    # all sizes, shared references, and deleted rows.
+    for i in range(1, 700):
+        refund = rnd.random() < 0.25
+        merchant = rnd.choice(["Cafe", "Cafe", "Cafe", "Book Shop", "Taxi", None])
+        amt = D(rnd.choice([450, 450, 451, 449, 1000, 2599, 2600, 99, 12000])) / 100
+        if refund and rnd.random() < 0.5:
+            amt = (amt * D(rnd.choice([1, 1, "0.5", "0.99"]))).quantize(D("0.01"))
+        rows.append({
+            "id": i, "account_id": rnd.choice([1, 1, 2]), "date": base + dt.timedelta(days=rnd.randint(0, 200)),
+            "merchant": merchant, "amount": -amt if refund else amt, "is_refund": refund,
+            "cc_reference_id": rnd.choice([None, None, None, "REF1", " 'REF2' ", "REF3"]),
+            "deleted_at": dt.datetime(2025, 9, 1) if rnd.random() < 0.05 else None,
+        })
+    schema = "id bigint, account_id bigint, date date, merchant string, amount decimal(18,2), is_refund boolean, cc_reference_id string, deleted_at timestamp"
+    df = spark.createDataFrame([tuple(r[k] for k in ["id", "account_id", "date", "merchant", "amount", "is_refund", "cc_reference_id", "deleted_at"]) for r in rows], schema)
+    for partial in (True, False):
+        got = {r.refund_id: (r.original_id, r.method) for r in match_refunds(df, partial).collect()}
+        assert got == _brute_refunds(rows, partial)
