@@ -112,3 +112,29 @@ def test_match_refunds_against_brute_force(spark):
     for partial in (True, False):
         got = {r.refund_id: (r.original_id, r.method) for r in match_refunds(df, partial).collect()}
         assert got == _brute_refunds(rows, partial)
+
+
+def test_fuzzy_amount_match_against_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tallyspark.operators.matching import match_expenses_fuzzy
+
+    rnd = random.Random(5)
+    day = dt.date(2025, 3, 1)
+    # Made-up lines and expenses with amounts at, inside and just outside the relative tolerance.
+    bases = [D("0.00"), D("0.01"), D("4.50"), D("99999.99"), D("123456.78"), D("1000000.00")]
+    lines, feed = [], []
+    for i, b in enumerate(bases * 4):
+        amt = b
+        lines.append(("f.csv", i, 1, day, amt, "Shop", None))
+        step = max(D("0.01"), (b * D("0.00001")).quantize(D("0.01")))
+        cost = b + rnd.choice([-step, D("0"), step, step + D("0.01"), -step - D("0.01")])
+        feed.append((100 + i, 1, day, cost if rnd.random() < 0.9 else -cost, "Shop", "", dt.datetime(2025, 3, 2)))
+    kept = spark.createDataFrame(lines, "source_file string, row_no bigint, account_id bigint, date date, amount decimal(18,2), merchant string, import_ref string")
+    cur = spark.createDataFrame(feed, "id bigint, account_id bigint, date date, cost decimal(18,2), description string, details string, updated_at timestamp")
+    got = {r.row_no: r.feed_id for r in match_expenses_fuzzy(kept, cur).collect()}
+    for _, row_no, _, _, amt, _, _ in lines:
+        close = [f for f in feed if abs(f[3] - amt) <= max(abs(f[3]), abs(amt)) * D("0.00001")]
+        best = min(close, key=lambda f: f[0])[0] if close else None
+        assert got[row_no] == best, (amt, close)
