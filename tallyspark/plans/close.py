@@ -30,10 +30,9 @@ def _store_ledger(df: DataFrame, out_dir: str | None) -> DataFrame:
     return write_version(df.withColumn("year", F.year("date")), "ledger", out_dir, partition_by=["year"]).drop("year")
 
 
-def sync_ledger(t: Tables, ledger: DataFrame, start: dt.date, end: dt.date, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(change set, new ledger) of one sync of ``ledger`` against the feed snapshot."""
-    flat = FD.flatten_shares(FD.current_expenses(t.feed_expenses), t.account_users)
-    links = FD.link_postings_to_feed(ledger, FD.current_expenses(t.feed_expenses))
+def sync_ledger(flat: DataFrame, ledger: DataFrame, start: dt.date, end: dt.date, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(change set, new ledger) of one sync of ``ledger`` against the flattened feed snapshot."""
+    links = FD.link_postings_to_feed(ledger, flat)
     linked = SY.link_feed_ids(ledger, links)
     changes = SY.sync_changes(flat, linked, start, end)
     return changes, SY.apply_sync(linked, flat, changes, run_ts)
@@ -74,7 +73,8 @@ def monthly_close(
     t = Tables(spark, tables_dir)
     start, end = year_window(year)
 
-    changes1, ledger1 = sync_ledger(t, t.ledger_rows, start, end, run_ts)
+    flat = write_version(FD.flatten_shares(FD.current_expenses(t.feed_expenses), t.account_users), "feed_snapshot", out_dir)
+    changes1, ledger1 = sync_ledger(flat, t.ledger_rows, start, end, run_ts)
     changes1 = write_version(changes1, "sync_changes", out_dir)
     ledger1 = _store_ledger(ledger1, out_dir)
 
@@ -86,7 +86,7 @@ def monthly_close(
     write_version(I.expense_postings(results, t.account_users), "postings_outbox", out_dir)
     ledger2 = _store_ledger(ledger1.unionByName(appended_ledger_rows(results, ledger1, run_ts)), out_dir)
 
-    changes2, ledger3 = sync_ledger(t, ledger2, start, end, run_ts)
+    changes2, ledger3 = sync_ledger(flat, ledger2, start, end, run_ts)
     changes2 = write_version(changes2, "sync_changes", out_dir)
     ledger3 = _store_ledger(ledger3, out_dir)
 
