@@ -150,10 +150,9 @@ def rule_hit(rules: DataFrame, description: Column, merchant: Column) -> Column:
     The rule table is a bounded dimension; its valid patterns are compiled once into one
     ordered CASE expression that runs inside generated code.
     """
-    n = rules.count()
-    if n > MAX_DIMENSION_ROWS:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_DIMENSION_ROWS} are compiled into a plan")
-    rows = rules.orderBy("priority").collect()
+    rows = rules.orderBy("priority").limit(MAX_DIMENSION_ROWS + 1).collect()
+    if len(rows) > MAX_DIMENSION_ROWS:
+        raise ValueError(f"rule table has over {MAX_DIMENSION_ROWS} rows, more than are compiled into a plan")
     expr = None
     for r in rows:
         if not _valid_pattern(r["pattern"]):
@@ -188,10 +187,15 @@ def _fixed_hit(tree: DataFrame, confidence: str, matched_in: str) -> DataFrame:
     )
 
 
-def _default_struct(tree: DataFrame, confidence: str, matched_in: str) -> Column:
-    """Uncategorized > General as a literal struct (ids taken from the taxonomy, one row)."""
-    rows = _fixed_hit(tree, confidence, matched_in).limit(1).collect()
-    cid, sid = (rows[0]["h"]["category_id"], rows[0]["h"]["subcategory_id"]) if rows else (None, None)
+def default_ids(tree: DataFrame) -> tuple[int | None, int | None]:
+    """Taxonomy ids of Uncategorized > General (one row read from the taxonomy)."""
+    rows = _fixed_hit(tree, "", "").limit(1).collect()
+    return (rows[0]["h"]["category_id"], rows[0]["h"]["subcategory_id"]) if rows else (None, None)
+
+
+def _default_struct(ids: tuple[int | None, int | None], confidence: str, matched_in: str) -> Column:
+    """Uncategorized > General as a literal struct."""
+    cid, sid = ids
     return F.struct(
         F.lit(cid).cast("int").alias("category_id"),
         F.lit(DEFAULT_PARENT).alias("category_name"),
@@ -210,11 +214,12 @@ def categorize(kept: DataFrame, lookup: DataFrame, issuer: DataFrame, rules: Dat
     j = kept.join(lk, F.lower(kept["merchant"]) == lk["key"], "left").drop("key")
     j = j.join(iss, strip_ws(j["category"]) == iss["issuer_key"], "left").drop("issuer_key")
     rh = rule_hit(rules, F.col("description"), F.col("merchant"))
+    ids = default_ids(tree)
     chosen = (
-        F.when(F.col("is_credit"), _default_struct(tree, "high", "credit_override"))
+        F.when(F.col("is_credit"), _default_struct(ids, "high", "credit_override"))
         .when(F.col("lookup_hit").isNotNull(), F.col("lookup_hit"))
         .when(F.col("issuer_hit").isNotNull(), F.col("issuer_hit"))
-        .otherwise(F.coalesce(rh, _default_struct(tree, "low", "default")))
+        .otherwise(F.coalesce(rh, _default_struct(ids, "low", "default")))
     )
     return j.withColumn("_cat", chosen).select(
         *kept.columns,
@@ -258,11 +263,11 @@ def categorize_by_keyword(kept: DataFrame, keywords: DataFrame) -> DataFrame:
     from the bounded keyword list; the lines are streamed through ``mapInPandas`` in Arrow
     batches, so matching is linear in the text and never pairs every line with every keyword.
     """
-    n = keywords.count()
-    if n > MAX_DIMENSION_ROWS:
-        raise ValueError(f"keyword table has {n} rows; at most {MAX_DIMENSION_ROWS} are shipped to tasks")
+    words = keywords.select("bank", "keyword").distinct().limit(MAX_DIMENSION_ROWS + 1).collect()
+    if len(words) > MAX_DIMENSION_ROWS:
+        raise ValueError(f"keyword table has over {MAX_DIMENSION_ROWS} rows, more than are shipped to tasks")
     per_bank: dict[str, list[str]] = {}
-    for r in keywords.select("bank", "keyword").distinct().collect():
+    for r in words:
         if r["keyword"]:
             per_bank.setdefault(r["bank"], []).append(r["keyword"])
 
