@@ -6,7 +6,8 @@ them with a file stream and handles every micro-batch in ``foreachBatch``:
 * ``feed_stream_sync`` keeps a mirror of every feed expense seen: the version with the greatest
   ``updated_at`` wins, whatever the arrival order.
 * ``monthly_spend_stream`` keeps per-account monthly owed totals; when a newer version of an
-  expense arrives, its old contribution is subtracted and the new one added.
+  expense arrives, its old contribution is subtracted and the new one added. The latest version
+  per expense is kept in Spark's state store (``applyInPandasWithState``).
 * ``export_stream_incremental`` exports new live expenses once, never re-exporting an id or a
   fingerprint already exported (earlier in the stream or in the stored export marks).
 
@@ -197,33 +198,63 @@ DELTA_SCHEMA = StructType(
 )
 
 
-def _contribution(v: DataFrame, sign: int) -> DataFrame:
-    live = v.where(~F.col("deleted") & F.col("date").isNotNull())
-    return live.select(
+def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Typed contribution of every landed version, row by row (no aggregation, so it can feed
+    a stateful streaming operator): id, time, account, month, refund-signed owed, liveness."""
+    typed = pages.select(
+        "id",
+        "account_id",
+        parse_feed_date(F.col("date")).alias("date"),
+        "description",
+        parse_strict_decimal(F.col("cost")).alias("cost"),
+        F.coalesce(F.col("details"), F.lit("")).alias("details"),
+        "category",
+        "deleted_at",
+        "updated_at",
+        "users",
+    )
+    flat = flatten_shares(typed, accounts)
+    signed = F.when(F.col("is_refund"), -F.abs(F.col("my_owed"))).otherwise(F.col("my_owed")).cast(MONEY)
+    return flat.select(
+        F.col("id").alias("feed_id"),
+        "updated_at",
         "account_id",
         F.date_format("date", "yyyy-MM").alias("year_month"),
-        (F.col("signed_owed") * F.lit(sign)).cast(MONEY).alias("owed"),
-        F.lit(sign).cast("bigint").alias("expenses"),
+        signed.alias("owed"),
+        (~is_deleted(F.col("deleted_at")) & F.col("date").isNotNull()).alias("live"),
     )
 
 
-def month_deltas(prev: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Changes to the monthly totals when ``incoming`` versions meet the previous winners.
+CONTRIBUTION_STATE = "updated_at timestamp, account_id bigint, year_month string, owed decimal(18,2), live boolean"
+
 
-    For every id whose winning version changes, the old winner's contribution is removed and
-    the new one added, pre-aggregated per account and month.
+def contribution_changes():
+    """``applyInPandasWithState`` function keyed by expense id.
+
+    The state holds the contribution of the expense's latest version. When a newer version
+    arrives, the old contribution is taken out (owed and one expense subtracted) and the new one
+    put in; older or repeated versions change nothing. Everything it needs is defined inside it.
     """
-    both = prev.withColumn("_old", F.lit(True)).unionByName(incoming.withColumn("_old", F.lit(False)))
-    cols = [c for c in both.columns if c != "feed_id"]
-    # Ties on updated_at are copies (same values); the previous winner is kept then.
-    won = both.groupBy("feed_id").agg(F.max_by(F.struct(*cols), F.struct(F.col("updated_at"), F.col("_old"))).alias("w"))
-    changed = won.where(~F.col("w._old"))
-    new = changed.select("feed_id", "w.*").drop("_old")
-    old = prev.join(changed.select("feed_id"), "feed_id", "left_semi")
-    d = _contribution(old, -1).unionByName(_contribution(new, 1))
-    return d.groupBy("account_id", "year_month").agg(
-        F.sum("owed").cast(MONEY).alias("owed"), F.sum("expenses").cast("bigint").alias("expenses")
-    )
+
+    def fn(key, pdfs, state):
+        import pandas as pd
+
+        old = state.get if state.exists else None
+        best = old
+        for pdf in pdfs:
+            for r in pdf.itertuples(index=False):
+                if best is None or r.updated_at > best[0]:
+                    best = (r.updated_at, r.account_id, r.year_month, r.owed, bool(r.live))
+        rows = []
+        if best is not old:
+            state.update(best)
+            if old is not None and old[4]:
+                rows.append((old[1], old[2], -old[3], -1))
+            if best[4]:
+                rows.append((best[1], best[2], best[3], 1))
+        yield pd.DataFrame(rows, columns=["account_id", "year_month", "owed", "expenses"])
+
+    return fn
 
 
 def monthly_spend_stream(
@@ -235,25 +266,36 @@ def monthly_spend_stream(
 ) -> DataFrame:
     """Consume landed feed pages and return the monthly owed totals per account.
 
-    Each batch: latest versions of its pages; the previous winners of those ids (from the
-    version log, earlier batches only); the month deltas; then the updated month rows for the
-    touched months are written to the output log.
+    The latest version of every expense lives in Spark's state store, keyed by expense id
+    (``applyInPandasWithState``), so a batch only touches the state of its own ids. Its output,
+    the contribution changes, is summed per account and month in ``foreachBatch`` and added to
+    the month rows the batch touches; those rows are written to the month log, keyed by batch.
     """
-    versions = BatchLog(spark, f"{state_dir}/versions", VERSION_SCHEMA)
-    deltas = BatchLog(spark, f"{state_dir}/month_deltas", DELTA_SCHEMA)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     months = BatchLog(spark, f"{state_dir}/monthly_spend", DELTA_SCHEMA)
     acc = _accounts(spark, accounts)
+    rows = version_row_columns(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc)
+    changes = rows.groupBy("feed_id").applyInPandasWithState(
+        contribution_changes(), DELTA_SCHEMA, CONTRIBUTION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
-    def batch(pages: DataFrame, batch_id: int) -> None:
-        versions.write(version_rows(pages, acc), batch_id)
-        incoming = versions.read_batch(batch_id)
-        prev = latest_by_id(versions.read(before=batch_id).join(incoming.select("feed_id"), "feed_id", "left_semi"))
-        deltas.write(month_deltas(prev, incoming), batch_id)
-        touched = deltas.read_batch(batch_id).select("account_id", "year_month")
-        upto = deltas.read().where(F.col(BATCH) <= batch_id).join(touched, ["account_id", "year_month"], "left_semi")
-        months.write(_month_totals(upto), batch_id)
+    def batch(delta: DataFrame, batch_id: int) -> None:
+        d = _month_totals(delta)
+        keys = ["account_id", "year_month"]
+        prev = monthly_spend_table(months.read(before=batch_id), keep_empty=True).join(d.select(*keys), keys, "left_semi")
+        p = prev.select(*keys, F.col("owed").alias("p_owed"), F.col("expenses").alias("p_n"))
+        j = d.join(p, keys, "left")
+        months.write(
+            j.select(
+                *keys,
+                (F.coalesce("p_owed", F.lit(0)) + F.col("owed")).cast(MONEY).alias("owed"),
+                (F.coalesce("p_n", F.lit(0)) + F.col("expenses")).cast("bigint").alias("expenses"),
+            ),
+            batch_id,
+        )
 
-    w = read_feed_pages(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(batch)
+    w = changes.writeStream.outputMode("update").foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "monthly_spend_stream")
     return monthly_spend_table(months.read())
 
@@ -264,10 +306,11 @@ def _month_totals(deltas: DataFrame) -> DataFrame:
     )
 
 
-def monthly_spend_table(month_rows: DataFrame) -> DataFrame:
+def monthly_spend_table(month_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Current monthly totals: the latest written row per month, leaving out emptied months."""
     cur = month_rows.groupBy("account_id", "year_month").agg(F.max_by(F.struct("owed", "expenses"), BATCH).alias("m"))
-    return cur.select("account_id", "year_month", "m.owed", "m.expenses").where(F.col("expenses") > 0)
+    out = cur.select("account_id", "year_month", "m.owed", "m.expenses")
+    return out if keep_empty else out.where(F.col("expenses") > 0)
 
 
 # --------------------------------------------------------------------------- incremental export
