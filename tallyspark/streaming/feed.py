@@ -188,19 +188,35 @@ def refresh_ledger(ledger: DataFrame, mirror: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- monthly owed totals
 
-DELTA_SCHEMA = StructType(
+MONTH_SCHEMA = StructType(
     [
         StructField("account_id", LongType()),
         StructField("year_month", StringType()),
-        StructField("owed", MONEY),
+        StructField("owed_cents", LongType()),
+        StructField("priced", LongType()),
         StructField("expenses", LongType()),
     ]
 )
 
+# Contribution changes leave the state operator as plain integers: month as yyyymm, owed in
+# cents (0 when unknown) and whether it was known. Integer columns cross the Arrow boundary far
+# faster than decimals, timestamps and strings, and integer sums stay exact.
+CHANGE_SCHEMA = StructType(
+    [
+        StructField("account_id", LongType()),
+        StructField("month", LongType()),
+        StructField("owed_cents", LongType()),
+        StructField("priced", LongType()),
+        StructField("expenses", LongType()),
+    ]
+)
+CONTRIBUTION_STATE = "updated_us bigint, account_id bigint, month bigint, owed_cents bigint, priced bigint, live boolean"
+
 
 def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """Typed contribution of every landed version, row by row (no aggregation, so it can feed
-    a stateful streaming operator): id, time, account, month, refund-signed owed, liveness."""
+    a stateful streaming operator): id, time in microseconds, account, month as yyyymm,
+    refund-signed owed in cents, whether owed is known, liveness."""
     typed = pages.select(
         "id",
         "account_id",
@@ -217,42 +233,48 @@ def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     signed = F.when(F.col("is_refund"), -F.abs(F.col("my_owed"))).otherwise(F.col("my_owed")).cast(MONEY)
     return flat.select(
         F.col("id").alias("feed_id"),
-        "updated_at",
+        F.unix_micros("updated_at").alias("updated_us"),
         "account_id",
-        F.date_format("date", "yyyy-MM").alias("year_month"),
-        signed.alias("owed"),
+        (F.year("date") * 100 + F.month("date")).cast("bigint").alias("month"),
+        F.coalesce((signed * 100).cast("bigint"), F.lit(0).cast("bigint")).alias("owed_cents"),
+        signed.isNotNull().cast("bigint").alias("priced"),
         (~is_deleted(F.col("deleted_at")) & F.col("date").isNotNull()).alias("live"),
     )
 
 
-CONTRIBUTION_STATE = "updated_at timestamp, account_id bigint, year_month string, owed decimal(18,2), live boolean"
-
-
 def contribution_changes():
     """``applyInPandasWithState`` function keyed by expense id.
 
     The state holds the contribution of the expense's latest version. When a newer version
-    arrives, the old contribution is taken out (owed and one expense subtracted) and the new one
-    put in; older or repeated versions change nothing. Everything it needs is defined inside it.
+    arrives, the old contribution is taken out (owed, priced and one expense subtracted) and the
+    new one put in; older or repeated versions change nothing. Everything it needs is defined
+    inside it.
     """
 
     def fn(key, pdfs, state):
         import pandas as pd
 
+        cols = ["updated_us", "account_id", "month", "owed_cents", "priced", "live"]
         old = state.get if state.exists else None
         best = old
         for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                if best is None or r.updated_at > best[0]:
-                    best = (r.updated_at, r.account_id, r.year_month, r.owed, bool(r.live))
-        rows = []
-        if best is not old:
-            state.update(best)
-            if old is not None and old[4]:
-                rows.append((old[1], old[2], -old[3], -1))
-            if best[4]:
-                rows.append((best[1], best[2], best[3], 1))
-        yield pd.DataFrame(rows, columns=["account_id", "year_month", "owed", "expenses"])
+            i = int(pdf["updated_us"].to_numpy().argmax())
+            row = tuple(pdf[c].iat[i] for c in cols)
+            if best is None or row[0] > best[0]:
+                best = (int(row[0]), int(row[1]), int(row[2]) if row[5] else 0, int(row[3]), int(row[4]), bool(row[5]))
+        if best is old:
+            return
+        state.update(best)
+        acct, month, cents, priced, n = [], [], [], [], []
+        for c, sign in ((old, -1), (best, 1)):
+            if c is not None and c[5]:
+                acct.append(c[1])
+                month.append(c[2])
+                cents.append(sign * c[3])
+                priced.append(sign * c[4])
+                n.append(sign)
+        if n:
+            yield pd.DataFrame({"account_id": acct, "month": month, "owed_cents": cents, "priced": priced, "expenses": n})
 
     return fn
 
@@ -273,44 +295,46 @@ def monthly_spend_stream(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    months = BatchLog(spark, f"{state_dir}/monthly_spend", DELTA_SCHEMA)
+    months = BatchLog(spark, f"{state_dir}/monthly_spend", MONTH_SCHEMA)
     acc = _accounts(spark, accounts)
     rows = version_row_columns(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc)
     changes = rows.groupBy("feed_id").applyInPandasWithState(
-        contribution_changes(), DELTA_SCHEMA, CONTRIBUTION_STATE, "update", GroupStateTimeout.NoTimeout
+        contribution_changes(), CHANGE_SCHEMA, CONTRIBUTION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def batch(delta: DataFrame, batch_id: int) -> None:
         d = _month_totals(delta)
         keys = ["account_id", "year_month"]
-        prev = monthly_spend_table(months.read(before=batch_id), keep_empty=True).join(d.select(*keys), keys, "left_semi")
-        p = prev.select(*keys, F.col("owed").alias("p_owed"), F.col("expenses").alias("p_n"))
+        sums = ["owed_cents", "priced", "expenses"]
+        prev = _latest_month_rows(months.read(before=batch_id)).join(d.select(*keys), keys, "left_semi")
+        p = prev.select(*keys, *[F.col(c).alias("p_" + c) for c in sums])
         j = d.join(p, keys, "left")
-        months.write(
-            j.select(
-                *keys,
-                (F.coalesce("p_owed", F.lit(0)) + F.col("owed")).cast(MONEY).alias("owed"),
-                (F.coalesce("p_n", F.lit(0)) + F.col("expenses")).cast("bigint").alias("expenses"),
-            ),
-            batch_id,
-        )
+        months.write(j.select(*keys, *[(F.coalesce("p_" + c, F.lit(0)) + F.col(c)).cast("bigint").alias(c) for c in sums]), batch_id)
 
     w = changes.writeStream.outputMode("update").foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "monthly_spend_stream")
     return monthly_spend_table(months.read())
 
 
-def _month_totals(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("account_id", "year_month").agg(
-        F.sum("owed").cast(MONEY).alias("owed"), F.sum("expenses").cast("bigint").alias("expenses")
+def _month_totals(changes: DataFrame) -> DataFrame:
+    ym = F.format_string("%04d-%02d", (F.col("month") / 100).cast("int"), (F.col("month") % 100).cast("int"))
+    return changes.groupBy("account_id", ym.alias("year_month")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("owed_cents", "priced", "expenses")]
     )
 
 
-def monthly_spend_table(month_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Current monthly totals: the latest written row per month, leaving out emptied months."""
-    cur = month_rows.groupBy("account_id", "year_month").agg(F.max_by(F.struct("owed", "expenses"), BATCH).alias("m"))
-    out = cur.select("account_id", "year_month", "m.owed", "m.expenses")
-    return out if keep_empty else out.where(F.col("expenses") > 0)
+def _latest_month_rows(month_rows: DataFrame) -> DataFrame:
+    """The latest written row of every month (months emptied by later versions included)."""
+    cur = month_rows.groupBy("account_id", "year_month").agg(F.max_by(F.struct("owed_cents", "priced", "expenses"), BATCH).alias("m"))
+    return cur.select("account_id", "year_month", "m.owed_cents", "m.priced", "m.expenses")
+
+
+def monthly_spend_table(month_rows: DataFrame) -> DataFrame:
+    """Current monthly totals: owed (unknown when no live expense of the month has a known
+    share) and the number of live expenses, leaving out emptied months."""
+    cur = _latest_month_rows(month_rows).where(F.col("expenses") > 0)
+    owed = F.when(F.col("priced") > 0, F.col("owed_cents").cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
+    return cur.select("account_id", "year_month", owed.alias("owed"), "expenses")
 
 
 # --------------------------------------------------------------------------- incremental export
