@@ -7,7 +7,7 @@ them with a file stream and handles every micro-batch in ``foreachBatch``:
   ``updated_at`` wins, whatever the arrival order.
 * ``monthly_spend_stream`` keeps per-account monthly owed totals; when a newer version of an
   expense arrives, its old contribution is subtracted and the new one added. The latest version
-  per expense is kept in Spark's state store (``applyInPandasWithState``).
+  per expense is kept in Spark's state store (``transformWithState``).
 * ``export_stream_incremental`` exports new live expenses once, never re-exporting an id or a
   fingerprint already exported (earlier in the stream or in the stored export marks).
 
@@ -242,41 +242,43 @@ def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def contribution_changes():
-    """``applyInPandasWithState`` function keyed by expense id.
+def latest_contribution_processor():
+    """``transformWithState`` processor keyed by expense id.
 
-    The state holds the contribution of the expense's latest version. When a newer version
-    arrives, the old contribution is taken out (owed, priced and one expense subtracted) and the
-    new one put in; older or repeated versions change nothing. Everything it needs is defined
-    inside it.
+    Its value state holds the contribution of the expense's latest version. When a newer
+    version arrives, the old contribution is taken out (owed, priced and one expense
+    subtracted) and the new one put in; older or repeated versions change nothing. The class is
+    defined inside this function so that it travels to the executors by value.
     """
+    from pyspark.sql import Row
+    from pyspark.sql.streaming import StatefulProcessor
 
-    def fn(key, pdfs, state):
-        import pandas as pd
-
-        cols = ["updated_us", "account_id", "month", "owed_cents", "priced", "live"]
-        old = state.get if state.exists else None
-        best = old
-        for pdf in pdfs:
-            i = int(pdf["updated_us"].to_numpy().argmax())
-            row = tuple(pdf[c].iat[i] for c in cols)
-            if best is None or row[0] > best[0]:
-                best = (int(row[0]), int(row[1]), int(row[2]) if row[5] else 0, int(row[3]), int(row[4]), bool(row[5]))
-        if best is old:
-            return
-        state.update(best)
-        acct, month, cents, priced, n = [], [], [], [], []
-        for c, sign in ((old, -1), (best, 1)):
-            if c is not None and c[5]:
-                acct.append(c[1])
-                month.append(c[2])
-                cents.append(sign * c[3])
-                priced.append(sign * c[4])
-                n.append(sign)
-        if n:
-            yield pd.DataFrame({"account_id": acct, "month": month, "owed_cents": cents, "priced": priced, "expenses": n})
-
-    return fn
+    class LatestContribution(StatefulProcessor):
+        def init(self, handle):
+            self.latest = handle.getValueState("latest", CONTRIBUTION_STATE)
+
+        def handleInputRows(self, key, rows, timerValues):
+            old = tuple(self.latest.get()) if self.latest.exists() else None
+            best = old
+            for r in rows:
+                if best is None or r.updated_us > best[0]:
+                    best = (r.updated_us, r.account_id, r.month if r.live else 0, r.owed_cents, r.priced, r.live)
+            if best is old:
+                return
+            self.latest.update(best)
+            if old is not None and old[5]:
+                yield Row(account_id=old[1], month=old[2], owed_cents=-old[3], priced=-old[4], expenses=-1)
+            if best[5]:
+                yield Row(account_id=best[1], month=best[2], owed_cents=best[3], priced=best[4], expenses=1)
+
+        def close(self):
+            pass
+
+    return LatestContribution()
+
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def monthly_spend_stream(
@@ -289,18 +291,20 @@ def monthly_spend_stream(
     """Consume landed feed pages and return the monthly owed totals per account.
 
     The latest version of every expense lives in Spark's state store, keyed by expense id
-    (``applyInPandasWithState``), so a batch only touches the state of its own ids. Its output,
+    (``transformWithState``), so a batch only touches the state of its own ids. Its output,
     the contribution changes, is summed per account and month in ``foreachBatch`` and added to
     the month rows the batch touches; those rows are written to the month log, keyed by batch.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ``transformWithState`` needs the RocksDB state store, which also keeps large state off the
+    JVM heap; the session is switched to it when another provider is set. A query records its
+    provider in its checkpoint, so streams already running keep theirs.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     months = BatchLog(spark, f"{state_dir}/monthly_spend", MONTH_SCHEMA)
     acc = _accounts(spark, accounts)
     rows = version_row_columns(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc)
-    changes = rows.groupBy("feed_id").applyInPandasWithState(
-        contribution_changes(), CHANGE_SCHEMA, CONTRIBUTION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    changes = rows.groupBy("feed_id").transformWithState(latest_contribution_processor(), CHANGE_SCHEMA, "Update", "None")
 
     def batch(delta: DataFrame, batch_id: int) -> None:
         d = _month_totals(delta)
