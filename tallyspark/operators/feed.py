@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import spread_by
@@ -216,8 +216,10 @@ def link_postings_to_feed(ledger: DataFrame, current: DataFrame) -> DataFrame:
         norm_ref(F.col("cc_reference_id")).alias("ref"),
         F.coalesce(F.col("is_refund"), F.lit(False)).alias("refund"),
     )
-    m = cands.join(targets, ["account_id", "ref", "refund"])
-    w1 = Window.partitionBy("ledger_id").orderBy(F.col("updated_at").asc(), F.col("feed_id").asc())
-    best = m.withColumn("r", F.row_number().over(w1)).where("r = 1")
-    w2 = Window.partitionBy("feed_id").orderBy(F.col("ledger_id").asc())
-    return best.withColumn("r", F.row_number().over(w2)).where("r = 1").select("ledger_id", "account_id", "feed_id")
+    # Every ledger row of a key would pick the same expense (earliest update, then smallest id),
+    # so the expenses are reduced to that one per key before the join: a reference repeated on
+    # many rows never pairs every ledger row with every expense.
+    keys = ["account_id", "ref", "refund"]
+    best = targets.groupBy(*keys).agg(F.min(F.struct("updated_at", "feed_id")).alias("b"))
+    m = cands.join(best, keys).select("ledger_id", "account_id", F.col("b.feed_id").alias("feed_id"))
+    return m.groupBy("account_id", "feed_id").agg(F.min("ledger_id").alias("ledger_id")).select("ledger_id", "account_id", "feed_id")
