@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 
 from tallyspark.functions import MONEY, fingerprint, parse_feed_date, parse_strict_decimal, strip_ws
 from tallyspark.operators.feed import flatten_shares, is_deleted, latest_versions
-from tallyspark.streaming.state import BATCH, BatchLog, run_available
+from tallyspark.streaming.state import BATCH, BatchLog, run_available, use_rocksdb_state
 
 FEED_SCHEMA = StructType(
     [
@@ -277,10 +277,6 @@ def latest_contribution_processor():
     return LatestContribution()
 
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def monthly_spend_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -295,12 +291,9 @@ def monthly_spend_stream(
     the contribution changes, is summed per account and month in ``foreachBatch`` and added to
     the month rows the batch touches; those rows are written to the month log, keyed by batch.
 
-    ``transformWithState`` needs the RocksDB state store, which also keeps large state off the
-    JVM heap; the session is switched to it when another provider is set. A query records its
-    provider in its checkpoint, so streams already running keep theirs.
+    ``transformWithState`` needs the RocksDB state store (see ``use_rocksdb_state``).
     """
-    if spark.conf.get(STATE_PROVIDER, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    use_rocksdb_state(spark)
     months = BatchLog(spark, f"{state_dir}/monthly_spend", MONTH_SCHEMA)
     acc = _accounts(spark, accounts)
     rows = version_row_columns(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc)

@@ -52,6 +52,22 @@ class BatchLog:
         return self.read().where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Switch the session's streaming state store to RocksDB when another provider is set.
+
+    RocksDB keeps state on local disk and off the JVM heap, so state that grows with the stream
+    (one entry per expense id or statement line) does not have to fit in executor memory, and it
+    is required by ``transformWithState``. A query records its provider in its checkpoint, so a
+    stream restarted from an older checkpoint keeps the provider it started with.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def run_available(query_builder, checkpoint: str, name: str):
     """Start a stream that consumes every file present now, then stops; blocks until done.
 

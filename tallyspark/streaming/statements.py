@@ -4,8 +4,9 @@ Statement files land as Parquet files holding their lines in the ``statement_lin
 Each micro-batch runs the same import as the batch job over its new lines, with two pieces of
 state that carry across batches:
 
-* the import results log: lines (by source file and row) already imported are skipped, so a
-  replayed file is never imported twice;
+* lines already seen (by source file and row) are dropped by a streaming ``dropDuplicates``,
+  whose keys live in the RocksDB state store, so a replayed file is never imported twice and no
+  batch rescans what earlier batches imported;
 * the ledger appends log: together with the stored ledger it is the dedupe state, so the
   first arrival of an (account, reference, credit flag) is added and later arrivals are
   ``db_exists``.
@@ -24,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tallyspark.operators import imports as I
 from tallyspark.plans.common import DEFAULT_YEAR
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming.state import BATCH, BatchLog, run_available
+from tallyspark.streaming.state import BATCH, BatchLog, run_available, use_rocksdb_state
 
 LINE_SCHEMA = StructType(
     [
@@ -85,9 +86,7 @@ def statement_stream_import(
     postings = BatchLog(spark, f"{state_dir}/postings", post_schema)
     quarantine = BatchLog(spark, f"{state_dir}/rejects", res_schema)
 
-    def batch(lines: DataFrame, batch_id: int) -> None:
-        seen = results.read(before=batch_id).select("source_file", "row_no")
-        fresh = lines.join(seen, ["source_file", "row_no"], "left_anti")
+    def batch(fresh: DataFrame, batch_id: int) -> None:
         known = t.ledger_rows.select(*key_cols).unionByName(appends.read(before=batch_id).select(*key_cols))
         results.write(run(fresh, known), batch_id)
         r = results.read_batch(batch_id)
@@ -95,7 +94,11 @@ def statement_stream_import(
         postings.write(I.expense_postings(r, t.account_users), batch_id)
         quarantine.write(r.where(F.col("status") == "error"), batch_id)
 
-    w = read_statement_files(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(batch)
+    use_rocksdb_state(spark)
+    # Copies of a line (same file and row) are the same line: the first arrival is imported,
+    # later ones are dropped by the state store lookup.
+    lines = read_statement_files(spark, landing_dir, max_files_per_trigger).dropDuplicates(["source_file", "row_no"])
+    w = lines.writeStream.foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "statement_stream_import")
     return results.read().drop(BATCH)
 
