@@ -96,8 +96,13 @@ def read_feed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigger
 
 def version_rows(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """Typed mirror row of the latest version of each expense in ``pages``."""
-    latest = latest_versions(pages)
-    typed = latest.select(
+    return typed_versions(latest_versions(pages), accounts)
+
+
+def typed_versions(pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Typed mirror row of every version in ``pages``, row by row (so it can feed a stateful
+    streaming aggregation)."""
+    typed = pages.select(
         "id",
         "account_id",
         parse_feed_date(F.col("date")).alias("date"),
@@ -385,20 +390,24 @@ def export_stream_incremental(
 ) -> DataFrame:
     """Consume landed feed pages and export each new live expense exactly once.
 
-    The export state is the stored marks plus the marks log of this stream; an id exported in
-    one batch is never exported again, even when a later version of it arrives.
+    The latest version of every expense is a streaming ``max_by`` aggregation keyed by expense
+    id, kept in the state store; in update mode each batch receives the current latest version
+    of just the ids it touched, and writes them to the winners log once (so the stateful step
+    runs once per batch). The export state is the stored marks plus the marks log of this
+    stream; an id exported in one batch is never exported again, even when a later version of
+    it arrives.
     """
-    versions = BatchLog(spark, f"{state_dir}/versions", VERSION_SCHEMA)
+    use_rocksdb_state(spark)
+    versions = BatchLog(spark, f"{state_dir}/winners", VERSION_SCHEMA)
     exports = BatchLog(spark, f"{state_dir}/exported", EXPORT_SCHEMA)
     marks = BatchLog(spark, f"{state_dir}/export_marks", MARK_SCHEMA)
     acc = _accounts(spark, accounts)
     base_marks = stored_marks.select("account_id", "kind", "value")
+    latest = latest_by_id(typed_versions(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc))
 
-    def batch(pages: DataFrame, batch_id: int) -> None:
-        versions.write(version_rows(pages, acc), batch_id)
-        incoming = versions.read_batch(batch_id)
-        ids = incoming.select("feed_id")
-        winners = latest_by_id(versions.read().where(F.col(BATCH) <= batch_id).join(ids, "feed_id", "left_semi"))
+    def batch(touched: DataFrame, batch_id: int) -> None:
+        versions.write(touched, batch_id)
+        winners = versions.read_batch(batch_id)
         known = base_marks.unionByName(marks.read(before=batch_id).drop(BATCH))
         exports.write(new_exports(export_candidates(winners), known), batch_id)
         out = exports.read_batch(batch_id)
@@ -407,6 +416,6 @@ def export_stream_incremental(
         )
         marks.write(new_marks, batch_id)
 
-    w = read_feed_pages(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(batch)
+    w = latest.writeStream.outputMode("update").foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "export_stream_incremental")
     return exports.read().select(*[f.name for f in EXPORT_SCHEMA.fields if f.name != "updated_at"])
