@@ -114,6 +114,34 @@ def test_match_refunds_against_brute_force(spark):
         assert got == _brute_refunds(rows, partial)
 
 
+def test_match_refunds_hot_reference_against_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tallyspark.operators.matching import match_refunds
+
+    rnd = random.Random(23)
+    base = dt.date(2025, 1, 1)
+    # Made-up ledger where one reference carries most rows, with amounts spread over many
+    # dollar buckets and refunds just below, at and above bucket edges.
+    rows = []
+    for i in range(1, 500):
+        refund = rnd.random() < 0.3
+        cents = rnd.choice([rnd.randint(1, 50000), rnd.choice([99, 100, 101, 199, 200, 201]) + 100 * rnd.randint(0, 400)])
+        rows.append({
+            "id": i, "account_id": rnd.choice([1, 1, 1, 2]), "date": base + dt.timedelta(days=rnd.randint(0, 60)),
+            "merchant": None, "amount": D(-cents if refund else cents) / 100, "is_refund": refund,
+            "cc_reference_id": "HOT" if rnd.random() < 0.9 else "COLD",
+            "deleted_at": None,
+        })
+    schema = "id bigint, account_id bigint, date date, merchant string, amount decimal(18,2), is_refund boolean, cc_reference_id string, deleted_at timestamp"
+    df = spark.createDataFrame([tuple(r[k] for k in ["id", "account_id", "date", "merchant", "amount", "is_refund", "cc_reference_id", "deleted_at"]) for r in rows], schema)
+    for partial in (True, False):
+        got = {r.refund_id: (r.original_id, r.method) for r in match_refunds(df, partial).collect()}
+        assert got == _brute_refunds(rows, partial)
+        assert sum(1 for v in got.values() if v[1] == "txn_id") >= (50 if partial else 1)
+
+
 def test_fuzzy_amount_match_against_brute_force(spark):
     import datetime as dt
     from decimal import Decimal as D
