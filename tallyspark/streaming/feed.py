@@ -9,12 +9,14 @@ them with a file stream and handles every micro-batch in ``foreachBatch``:
   expense arrives, its old contribution is subtracted and the new one added. The latest version
   per expense is kept in Spark's state store (``transformWithState``).
 * ``export_stream_incremental`` exports new live expenses once, never re-exporting an id or a
-  fingerprint already exported (earlier in the stream or in the stored export marks).
+  fingerprint already exported (earlier in the stream or in the stored export marks). The
+  latest version per expense is a streaming ``max_by`` aggregation in the state store.
 
 No watermark is used: versions of any age are accepted, and the latest-version rule makes the
-result independent of arrival order. State is kept in batch-keyed logs (see ``state``), so each
-batch writes only its own rows and a re-run batch replaces them; the file source checkpoint
-makes a restart resume with the files not yet consumed.
+result independent of arrival order. Per-key state lives in the RocksDB state store, committed
+with each batch; outputs are kept in batch-keyed logs (see ``state``), so each batch writes only
+its own rows and a re-run batch replaces them. The checkpoint makes a restart resume with the
+files not yet consumed.
 """
 
 from __future__ import annotations
