@@ -290,6 +290,7 @@ def monthly_spend_stream(
     accounts: DataFrame,
     state_dir: str,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 32,
 ) -> DataFrame:
     """Consume landed feed pages and return the monthly owed totals per account.
 
@@ -297,6 +298,9 @@ def monthly_spend_stream(
     (``transformWithState``), so a batch only touches the state of its own ids. Its output,
     the contribution changes, is summed per account and month in ``foreachBatch`` and added to
     the month rows the batch touches; those rows are written to the month log, keyed by batch.
+    Every ``snapshot_every``-th batch writes all months instead, and reads start at the latest
+    snapshot, so a batch reads at most one snapshot and ``snapshot_every`` batches of the log,
+    however long the stream has run.
 
     ``transformWithState`` needs the RocksDB state store (see ``use_rocksdb_state``).
     """
@@ -310,16 +314,27 @@ def monthly_spend_stream(
         d = _month_totals(delta)
         keys = ["account_id", "year_month"]
         sums = ["owed_cents", "priced", "expenses"]
-        prev = _latest_month_rows(months.read(before=batch_id)).join(d.select(*keys), keys, "left_semi")
-        p = prev.select(*keys, *[F.col(c).alias("p_" + c) for c in sums])
+        current = _latest_month_rows(_since_snapshot(months, batch_id, snapshot_every))
+        p = current.join(d.select(*keys), keys, "left_semi").select(*keys, *[F.col(c).alias("p_" + c) for c in sums])
         j = d.join(p, keys, "left")
-        months.write(j.select(*keys, *[(F.coalesce("p_" + c, F.lit(0)) + F.col(c)).cast("bigint").alias(c) for c in sums]), batch_id)
+        touched = j.select(*keys, *[(F.coalesce("p_" + c, F.lit(0)) + F.col(c)).cast("bigint").alias(c) for c in sums])
+        if (batch_id + 1) % snapshot_every == 0:
+            touched = touched.unionByName(current.join(d.select(*keys), keys, "left_anti"))
+        months.write(touched, batch_id)
 
     w = changes.writeStream.outputMode("update").foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "monthly_spend_stream")
     return monthly_spend_table(months.read())
 
 
+def _since_snapshot(log: BatchLog, batch_id: int, every: int) -> DataFrame:
+    """Rows of batches before ``batch_id``, from the latest snapshot batch on (snapshots are the
+    batches ``b`` with ``(b + 1) % every == 0``, each holding every month)."""
+    start = (batch_id // every) * every - 1
+    rows = log.read(before=batch_id)
+    return rows.where(F.col(BATCH) >= F.lit(start)) if start >= 0 else rows
+
+
 def _month_totals(changes: DataFrame) -> DataFrame:
     ym = F.format_string("%04d-%02d", (F.col("month") / 100).cast("int"), (F.col("month") % 100).cast("int"))
     return changes.groupBy("account_id", ym.alias("year_month")).agg(

@@ -54,6 +54,29 @@ def test_feed_streams_match_batch_under_reordered_arrivals(spark, small_dir):
     _same(months, expected)
 
 
+def test_monthly_spend_snapshots_keep_totals(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="monthly-snap-")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
+    # Several files, one per micro-batch, with the newest versions first and a replayed page, so
+    # that snapshots (every second batch) are taken both between and across restarts.
+    cut = t.feed_expenses.agg(F.percentile_approx(F.unix_micros("updated_at"), 0.5)).first()[0]
+    late = F.unix_micros("updated_at") < F.lit(cut)
+    for part in range(3):
+        _land(t.feed_expenses, landing, ~late & (F.col("id") % 3 == part))
+    FS.monthly_spend_stream(spark, landing, t.account_users, state, max_files_per_trigger=1, snapshot_every=2)
+    for part in range(2):
+        _land(t.feed_expenses, landing, late & (F.col("id") % 2 == part))
+    _land(t.feed_expenses, landing, F.col("id") % 7 == 0)
+    months = FS.monthly_spend_stream(spark, landing, t.account_users, state, max_files_per_trigger=1, snapshot_every=2)
+
+    live = FS.latest_by_id(_batch_versions(t)).where(~F.col("deleted") & F.col("date").isNotNull())
+    expected = live.groupBy("account_id", F.date_format("date", "yyyy-MM").alias("year_month")).agg(
+        F.sum("signed_owed").cast("decimal(18,2)").alias("owed"), F.count(F.lit(1)).alias("expenses")
+    )
+    _same(months, expected)
+
+
 def test_export_stream_never_exports_twice(spark, small_dir):
     t = Tables(spark, small_dir)
     root = tempfile.mkdtemp(prefix="export-stream-")
