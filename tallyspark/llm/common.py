@@ -53,8 +53,9 @@ def texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut to about ``max_bytes`` of text each (one row at least), to bound working memory."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 256 << 10) -> Iterator[pa.RecordBatch]:
+    """The batches cut to about ``max_bytes`` of text each (one row at least): little memory, and arrays that
+    stay in the processor's cache."""
     import numpy as np
     import pyarrow.compute as pc
 

@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(33))
 
 
-@lru_cache(2)
+@lru_cache(8)
 def powers(base: int, bits: int) -> np.ndarray:
     """base ** i modulo 2**64 for i under 2 ** bits."""
     return np.cumprod(np.concatenate([np.ones(1, U), np.full((1 << bits) - 1, base, U)]))
@@ -38,7 +38,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     edges = np.concatenate([[0] * (not space[0]), edges]).astype(np.int64)
     starts, ends = edges[::2], edges[1::2]
-    bits = max(16, len(data).bit_length())
+    bits = max(19, len(data).bit_length())
     sums = np.concatenate([np.zeros(1, U), np.cumsum(BYTE_VALUES[data] * powers(BASE, bits)[: len(data)])])
     inverse = powers(pow(BASE, -1, 2**64), bits)
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U))

@@ -5,7 +5,8 @@
 2. Documents that agree in a whole band of the signature are candidates. A bucket is not expanded
    into pairs: its first members, the pivots, are compared with the others, after which the links
    found so far usually hold the bucket together. Buckets that still fall into several components
-   get more pivots, eight times as many each round, until they don't or all members were pivots.
+   get more pivots, sixteen times as many each round, and compare them with the members of other
+   components, until there is one component or all members were pivots.
 3. For a candidate pair, signatures are compared a stretch at a time; the pair is dropped once the
    posterior chance of reaching the threshold is below the accepted chance of a miss.
 4. Surviving pairs are confirmed on their full shingle sets, taken from the texts again.
@@ -46,7 +47,8 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
         return words
     if len(words) < n:
         return mix(sequence_hashes(words, len(words)) + U(len(words)))
-    return np.unique(sequence_hashes(words, n))
+    found = np.sort(sequence_hashes(words, n))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def shingle_sets(batch: list[bytes | None], n: int) -> list[np.ndarray]:
@@ -154,14 +156,13 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links lead to; ``kept`` says that it is the row's
     own. A text without words is linked with nothing. A row without ``doc_id`` is linked with nothing,
-    has a null ``component_id`` and is kept. Rows that repeat a ``doc_id`` count as one document.
+    has a null ``component_id`` and is kept. Equal rows of a ``doc_id`` get equal results; ids are not
+    meant to repeat with different texts, of which one then stands for the id in comparisons.
     """
     signed = settled(signatures(docs, how))
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = named.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"))
-    classes = named.join(first, ["h1", "h2"])
-    chosen = classes.where("doc_id = first_id").dropDuplicates(["doc_id", "h1", "h2"])
-    copies = classes.where("doc_id > first_id").select(F.col("first_id").alias("id_a"), F.col("doc_id").alias("id_b"))
+    chosen = named.join(first, ["h1", "h2"]).where("doc_id = first_id").dropDuplicates(["doc_id"])
 
     members = chosen.select("doc_id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("key")
@@ -170,35 +171,29 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
     whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
 
-    labels, links, pivots = None, None, 1
+    members = members.withColumn("label", F.col("doc_id"))
+    stars, pivots = None, 1
     while True:
         rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
-        if pivots == 1:
-            leading = members.groupBy("key").agg(F.min("doc_id").alias("a"))
-        else:
-            leading = members.withColumn("_rank", rank).where(F.col("_rank") <= pivots).select("key", F.col("doc_id").alias("a"))
-        pairs = leading.join(members.withColumnRenamed("doc_id", "b"), "key").where("a < b")
-        if labels is not None:
-            pairs = pairs.join(members.select("key", F.col("doc_id").alias("a"), F.col("label").alias("_la")), ["key", "a"]).where("_la <> label")
-        pairs = pairs.select("a", "b").distinct()
-        found = settled(confirmed(plausible(pairs, sketches, how), whole, how))
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links.select(F.col("a").alias("id_a"), F.col("b").alias("id_b")))
+        leading = members.withColumn("_rank", rank).where(F.col("_rank") <= pivots).select("key", F.col("doc_id").alias("a"), F.col("label").alias("_apart"))
+        others = members.withColumnRenamed("doc_id", "b")
+        pairs = leading.join(others, (leading["key"] == others["key"]) & F.expr("a < b AND _apart <> label")).select("a", "b").distinct()
+        links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
+        stars = connected_components(links if stars is None else links.unionByName(stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))))
         # Go on with the members after the pivots, in buckets that are not one component.
         done = leading.groupBy("key").agg(F.max("a").alias("_done"))
-        label = F.coalesce("_label", "doc_id")
-        members = members.drop("label").join(labels.select(F.col("node").alias("doc_id"), F.col("label").alias("_label")), "doc_id", "left")
-        members = members.join(done, "key").where("doc_id > _done").select("key", "doc_id", label.alias("label"))
-        apart = members.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a < _b").select("key")
-        members = settled(members.join(apart, "key", "left_semi"))
+        labelled = members.drop("label").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        rest = labelled.join(done, "key").where("doc_id > _done").select("key", "doc_id", "label")
+        apart = rest.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a < _b").select("key")
+        members = settled(rest.join(apart, "key", "left_semi"))
         if members.isEmpty():
             break
-        pivots *= 8
+        pivots *= 16
 
-    edges = links.select(F.col("a").alias("id_a"), F.col("b").alias("id_b")).unionByName(copies)
-    labels = connected_components(edges)
-    out = signed.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    component = F.coalesce("label", "doc_id")
+    first = first.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left").select("h1", "h2", F.coalesce("label", "first_id").alias("label"))
+    grouped = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    out = signed.select("doc_id", "n_shingles", *[F.when(grouped, F.col(h)).alias(h) for h in ("h1", "h2")]).join(first, ["h1", "h2"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 

@@ -13,12 +13,14 @@ stretch of words.
 4. A window is removed from each document after that one. The texts are read again, without the words
    that removed windows cover.
 
-Words are compared by 64-bit hashes.
+Anchors are compared by 64-bit hashes and the words around them by 32 bits each, so different windows
+of 13 words are taken for equal only if both kinds collide at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from .hashing import U, sequence_hashes, word_hashes
 
 ANCHOR = 4  # words
 COMMON = 1000  # documents from which an anchor's windows go one by one
-SHARD_BYTES = 32 << 20  # of text for each shard
+SHARD_BYTES = 4 << 20  # of text for each shard
 
 
 def stretches(batch: list[bytes | None], length: int) -> tuple[np.ndarray, ...]:
@@ -80,8 +82,8 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
             route = np.concatenate([anchor[rare], sequence_hashes(words, length)[each] if len(each) else anchor[:0]])
             start, end = np.concatenate([starts[rare], each]), np.concatenate([ends[rare], each + 1]) + length - 1
             doc, n = np.searchsorted(bounds, start, "right") - 1, end - start
-            held = words[np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            offsets = np.concatenate([[0], np.cumsum(n * 8)]).astype(np.int32)
+            held = words.astype(np.uint32)[np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            offsets = np.concatenate([[0], np.cumsum(n * 4)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)),
@@ -101,8 +103,8 @@ def first_documents(stretch: DataFrame, shards: int, length: int) -> DataFrame:
 
     def run(own: pa.Table) -> pa.Table:
         binary = own["words"].combine_chunks()
-        sizes = np.diff(np.frombuffer(binary.buffers()[1], np.int32)[binary.offset : binary.offset + len(binary) + 1]) // 8
-        _, symbols = np.unique(np.frombuffer(b"".join(binary.to_pylist()), U), return_inverse=True)
+        sizes = np.diff(np.frombuffer(binary.buffers()[1], np.int32)[binary.offset : binary.offset + len(binary) + 1]) // 4
+        _, symbols = np.unique(np.frombuffer(b"".join(binary.to_pylist()), np.uint32), return_inverse=True)
         # Each stretch is followed by a 0, which no window contains.
         text = np.zeros(len(symbols) + len(sizes), np.int64)
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -127,47 +129,42 @@ def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
     as one document.
     """
     docs = docs.drop("n_words", "n_removed")
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("version"))
+    versions = docs.withColumn("version", F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
-    found = anchors(named, length)
+    found = anchors(docs.where("doc_id IS NOT NULL"), length)
     counts = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
     shared = found.join(counts.where("a < b").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
     own = shared.groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("often") == often, F.col("anchor"))).alias(name) for name, often in (("rare", False), ("common", True))])
     keys = {"k1": F.xxhash64("words"), "k2": F.xxhash64(F.lit(1), "words")}
-    held = shared_stretches(named.join(own, "doc_id"), length)
+    held = shared_stretches(versions.join(own, "doc_id", "left").select("doc_id", "version", "text", "rare", "common"), length)
     different = held.groupBy("route", "words").agg(F.min("doc_id").alias("doc_id")).withColumns(keys)
     first = first_documents(different, shards, length)
 
     windows = F.filter(F.transform("first", lambda f, i: F.when(f < F.col("doc_id"), F.col("at") + i)), lambda w: w.isNotNull())
     repeated = held.withColumns(keys).select("doc_id", "version", "at", "k1", "k2").join(first, ["k1", "k2"]).select("doc_id", "version", windows.alias("w")).where(F.size("w") > 0)
-    removed = repeated.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("w")).alias("_windows"))
+    removed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("version", "w")).alias("_windows"))
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, counted = [], []
-            for text, windows in zip(texts(batch.column("text")), batch.column("_windows")):
-                words, n = (text or b"").split(), 0
-                if windows.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    starts = np.unique(np.asarray(windows.values))
-                    edges[starts] += 1
-                    edges[starts + length] -= 1
-                    stay = np.cumsum(edges[:-1]) == 0
-                    n = len(words) - int(stay.sum())
-                    words, all_words = [w for w, s in zip(words, stay.tolist()) if s], len(words)
-                else:
-                    all_words = len(words)
-                kept.append(b" ".join(words))
-                counted.append((all_words, n))
+            for text, version, windows in zip(texts(batch.column("text")), batch.column("version").to_pylist(), batch.column("_windows").to_pylist()):
+                words = (text or b"").split()
+                starts = np.array(sorted({at for x in windows or () if x["version"] == version for at in x["w"]}), np.int64)
+                edges = np.zeros(len(words) + 1, np.int64)
+                edges[starts] += 1
+                edges[starts + length] -= 1
+                stay = np.cumsum(edges[:-1]) == 0
+                kept.append(b" ".join(compress(words, stay.tolist())) if len(starts) else b" ".join(words))
+                counted.append((len(words), len(words) - int(stay.sum())))
             made = {"text": pa.array(kept, pa.binary()).cast(pa.string())}
             rest = [pa.array(x, pa.int64()) for x in zip(*counted)]
             yield pa.RecordBatch.from_arrays([*[made.get(c, batch.column(c)) for c in columns], *rest], names=[*columns, "n_words", "n_removed"])
 
     schema = docs.limit(0).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return docs.withColumn("version", F.xxhash64("text")).join(removed, ["doc_id", "version"], "left").mapInArrow(run, schema)
+    return versions.join(removed, "doc_id", "left").mapInArrow(run, schema)
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

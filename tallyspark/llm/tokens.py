@@ -154,7 +154,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, parts, doc_ids = Encoder(tokenizer, by_word), [], []
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8 << 20):
             doc_ids += batch.column("doc_id").to_pylist()
             found = encoder.ids(texts(batch.column("text")))
             parts += found if end_id is None else [np.append(x, np.uint32(end_id)) for x in found]
