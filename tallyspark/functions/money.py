@@ -56,12 +56,12 @@ def round_cents(total: Column, count: Column) -> Column:
 
 
 def pct_round(part: Column, whole: Column, zero_when_no_whole: bool = True) -> Column:
-    """100 * part / whole rounded half up to two decimals, as decimal(9,2).
+    """100 * part / whole rounded half up to two decimals, as decimal(24,2).
 
     Gives 0 (or null when ``zero_when_no_whole`` is False) when ``whole`` is 0.
     """
     hundredths = div_round_half_up(units(part) * 10000, units(whole))
-    pct = (hundredths / F.lit(100)).cast(DecimalType(12, 2))
+    pct = (hundredths / F.lit(100)).cast(DecimalType(24, 2))
     if zero_when_no_whole:
-        return F.coalesce(pct, F.lit(0).cast(DecimalType(12, 2)))
+        return F.coalesce(pct, F.lit(0).cast(DecimalType(24, 2)))
     return pct

@@ -72,7 +72,7 @@ def clean_merchant(c: Column) -> Column:
     s = strip_ws(s)
     s = F.regexp_replace(s, r"(?sU)\s{2,}.*$", "")
     s = strip_ws(s)
-    s = F.regexp_replace(s, r"(?U)\s*\(?\d{3}\)?\s*\d{3}-\d{4}\s*$", "")
+    s = F.regexp_replace(s, r"(?U)\s*(?:\(\d{3}\)|\b\d{3}[- ])\s?\d{3}-\d{4}$", "")
     s = F.regexp_replace(s, r"(?U)\s+[A-Z]{2}$", "")
     s = F.regexp_replace(strip_ws(s), r"(?U)\s+", " ")
     return python_title(s)

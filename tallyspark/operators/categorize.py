@@ -2,27 +2,23 @@
 
 The dimensions (taxonomy, lookup, issuer map, rules, keywords) are small and fixed, so they
 are resolved once and joined to the statement lines; Spark broadcasts them when its own size
-check (``spark.sql.autoBroadcastJoinThreshold``) allows and shuffles otherwise. Regex rules
-and keyword lists are brought to the driver only after a row-count check.
+check (``spark.sql.autoBroadcastJoinThreshold``) allows and shuffles otherwise. Keywords, which
+grow with the merchants known, are joined and never collected.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark.functions import norm_key, strip_ws
-from tallyspark.sources.tables import broadcast_if_bounded
 
 # Parents tried, in this order, for lookup entries that name only a leaf.
 LEAF_ONLY_PARENTS = ("Food and drink", "Transportation", "Home")
 DEFAULT_PARENT, DEFAULT_LEAF = "Uncategorized", "General"
-# Largest rule or keyword table that is compiled into the plan on the driver.
-MAX_DIMENSION_ROWS = 100_000
+# Characters of a keyword's anchor, by which it meets the descriptions that may hold it.
+ANCHOR_CHARS = 4
 
 CAT_FIELDS = ["category_id", "category_name", "subcategory_id", "subcategory_name"]
 
@@ -126,36 +122,25 @@ def resolved_issuer(issuer: DataFrame, tree: DataFrame) -> DataFrame:
     return r.groupBy("issuer_key").agg(F.first("issuer_hit").alias("issuer_hit"))
 
 
-def _valid_pattern(pattern: str) -> bool:
-    """Whether a rule pattern compiles. The ``regex`` module accepts the Java syntax the rules
-    use (Unicode classes, possessive quantifiers), unlike ``re``; without it ``re`` decides."""
+def _valid_pattern(spark: SparkSession, pattern: str) -> bool:
+    """Whether Java, which will run the pattern, can compile it."""
     try:
-        import regex
-
-        regex.compile(pattern, regex.IGNORECASE)
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile("(?i)" + pattern)
         return True
-    except ImportError:
-        try:
-            re.compile(pattern, re.IGNORECASE)
-            return True
-        except re.error:
-            return False
-    except Exception:
+    except IllegalArgumentException:
         return False
 
 
 def rule_hit(rules: DataFrame, description: Column, merchant: Column) -> Column:
     """First rule, by priority, whose valid pattern matches the description or the merchant.
 
-    The rule table is a bounded dimension; its valid patterns are compiled once into one
+    The rule table is fixed and written by hand; its valid patterns are compiled once into one
     ordered CASE expression that runs inside generated code.
     """
-    rows = rules.orderBy("priority").limit(MAX_DIMENSION_ROWS + 1).collect()
-    if len(rows) > MAX_DIMENSION_ROWS:
-        raise ValueError(f"rule table has over {MAX_DIMENSION_ROWS} rows, more than are compiled into a plan")
+    rows = rules.where("pattern IS NOT NULL").orderBy("priority").collect()
     expr = None
     for r in rows:
-        if not _valid_pattern(r["pattern"]):
+        if not _valid_pattern(rules.sparkSession, r["pattern"]):
             continue
         pat = "(?i)" + r["pattern"]
         cond = F.coalesce(F.lower(description).rlike(pat), F.lit(False)) | F.coalesce(F.lower(merchant).rlike(pat), F.lit(False))
@@ -209,8 +194,8 @@ def _default_struct(ids: tuple[int | None, int | None], confidence: str, matched
 
 def categorize(kept: DataFrame, lookup: DataFrame, issuer: DataFrame, rules: DataFrame, tree: DataFrame) -> DataFrame:
     """Category of each kept line: credit override, lookup, issuer label, rules, else default."""
-    lk = broadcast_if_bounded(resolved_lookup(lookup, tree).drop("canonical_name"))
-    iss = broadcast_if_bounded(resolved_issuer(issuer, tree))
+    lk = resolved_lookup(lookup, tree).drop("canonical_name")
+    iss = resolved_issuer(issuer, tree)
     j = kept.join(lk, F.lower(kept["merchant"]) == lk["key"], "left").drop("key")
     j = j.join(iss, strip_ws(j["category"]) == iss["issuer_key"], "left").drop("issuer_key")
     rh = rule_hit(rules, F.col("description"), F.col("merchant"))
@@ -237,15 +222,6 @@ def unknown_issuer_labels(kept: DataFrame, issuer: DataFrame) -> DataFrame:
     )
 
 
-_KW_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("row_no", LongType()),
-        StructField("keyword", StringType()),
-    ]
-)
-
-
 def keyword_table(lookup: DataFrame, issuer: DataFrame, tree: DataFrame) -> DataFrame:
     """Per-bank keyword list: every lookup entry whose path resolves, for both banks."""
     paths = resolve_category_paths(issuer, lookup, tree).where(F.col("method") != "none")
@@ -256,64 +232,41 @@ def keyword_table(lookup: DataFrame, issuer: DataFrame, tree: DataFrame) -> Data
     return kw.select(banks, "keyword", F.col("ids.category_id").alias("category_id"), F.col("ids.subcategory_id").alias("subcategory_id"))
 
 
+def _pieces(text: Column, n: Column | int) -> Column:
+    """All different substrings of ``n`` characters."""
+    last = F.char_length(text) - n + 1
+    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substr(text, i, F.lit(n))))).otherwise(F.array().cast("array<string>"))
+
+
 def categorize_by_keyword(kept: DataFrame, keywords: DataFrame) -> DataFrame:
     """Longest (then smallest) keyword of the line's bank found in its lower-cased description.
 
-    Substring search over many keywords is done with an Aho-Corasick automaton per task, built
-    from the bounded keyword list; the lines are streamed through ``mapInPandas`` in Arrow
-    batches, so matching is linear in the text and never pairs every line with every keyword.
+    Each keyword has an anchor: of its four-character pieces the one that the fewest descriptions
+    hold, or the whole keyword if shorter. Different descriptions meet keywords by equal anchors, and
+    only those pairs are searched, so neither lines nor keywords are limited in number.
     """
-    words = keywords.select("bank", "keyword").distinct().limit(MAX_DIMENSION_ROWS + 1).collect()
-    if len(words) > MAX_DIMENSION_ROWS:
-        raise ValueError(f"keyword table has over {MAX_DIMENSION_ROWS} rows, more than are shipped to tasks")
-    per_bank: dict[str, list[str]] = {}
-    for r in words:
-        if r["keyword"]:
-            per_bank.setdefault(r["bank"], []).append(r["keyword"])
-
-    def match(batches):
-        import ahocorasick
-
-        autos = {}
-        for bank, words in per_bank.items():
-            a = ahocorasick.Automaton()
-            for w in words:
-                a.add_word(w, w)
-            a.make_automaton()
-            autos[bank] = a
-        for pdf in batches:
-            out = []
-            for sf, rn, bank, desc in zip(pdf["source_file"], pdf["row_no"], pdf["bank"], pdf["description"]):
-                a = autos.get(bank)
-                if a is None or desc is None:
-                    continue
-                best = None
-                for _, w in a.iter(desc.lower()):
-                    if best is None or len(w) > len(best) or (len(w) == len(best) and w < best):
-                        best = w
-                if best is not None:
-                    out.append((sf, int(rn), best))
-            yield pd.DataFrame(out, columns=["source_file", "row_no", "keyword"])
-
-    hits = kept.select("source_file", "row_no", "bank", "description").mapInPandas(match, _KW_SCHEMA)
-    ids = keywords.select("bank", "keyword", "category_id", "subcategory_id")
-    return hits.join(kept.select("source_file", "row_no", "bank"), ["source_file", "row_no"]).join(ids, ["bank", "keyword"]).select(
-        "source_file", "row_no", "keyword", "category_id", "subcategory_id"
-    )
+    lines = kept.select("source_file", "row_no", "bank", F.lower("description").alias("text"))
+    different = lines.where("text IS NOT NULL").select("bank", "text").distinct()
+    words = keywords.where("keyword <> ''")
+    sizes = F.array(*[F.lit(n) for n in range(1, ANCHOR_CHARS + 1)])
+    held = different.select("bank", "text", F.explode(F.flatten(F.transform(sizes, lambda n: _pieces(F.col("text"), n)))).alias("anchor"))
+    frequency = held.groupBy("bank", "anchor").agg(F.count(F.lit(1)).alias("texts"))
+    own = words.select("bank", "keyword", F.explode(_pieces(F.col("keyword"), F.least(F.char_length("keyword"), F.lit(ANCHOR_CHARS)))).alias("anchor"))
+    anchored = own.join(frequency, ["bank", "anchor"]).groupBy("bank", "keyword").agg(F.min_by("anchor", F.struct("texts", "anchor")).alias("anchor"))
+    found = held.join(anchored, ["bank", "anchor"]).where(F.col("text").contains(F.col("keyword")))
+    best = found.groupBy("bank", "text").agg(F.min_by("keyword", F.struct(-F.char_length("keyword"), F.col("keyword"))).alias("keyword"))
+    ids = words.select("bank", "keyword", "category_id", "subcategory_id")
+    return lines.join(best.join(ids, ["bank", "keyword"]), ["bank", "text"]).select("source_file", "row_no", "keyword", "category_id", "subcategory_id")
 
 
 def taxonomy_matrix(tree: DataFrame) -> DataFrame:
     """The taxonomy laid out for publishing: one column per parent category (in name order),
     its leaves listed downward in id order, shorter columns padded with ''.
 
-    The taxonomy is a fixed, small dimension; its parent names are read after a row-count check
-    to fix the pivot's columns.
+    The taxonomy is a fixed, small dimension; its parent names fix the pivot's columns.
     """
     from pyspark.sql import Window
 
-    n = tree.count()
-    if n > MAX_DIMENSION_ROWS:
-        raise ValueError(f"taxonomy has {n} rows; at most {MAX_DIMENSION_ROWS} are laid out")
     parents = sorted(r[0] for r in tree.select("category_name").distinct().collect())
     w = Window.partitionBy("category_name").orderBy("subcategory_id")
     ranked = tree.withColumn("position", F.row_number().over(w) - 1)

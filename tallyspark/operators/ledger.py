@@ -148,10 +148,12 @@ def ledger_append(ledger: DataFrame, batch: DataFrame) -> DataFrame:
         missing = F.when(F.col(c).isNull(), F.lit(c)) if missing is None else F.when(F.col(c).isNull(), F.lit(c)).otherwise(missing)
     existing = ledger.where(F.col("feed_id").isNotNull()).select("feed_id").distinct().withColumn("_in_ledger", F.lit(True))
     b = batch.withColumn("_missing", missing)
-    b = b.join(existing, "feed_id", "left")
+    # Candidates without feed id can't be duplicates and stay out of the joins.
+    unlinked = b.where("feed_id IS NULL")
+    b = b.where("feed_id IS NOT NULL").join(existing, "feed_id", "left")
     # Earlier rows of the batch, by id, that carry the same feed id (rejected rows included).
     firsts = b.where(F.col("feed_id").isNotNull()).groupBy("feed_id").agg(F.min("id").alias("_first_id"))
-    b = b.join(firsts, "feed_id", "left")
+    b = b.join(firsts, "feed_id", "left").unionByName(unlinked, allowMissingColumns=True)
     dup = F.col("feed_id").isNotNull() & (F.coalesce(F.col("_in_ledger"), F.lit(False)) | (F.col("id") != F.col("_first_id")))
     outcome = F.when(F.col("_missing").isNotNull(), "rejected_missing").when(dup, "rejected_duplicate").otherwise("appended")
     reason = F.when(F.col("_missing").isNotNull(), F.concat(F.lit("missing "), F.col("_missing"))).when(dup, F.lit("duplicate feed_id"))

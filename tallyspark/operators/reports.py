@@ -145,7 +145,7 @@ def category_breakdown(base: DataFrame) -> DataFrame:
         F.col("s").cast(MONEY).alias("total"),
         round_cents(F.col("s"), F.col("count")).alias("average"),
         "count",
-        pct_round(F.col("s"), F.col("acct_s")).cast(PCT).alias("percent"),
+        pct_round(F.col("s"), F.col("acct_s")).try_cast(PCT).alias("percent"),
         F.row_number().over(w).alias("position"),
     )
     ncat = cat.groupBy("account_id").agg(F.count(F.lit(1)).alias("ncat"))
@@ -211,7 +211,7 @@ def budget_vs_actual(base: DataFrame, budgets: DataFrame, year: int, measure: st
     def finish(df: DataFrame) -> DataFrame:
         return df.withColumn(
             "percent_used",
-            F.when(F.col("budget") > 0, pct_round(F.col("actual"), F.col("budget"))).otherwise(0).cast(DecimalType(12, 2)),
+            F.when(F.col("budget") > 0, pct_round(F.col("actual"), F.col("budget"))).otherwise(0).try_cast(DecimalType(12, 2)),
         ).withColumn("status", F.when(F.col("variance") <= 0, "Under Budget").otherwise("Over Budget"))
 
     w = Window.partitionBy("account_id").orderBy(F.col("variance").desc(), F.col("category").asc())
@@ -263,8 +263,8 @@ def category_year_over_year(rows: DataFrame, year: int) -> DataFrame:
         "category",
         "this_total",
         "last_total",
-        pct_round(F.col("this_total"), F.sum("this_total").over(w)).cast(PCT).alias("this_share"),
-        pct_round(F.col("last_total"), F.sum("last_total").over(w)).cast(PCT).alias("last_share"),
+        pct_round(F.col("this_total"), F.sum("this_total").over(w)).try_cast(PCT).alias("this_share"),
+        pct_round(F.col("last_total"), F.sum("last_total").over(w)).try_cast(PCT).alias("last_share"),
         (F.col("this_total") - F.col("last_total")).cast(MONEY).alias("change"),
     )
 
@@ -279,7 +279,7 @@ def shared_vs_personal_spend(rows: DataFrame) -> DataFrame:
 
     a = rows.groupBy("account_id").agg(part("self").alias("personal"), part("partner").alias("partner"), part("split").alias("split"))
     a = a.withColumn("total", (F.col("personal") + F.col("partner") + F.col("split")).cast(MONEY))
-    return a.withColumn("shared_percent", pct_round(F.col("partner") + F.col("split"), F.col("total")).cast(PCT))
+    return a.withColumn("shared_percent", pct_round(F.col("partner") + F.col("split"), F.col("total")).try_cast(PCT))
 
 
 def merchant_spend_topk(rows: DataFrame, k: int = 10) -> DataFrame:

@@ -83,7 +83,9 @@ def monthly_close(
         t.category_tree, default_year,
     )
     results = write_version(results, "import_results", out_dir)
-    write_version(I.expense_postings(results, t.account_users), "postings_outbox", out_dir)
+    posts = I.expense_postings(results, t.account_users)
+    write_version(posts.where(~F.col("rejected")), "postings_outbox", out_dir)
+    write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
     ledger2 = _store_ledger(ledger1.unionByName(appended_ledger_rows(results, ledger1, run_ts)), out_dir)
 
     changes2, ledger3 = sync_ledger(flat, ledger2, start, end, run_ts)

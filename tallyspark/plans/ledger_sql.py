@@ -143,7 +143,7 @@ c AS (
     AND (source_file, row_no) NOT IN (SELECT (source_file, row_no) FROM ({MATCH_EXPENSES_FUZZY_SQL}) WHERE feed_id IS NOT NULL)
 ), f AS (
   SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY account_id, import_ref ORDER BY file_ts, source_file, row_no) = 1
-), latest AS (SELECT account_id, max(CAST(file_ts AS DATE)) AS d FROM k GROUP BY ALL)
+), latest AS (SELECT account_id, max(CAST(file_ts AS DATE)) AS d FROM statement_lines GROUP BY ALL)
 SELECT f.account_id, f.import_ref AS cc_reference_id, f.source_file, f.row_no, f.date, f.amount,
        CAST(date_diff('day', f.date, latest.d) AS INTEGER) AS days_waiting
 FROM f JOIN latest USING (account_id)

@@ -86,11 +86,16 @@ def report_publish(
     run_ts = run_ts or now_utc()
     t = Tables(spark, tables_dir)
     base = write_version(R.analysis_base(t.ledger_rows, year), "analysis_base", out_dir)
-    summary = write_version(R.monthly_summary(base), "monthly_summary", out_dir, partition_by=None)
-    write_version(R.category_breakdown(base), "category_breakdown", out_dir)
-    write_version(R.category_month_pivot(base), "category_month_pivot", out_dir)
-    write_version(R.budget_vs_actual(base, t.budgets, year), "budget_vs_actual", out_dir)
-    write_version(R.monthly_trends(summary), "monthly_trends", out_dir)
+    summary = R.monthly_summary(base)
+    reports = {
+        "monthly_summary": summary,
+        "category_breakdown": R.category_breakdown(base),
+        "category_month_pivot": R.category_month_pivot(base),
+        "budget_vs_actual": R.budget_vs_actual(base, t.budgets, year),
+        "monthly_trends": R.monthly_trends(summary),
+    }
+    for name, report in reports.items():
+        write_version(report.withColumn("report_year", F.lit(year)), name, out_dir, partition_by=["report_year"])
     fresh = R.upsert_published(t.published_months, summary, year, run_ts)
     others = t.published_months.where(~F.col("year_month").startswith(f"{year}-")).select(*R.PUBLISHED_COLUMNS)
     stored = write_version(others.unionByName(fresh), "published_months", out_dir)

@@ -154,9 +154,10 @@ def statement_to_ledger(spark: SparkSession, tables_dir: str, default_year: int
 
 def expense_postings(spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    posts = write_version(I.expense_postings(_results(t, default_year), t.account_users), "postings", out_dir)
+    results = write_version(_results(t, default_year), "import_results", out_dir)
+    posts = I.expense_postings(results, t.account_users)
     write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
-    return posts.where(~F.col("rejected")).drop("rejected")
+    return write_version(posts.where(~F.col("rejected")).drop("rejected"), "postings", out_dir)
 
 
 def import_audit(
@@ -195,7 +196,7 @@ def unposted_charges(spark: SparkSession, tables_dir: str, default_year: int = D
 
     t = Tables(spark, tables_dir)
     kept = I.kept_from_parsed(I.parsed_lines(t.statement_lines, default_year))
-    return unposted(kept, t.ledger_rows, current_expenses(t.feed_expenses))
+    return unposted(kept, t.ledger_rows, current_expenses(t.feed_expenses), t.statement_lines)
 
 
 def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:

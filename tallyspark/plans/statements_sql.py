@@ -23,7 +23,7 @@ def clean_merchant(x: str) -> str:
     s = trim(s)
     s = f"regexp_replace({s}, '(?s){_WS}{{2,}}.*$', '')"
     s = trim(s)
-    s = f"regexp_replace({s}, '{_WS}*\\(?\\d{{3}}\\)?{_WS}*\\d{{3}}-\\d{{4}}{_WS}*$', '')"
+    s = f"regexp_replace({s}, '{_WS}*(\\(\\d{{3}}\\)|\\b\\d{{3}}[- ]){_WS}?\\d{{3}}-\\d{{4}}$', '')"
     s = f"regexp_replace({s}, '{_WS}+[A-Z]{{2}}$', '')"
     s = f"regexp_replace({trim(s)}, '{_WS}+', ' ', 'g')"
     return title(s)

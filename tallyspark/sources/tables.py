@@ -57,20 +57,3 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
-
-
-# Largest dimension (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast after checking its row count against ``max_rows``.
-
-    Dimensions whose size Spark cannot estimate (the result of an aggregation, say) would
-    otherwise be joined by shuffling the fact table on the join key, which puts a hot key's
-    rows in one task. Above the bound the dimension is left to the planner, which then uses a
-    shuffle join with adaptive skew handling.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -91,7 +91,7 @@ def statement_stream_import(
         results.write(run(fresh, known), batch_id)
         r = results.read_batch(batch_id)
         appends.write(I.statement_to_ledger(r), batch_id)
-        postings.write(I.expense_postings(r, t.account_users), batch_id)
+        postings.write(I.expense_postings(r, t.account_users).where(~F.col("rejected")), batch_id)
         quarantine.write(r.where(F.col("status") == "error"), batch_id)
 
     use_rocksdb_state(spark)

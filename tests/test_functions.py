@@ -32,10 +32,10 @@ def _one_col(spark, values, expr, schema="v string"):
 
 def test_clean_merchant_examples(spark):
     raw = [
-        "AMERICAN AIRLINES   800-433-7300        TX",
-        "SP BERNAL CUTLERY   SAN FRANCISCO       CA",
-        "GglPay CINEMARK     PLANO               TX",
-        "LULULEMON ATHLETICA (877)263-9300       CA",
+        "HOLLOW PINE AIR   800-555-0100        TX",
+        "SP TIN SPOON CUTLERY   RIVERTON       CA",
+        "GglPay MOONREEL     DOVER               TX",
+        "QUICKSTEP SPORTWEAR (877)555-0101       CA",
         "SP NORTH BAKERY   PORTLAND   OR",
         "JOE'S 7-ELEVEN",
         "ACME *AUTO 555-010-0199 DC",
@@ -46,10 +46,10 @@ def test_clean_merchant_examples(spark):
     ]
     got = _one_col(spark, raw, clean_merchant)
     assert got == [
-        "American Airlines",
-        "Bernal Cutlery",
-        "Cinemark",
-        "Lululemon Athletica",
+        "Hollow Pine Air",
+        "Tin Spoon Cutlery",
+        "Moonreel",
+        "Quickstep Sportwear",
         "North Bakery",
         "Joe'S 7-Eleven",
         "Acme *Auto 555-010-0199",
