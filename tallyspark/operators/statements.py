@@ -267,40 +267,26 @@ def heavy_hitter_merchants(conformed: DataFrame, share: float = 0.01) -> DataFra
     return j.where(F.col("lines") >= F.col("n") * share).select("merchant", "lines")
 
 
-def common_endings(words: DataFrame, least_merchants: int = 10) -> DataFrame:
-    """Words (``ending``) that say where or what kind a shop is, not which: they end the texts of at
-    least ``least_merchants`` differently named merchants, and end most texts that hold them."""
-    said = words.where(F.size("words") > 1).select(F.element_at("words", 1).alias("name"), "words")
-    said = said.select("name", F.posexplode("words").alias("at", "ending"), F.size("words").alias("n")).where("at > 0")
-    last = F.col("at") == F.col("n") - 1
-    counts = said.groupBy("ending", "name").agg(F.count(F.when(last, 1)).alias("ends"), F.count(F.lit(1)).alias("held"))
-    totals = counts.groupBy("ending").agg(F.count(F.when(F.col("ends") > 0, 1)).alias("merchants"), F.sum("ends").alias("ends"), F.sum("held").alias("held"))
-    return totals.where((F.col("merchants") >= least_merchants) & (F.col("ends") * 2 > F.col("held"))).select("ending")
-
-
 def clean_descriptions(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Readable description per distinct raw description: the lookup's canonical name when the
-    clean merchant is a known key (the title-cased key when the entry has no name), else the readable
-    words up to the last that is no common ending; a text without such words stays as it is."""
-    from tallyspark.functions.descriptions import readable_words
+    clean merchant is a known key (the title-cased key when the entry has no name), else the name
+    found in the text."""
+    from tallyspark.functions.descriptions import readable_description
     from tallyspark.functions.text import norm_key, python_title
 
     bank = bank_of(F.col("source_file"))
     raw = F.when(bank == "bofa", F.col("payee")).when(bank == "amex", F.col("description")).otherwise(
         F.coalesce(F.col("description"), F.col("payee"))
     )
-    d = lines.select(raw.alias("raw_description")).distinct().withColumn("words", readable_words(F.col("raw_description")))
+    d = lines.select(raw.alias("raw_description")).distinct()
     d = d.withColumn("_key", F.lower(clean_merchant(F.col("raw_description"))))
-    telling = d.select("words").distinct().select("words", F.posexplode("words").alias("at", "ending"))
-    telling = telling.join(common_endings(d), "ending", "left_anti").groupBy("words").agg((F.max("at") + 1).alias("n"))
     names = lookup.select(norm_key(F.col("merchant_key")).alias("_key"), "canonical_name").groupBy("_key").agg(
         F.min("canonical_name").alias("canonical_name"), F.lit(True).alias("_known")
     )
-    j = d.join(names, "_key", "left").join(telling, "words", "left")
+    j = d.join(names, "_key", "left")
     known = F.coalesce(F.col("canonical_name"), python_title(F.col("_key")))
-    cleaned = F.array_join(F.slice("words", 1, F.coalesce("n", F.size("words"))), " ")
     return j.select(
         "raw_description",
-        F.when(F.col("_known"), known).otherwise(F.when(cleaned != "", cleaned).otherwise(F.col("raw_description"))).alias("description"),
+        F.when(F.col("_known"), known).otherwise(readable_description(F.col("raw_description"))).alias("description"),
         F.when(F.col("_known"), "lookup").otherwise("cleaned").alias("source"),
     )

@@ -55,16 +55,18 @@ def test_keywords_longest_then_smallest_without_a_limit(spark):
     assert got == {1: "blue door", 2: "blue", 3: "blue door", 5: "ab"}
 
 
-def test_descriptions_lose_numbers_and_common_endings(spark):
-    shops = [f"{n}ELLA STORE 0{i}12 RIVERTON" for i, n in enumerate("ABCDEFGHIJKL")] + ["SQ *TIN SPOON RIVERTON", "7-NINES", "4711 0815", None]
-    lines = spark.createDataFrame([("landing/a/amex/f.csv", s, None) for s in shops], "source_file string, description string, payee string")
+def test_descriptions_are_the_names_in_the_texts(spark):
+    want = {
+        "GALGAL CAFE  #1013 SAN QUOVEN CA": ("Galgal Cafe", "cleaned"),
+        "TST* RED FOX WINE SHOP 1085 ZELTOR": ("Red Fox Wine Shop", "cleaned"),
+        "0815 TIN SPOON 4711": ("Tin Spoon", "cleaned"),
+        "7-NINES": ("Seven Nines", "lookup"),
+        "4711 0815": ("4711 0815", "cleaned"),
+        None: (None, "cleaned"),
+    }
+    lines = spark.createDataFrame([("landing/a/amex/f.csv", s, None) for s in want], "source_file string, description string, payee string")
     lookup = spark.createDataFrame([("7-nines", "Seven Nines")], "merchant_key string, canonical_name string")
-    got = {r["raw_description"]: (r["description"], r["source"]) for r in S.clean_descriptions(lines, lookup).collect()}
-    assert got["SQ *TIN SPOON RIVERTON"] == ("Tin Spoon", "cleaned")
-    assert got["AELLA STORE 0012 RIVERTON"] == ("Aella Store", "cleaned")
-    assert got["7-NINES"] == ("Seven Nines", "lookup")
-    assert got["4711 0815"] == ("4711 0815", "cleaned")
-    assert got[None][0] is None
+    assert {r["raw_description"]: (r["description"], r["source"]) for r in S.clean_descriptions(lines, lookup).collect()} == want
 
 
 def test_sync_updates_description_and_amount_and_keeps_the_category(spark, small_dir):
