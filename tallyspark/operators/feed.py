@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import (
@@ -222,3 +222,43 @@ def link_postings_to_feed(ledger: DataFrame, current: DataFrame) -> DataFrame:
     best = targets.groupBy(*keys).agg(F.min(F.struct("updated_at", "feed_id")).alias("b"))
     m = cands.join(best, keys).select("ledger_id", "account_id", F.col("b.feed_id").alias("feed_id"))
     return m.groupBy("account_id", "feed_id").agg(F.min("ledger_id").alias("ledger_id")).select("ledger_id", "account_id", "feed_id")
+
+
+def expense_history(feed: DataFrame) -> DataFrame:
+    """Every version of each expense with the time it was valid and what changed from the one before."""
+    versions = feed.dropDuplicates(["id", "updated_at"]).withColumn("deleted", is_deleted(F.col("deleted_at")))
+    compared = ["category", "cost", "date", "description", "details", "users"]
+    by_time = Window.partitionBy("id").orderBy("updated_at")
+    before = F.lag(F.struct("deleted", *compared)).over(by_time)
+    v = versions.withColumns({"before": before, "valid_to": F.lead("updated_at").over(by_time)})
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in compared]))
+    v = v.withColumn("changed_fields", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(changed))
+    change = (
+        F.when(F.col("before").isNull(), "created")
+        .when(F.col("deleted") & ~F.col("before.deleted"), "deleted")
+        .when(~F.col("deleted") & F.col("before.deleted"), "restored")
+        .when(F.size("changed_fields") > 0, "edited")
+        .otherwise("unchanged")
+    )
+    return v.select("id", "account_id", F.col("updated_at").alias("valid_from"), "valid_to", "deleted", change.alias("change"), "changed_fields")
+
+
+def friend_balances(current: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and other participant: what they owe me, what I owe them, and the balance.
+
+    Each user of an expense owes their share to those who paid, in proportion to what they paid.
+    """
+    read = lambda text: F.coalesce(F.abs(parse_lenient_amount(text)), F.lit(0)).cast("double")
+    shares = F.transform("users", lambda u: F.struct(u["user_id"].alias("user"), read(u["paid"]).alias("paid"), read(u["owed"]).alias("owed")))
+    total = lambda list_, field: F.aggregate(list_, F.lit(0.0), lambda sum_, s: sum_ + s[field])
+    of = lambda user, field: total(F.filter("shares", lambda s: s["user"] == user), field)
+    e = current.join(accounts.select("account_id", "my_user_id", "self_user_id"), "account_id").withColumn("shares", shares)
+    e = e.withColumns({"all_paid": total(F.col("shares"), "paid"), "i_paid": of(F.col("my_user_id"), "paid"), "i_owed": of(F.col("my_user_id"), "owed")})
+    e = e.where("all_paid > 0").withColumn("user_id", F.explode(F.array_distinct(F.transform("shares", lambda s: s["user"]))))
+    e = e.where("user_id <> my_user_id AND NOT user_id <=> self_user_id")
+    e = e.withColumns({"lent": of(F.col("user_id"), "owed") * F.col("i_paid"), "borrowed": F.col("i_owed") * of(F.col("user_id"), "paid")})
+    e = e.where("lent <> 0 OR borrowed <> 0").withColumn("sign", F.when(feed_is_refund(F.col("cost"), F.col("description")), -1).otherwise(1))
+    # Twelve digits add up exactly in any order; thirds of a cent that make a whole are mended before the last rounding.
+    summed = lambda c: F.round(F.round(F.sum((F.col(c) / F.col("all_paid") * F.col("sign")).cast("decimal(28,12)")), 8), 2).cast(MONEY)
+    out = e.groupBy("account_id", "user_id").agg(summed("lent").alias("lent"), summed("borrowed").alias("borrowed"), F.count(F.lit(1)).alias("expenses"))
+    return out.select("account_id", "user_id", "lent", "borrowed", (F.col("lent") - F.col("borrowed")).cast(MONEY).alias("balance"), "expenses")

@@ -10,6 +10,8 @@ window task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +71,15 @@ IMPORT_COLUMNS = [
 ]
 
 
-def parsed_lines(lines: DataFrame, default_year: int) -> DataFrame:
-    """Every conformed line with its drop reason, credit flags and clean merchant, written once.
+def parse_lines(lines: DataFrame, default_year: int, any_bank: bool = False) -> DataFrame:
+    """Every conformed line with its drop reason, credit flags and clean merchant."""
+    c = conform(lines, default_year, any_bank)
+    c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
+    return flag_credits(c).withColumn("merchant", clean_merchant(F.col("description")))
+
+
+def parsed_lines(lines: DataFrame, default_year: int, any_bank: bool = False) -> DataFrame:
+    """``parse_lines``, written once.
 
     The text parsing is the costly part of an import and several branches read its result
     (categorisation, dedupe, errors); writing it cuts the lineage, so it runs once and a lost
@@ -78,10 +87,7 @@ def parsed_lines(lines: DataFrame, default_year: int) -> DataFrame:
     """
     from tallyspark.sources.storage import write_version
 
-    c = conform(lines, default_year)
-    c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
-    f = flag_credits(c).withColumn("merchant", clean_merchant(F.col("description")))
-    return write_version(f, "statement_parsed")
+    return write_version(parse_lines(lines, default_year, any_bank), "statement_parsed")
 
 
 def kept_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -167,6 +173,29 @@ def statement_to_ledger(results: DataFrame) -> DataFrame:
     )
 
 
+def appended_ledger_rows(results: DataFrame, ledger: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Import results with status added, as rows in the ledger's own layout."""
+    rows = statement_to_ledger(results).drop("source_file", "row_no").withColumnRenamed("ledger_source_file", "source_file")
+    ts = F.lit(run_ts).cast("timestamp")
+    defaults = {
+        "written": F.lit(False),
+        "currency": F.lit("USD"),
+        "imported_at": ts,
+        "updated_at": ts,
+        "split_type": F.lit("self"),
+    }
+    cols = []
+    for f in ledger.schema.fields:
+        if f.name in rows.columns:
+            e = F.col(f.name)
+        elif f.name in defaults:
+            e = defaults[f.name]
+        else:
+            e = F.lit(None)
+        cols.append(e.cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
+
+
 def expense_postings(results: DataFrame, accounts: DataFrame) -> DataFrame:
     """Two legs per added charge: the self user pays the amount, I owe it.
 

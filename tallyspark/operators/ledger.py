@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from tallyspark.functions import (
+    norm_ref,
     MONEY,
     analysis_drop,
     broad_drop,
@@ -284,6 +285,37 @@ def export_marks_for(exported: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return ids.unionByName(fps).withColumn("exported_at", ts)
 
 
+def ledger_select(
+    ledger: DataFrame,
+    source: str | None = None,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    keys: DataFrame | None = None,
+    include_deleted: bool = False,
+) -> DataFrame:
+    """Ledger rows that meet all given conditions, unchanged.
+
+    ``keys`` has account_id, kind (id, feed_id or reference) and value as text; one key of its account
+    is enough for a row. Deleted rows are left out only when a date is given.
+    """
+    rows = ledger
+    if source is not None:
+        rows = rows.where(F.col("source") == source)
+    if start_date is not None:
+        rows = rows.where(F.col("date") >= F.lit(start_date))
+    if end_date is not None:
+        rows = rows.where(F.col("date") <= F.lit(end_date))
+    if (start_date is not None or end_date is not None) and not include_deleted:
+        rows = rows.where(F.col("deleted_at").isNull())
+    if keys is None:
+        return rows
+    own = {"id": F.col("id").cast("string"), "feed_id": F.col("feed_id").cast("string"), "reference": norm_ref(F.col("cc_reference_id"))}
+    held = rows.select("id", "account_id", F.explode(F.create_map(*[x for kind, value in own.items() for x in (F.lit(kind), value)])).alias("kind", "value"))
+    wanted = keys.select("account_id", "kind", F.when(F.col("kind") == "reference", norm_ref(F.col("value"))).otherwise(F.col("value")).alias("value"))
+    met = held.where("value IS NOT NULL").join(wanted, ["account_id", "kind", "value"], "left_semi").select("id").distinct()
+    return rows.join(met, "id", "left_semi")
+
+
 def mark_written(ledger: DataFrame, exported: DataFrame, year: int) -> DataFrame:
     """Set written and export_year on exported rows that have a feed id."""
     done = exported.where(F.col("feed_id").isNotNull()).select(F.col("ledger_id").alias("id")).distinct().withColumn("_done", F.lit(True))

@@ -65,24 +65,28 @@ def extension_of(source_file: Column) -> Column:
     return F.lower(F.regexp_extract(source_file, r"\.([^./]*)$", 1))
 
 
-def conform(lines: DataFrame, default_year: int) -> DataFrame:
+def conform(lines: DataFrame, default_year: int, any_bank: bool = False) -> DataFrame:
     """One typed row per distinct line, with ``reason`` set on rejected lines.
 
+    With ``any_bank``, every bank is accepted and all but amex follow the rules for bofa.
+
     Besides the typed columns, ``description_raw``, ``import_ref`` and ``file_ts`` are kept
     for the import.
     """
     d = spread_by(lines, "source_file", "row_no").dropDuplicates(["source_file", "row_no"])
     bank = bank_of(F.col("source_file"))
     ext = extension_of(F.col("source_file"))
-    desc = F.when(bank == "bofa", F.col("payee")).when(bank == "amex", F.col("description")).otherwise(
+    like_bofa = (bank != "amex") if any_bank else (bank == "bofa")
+    unknown = bank.isNull() if any_bank else (~bank.isin(*BANKS) | bank.isNull())
+    desc = F.when(like_bofa, F.col("payee")).when(bank == "amex", F.col("description")).otherwise(
         F.coalesce(F.col("description"), F.col("payee"))
     )
-    detail = F.when(bank == "bofa", F.col("reference_number")).when(bank == "amex", F.col("extended_details")).otherwise(
+    detail = F.when(like_bofa, F.col("reference_number")).when(bank == "amex", F.col("extended_details")).otherwise(
         F.coalesce(F.col("extended_details"), F.col("reference_number"))
     )
     amount = parse_statement_amount(F.col("amount"))
     reason = (
-        F.when(~bank.isin(*BANKS) | bank.isNull(), "unknown_bank")
+        F.when(unknown, "unknown_bank")
         .when(~ext.isin(*EXTENSIONS), "bad_extension")
         .when(amount.isNull(), "bad_amount")
     )

@@ -22,6 +22,7 @@ from tallyspark.operators import ledger as L
 from tallyspark.operators import reports as R
 from tallyspark.operators import sync as SY
 from tallyspark.plans.common import DEFAULT_YEAR, now_utc, year_window
+from tallyspark.sources.state import commit
 from tallyspark.sources.storage import append_to, write_version
 from tallyspark.sources.tables import Tables
 
@@ -38,29 +39,6 @@ def sync_ledger(flat: DataFrame, ledger: DataFrame, start: dt.date, end: dt.date
     return changes, SY.apply_sync(linked, flat, changes, run_ts)
 
 
-def appended_ledger_rows(results: DataFrame, ledger: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Import results with status added, as rows in the ledger's own layout."""
-    rows = I.statement_to_ledger(results).drop("source_file", "row_no").withColumnRenamed("ledger_source_file", "source_file")
-    ts = F.lit(run_ts).cast("timestamp")
-    defaults = {
-        "written": F.lit(False),
-        "currency": F.lit("USD"),
-        "imported_at": ts,
-        "updated_at": ts,
-        "split_type": F.lit("self"),
-    }
-    cols = []
-    for f in ledger.schema.fields:
-        if f.name in rows.columns:
-            e = F.col(f.name)
-        elif f.name in defaults:
-            e = defaults[f.name]
-        else:
-            e = F.lit(None)
-        cols.append(e.cast(f.dataType).alias(f.name))
-    return rows.select(*cols)
-
-
 def monthly_close(
     spark: SparkSession,
     tables_dir: str,
@@ -68,9 +46,14 @@ def monthly_close(
     default_year: int = DEFAULT_YEAR,
     run_ts: dt.datetime | None = None,
     out_dir: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
+    """Close a year up to now and count the rows that each step touched, per account.
+
+    With ``state_dir``, the ledger, the export marks and the published months go on from the last close.
+    """
     run_ts = run_ts or now_utc()
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     start, end = year_window(year)
 
     flat = write_version(FD.flatten_shares(FD.current_expenses(t.feed_expenses), t.account_users), "feed_snapshot", out_dir)
@@ -86,7 +69,7 @@ def monthly_close(
     posts = I.expense_postings(results, t.account_users)
     write_version(posts.where(~F.col("rejected")), "postings_outbox", out_dir)
     write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
-    ledger2 = _store_ledger(ledger1.unionByName(appended_ledger_rows(results, ledger1, run_ts)), out_dir)
+    ledger2 = _store_ledger(ledger1.unionByName(I.appended_ledger_rows(results, ledger1, run_ts)), out_dir)
 
     changes2, ledger3 = sync_ledger(flat, ledger2, start, end, run_ts)
     changes2 = write_version(changes2, "sync_changes", out_dir)
@@ -94,13 +77,16 @@ def monthly_close(
 
     proj = L.export_projection(ledger3, t.account_users, year)
     exported = write_version(L.export_delta(proj, t.export_marks).withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
-    append_to(L.export_marks_for(exported, run_ts), "export_marks", out_dir)
+    marks = L.export_marks_for(exported, run_ts)
+    append_to(marks, "export_marks", out_dir)
     ledger4 = _store_ledger(L.mark_written(ledger3, exported, year), out_dir)
 
     summary = write_version(R.monthly_summary(R.analysis_base(ledger4, year)), "monthly_summary", out_dir)
     published = R.upsert_published(t.published_months, summary, year, run_ts)
     others = t.published_months.where(~F.col("year_month").startswith(f"{year}-")).select(*R.PUBLISHED_COLUMNS)
     published = write_version(others.unionByName(published), "published_months", out_dir)
+    if state_dir:
+        commit(spark, state_dir, replaced={"ledger_rows": ledger4, "published_months": published}, added={"export_marks": marks})
 
     def counted(df: DataFrame, step: str, cond=None) -> DataFrame:
         d = df if cond is None else df.where(cond)

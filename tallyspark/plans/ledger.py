@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyspark.operators import ledger as L
 from tallyspark.operators import matching as M
 from tallyspark.plans.common import DEFAULT_YEAR, now_utc
-from tallyspark.sources.storage import append_to, write_version
+from tallyspark.sources.state import commit
+from tallyspark.sources.storage import append_to, new_version_path, write_version
 from tallyspark.sources.tables import Tables
 
 
@@ -86,13 +87,24 @@ def export_projection(spark: SparkSession, tables_dir: str, year: int = DEFAULT_
     return L.export_projection(t.ledger_rows, t.account_users, year)
 
 
-def export_unwritten(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None) -> DataFrame:
+def _marked(t: Tables, published: DataFrame, year: int, out_dir: str | None, marks: DataFrame | None = None) -> None:
+    """Mark exported rows written, in the state folder if there is one, together with the export marks."""
+    ledger = L.mark_written(t.ledger_rows, published, year)
+    if t.state_dir:
+        commit(t.spark, t.state_dir, replaced={"ledger_rows": ledger}, added={"export_marks": marks} if marks is not None else None)
+    else:
+        _write_ledger(ledger, out_dir)
+
+
+def export_unwritten(
+    spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Publish the year's unwritten rows, then mark the feed-linked ones written."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     unwritten = t.ledger_rows.where(~F.coalesce(F.col("written"), F.lit(False))).select(F.col("id").alias("ledger_id"))
     rows = L.export_projection(t.ledger_rows, t.account_users, year).join(unwritten, "ledger_id", "left_semi")
     published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
-    _write_ledger(L.mark_written(t.ledger_rows, published, year), out_dir)
+    _marked(t, published, year, out_dir)
     return published.select(
         "ledger_id", "account_id", "date", "amount", "description", "fingerprint", F.col("feed_id").isNotNull().alias("marked")
     )
@@ -105,19 +117,72 @@ def yearly_export(
     mode: str = "append",
     out_dir: str | None = None,
     run_ts: dt.datetime | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Publish a year's export fully ('overwrite') or only what was not exported before ('append')."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     proj = L.export_projection(t.ledger_rows, t.account_users, year)
     rows = L.export_delta(proj, t.export_marks) if mode == "append" else proj
     published = write_version(rows.withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
-    append_to(L.export_marks_for(published, run_ts or now_utc()), "export_marks", out_dir)
-    _write_ledger(L.mark_written(t.ledger_rows, published, year), out_dir)
+    marks = L.export_marks_for(published, run_ts or now_utc())
+    append_to(marks, "export_marks", out_dir)
+    _marked(t, published, year, out_dir, marks)
     return published.select(*proj.columns)
 
 
+def monthly_export_rounds(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = DEFAULT_YEAR,
+    last_round: str | None = None,
+    out_dir: str | None = None,
+    state_dir: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Publish a year's ledger in one round per month of import, up to ``last_round`` (yyyy-MM).
+
+    A round exports the rows that its account's export state does not know by feed id or fingerprint,
+    and the next round reads the state it left. The state only grows, so a row that its own month's
+    round turned down stays out, and each round needs its month's rows alone. Without ``state_dir``
+    the state starts anew; with it, a later call goes on from there. Returns the rows exported by this call.
+    """
+    state_dir = state_dir or new_version_path(spark, "export_rounds", out_dir)
+    stamp = run_ts or now_utc()
+    t = Tables(spark, tables_dir, state_dir)
+    month = t.ledger_rows.select(F.col("id").alias("ledger_id"), F.date_format("imported_at", "yyyy-MM").alias("round"))
+    rows = L.export_projection(t.ledger_rows, t.account_users, year).join(month, "ledger_id")
+    rows = write_version(rows, "export_candidates", out_dir, partition_by=["round"])
+    months = sorted(r["round"] for r in rows.select("round").distinct().collect())
+    exported = rows.limit(0)
+    for number in [m for m in months if last_round is None or m <= last_round]:
+        marks = Tables(spark, tables_dir, state_dir).export_marks
+        new = L.export_delta(rows.where(F.col("round") == number), marks)
+        new = write_version(new.withColumn("year", F.lit(year)).repartition("account_id"), "export", out_dir, partition_by=["year", "account_id"])
+        commit(spark, state_dir, added={"export_marks": L.export_marks_for(new, stamp)})
+        exported = exported.unionByName(new.drop("year"))
+    commit(spark, state_dir, replaced={"ledger_rows": L.mark_written(t.ledger_rows, exported, year)})
+    return exported.select("account_id", "ledger_id", "round", "feed_id", "date", "amount", "description", "fingerprint")
+
+
+def ledger_select(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    keys: DataFrame | None = None,
+    include_deleted: bool = False,
+) -> DataFrame:
+    """Ledger rows by source, dates and keys; without any of them, the rows exported before."""
+    t = Tables(spark, tables_dir)
+    if keys is None and source is None and start_date is None and end_date is None:
+        keys = t.export_marks.where("kind = 'id'").select("account_id", F.lit("feed_id").alias("kind"), "value")
+    rows = L.ledger_select(t.ledger_rows, source, start_date, end_date, keys, include_deleted)
+    return rows.select("id", "account_id", "date", "merchant", "amount", "source", "feed_id", "cc_reference_id", "deleted_at")
+
+
 PATCH_OUTPUT = ["id", "amount", "description", "date", "category", "subcategory", "feed_id", "is_shared", "deleted_at", "updated_at"]
 
 

@@ -15,6 +15,7 @@ from tallyspark.operators import imports as I
 from tallyspark.operators import statements as S
 from tallyspark.operators.feed import current_expenses
 from tallyspark.plans.common import DEFAULT_YEAR, now_utc
+from tallyspark.sources.state import commit
 from tallyspark.sources.storage import append_to, write_version
 from tallyspark.sources.tables import Tables
 
@@ -120,10 +121,18 @@ def _results(t: Tables, default_year: int, parsed: DataFrame | None = None) -> D
 
 def import_plan(t: Tables, default_year: int, out_dir: str | None, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """Run one batch import and write all of its outputs; returns the written tables."""
+    parsed = I.parsed_lines(t.statement_lines, default_year)
+    return write_import(t, t.statement_lines, parsed, _results(t, default_year, parsed), default_year, out_dir, run_ts)
+
+
+def write_import(
+    t: Tables, lines: DataFrame, parsed: DataFrame, results: DataFrame, default_year: int, out_dir: str | None, run_ts: dt.datetime
+) -> dict[str, DataFrame]:
+    """Write import results and all that follows from them. With a state folder, added lines join the
+    ledger there, last of all."""
     from tallyspark.operators.ledger import refund_postings_for
 
-    parsed = I.parsed_lines(t.statement_lines, default_year)
-    res = write_version(_results(t, default_year, parsed), "import_results", out_dir)
+    res = write_version(results, "import_results", out_dir)
     write_version(res.where(F.col("status") == "error"), "statement_rejects", out_dir)
     rows = I.statement_to_ledger(res).withColumn("imported_at", F.lit(run_ts).cast("timestamp"))
     added = write_version(rows.withColumn("year", F.year("date")), "ledger_appends", out_dir, partition_by=["year"])
@@ -132,16 +141,23 @@ def import_plan(t: Tables, default_year: int, out_dir: str | None, run_ts: dt.da
     write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
     refunds = refund_postings_for(added.where(F.col("is_refund")), t.account_users)
     write_version(refunds, "refund_outbox", out_dir)
-    audit = I.import_audit(t.statement_lines, res, default_year, parsed=parsed)
+    audit = I.import_audit(lines, res, default_year, parsed=parsed)
     append_to(audit.withColumn("logged_at", F.lit(run_ts).cast("timestamp")), "import_log", out_dir)
+    if t.state_dir:
+        commit(t.spark, t.state_dir, added={"ledger_rows": I.appended_ledger_rows(res, t.ledger_rows, run_ts)})
     return {"results": res, "ledger_rows": added, "postings": postings, "audit": audit}
 
 
 def statement_import(
-    spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR, out_dir: str | None = None, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    default_year: int = DEFAULT_YEAR,
+    out_dir: str | None = None,
+    run_ts: dt.datetime | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Import all landed lines and return one import result per line not dropped as noise."""
-    out = import_plan(Tables(spark, tables_dir), default_year, out_dir, run_ts or now_utc())
+    out = import_plan(Tables(spark, tables_dir, state_dir), default_year, out_dir, run_ts or now_utc())
     return out["results"].select(*I.IMPORT_COLUMNS)
 
 
@@ -199,6 +215,13 @@ def unposted_charges(spark: SparkSession, tables_dir: str, default_year: int = D
     return unposted(kept, t.ledger_rows, current_expenses(t.feed_expenses), t.statement_lines)
 
 
+def reference_reconciliation(spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    from tallyspark.operators.matching import reference_reconciliation as reconcile
+
+    t = Tables(spark, tables_dir)
+    return reconcile(S.kept_lines(t.statement_lines, default_year), t.ledger_rows, current_expenses(t.feed_expenses))
+
+
 def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable feed description for every distinct raw statement description."""
     t = Tables(spark, tables_dir)

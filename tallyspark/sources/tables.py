@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.sources.state import current
+
 TABLE_NAMES = (
     "account_users",
     "statement_lines",
@@ -21,6 +23,9 @@ TABLE_NAMES = (
     "review_feedback",
     "export_marks",
     "published_months",
+    "statement_files",
+    "bank_profiles",
+    "feed_pages",
 )
 
 
@@ -29,16 +34,21 @@ def table_path(root: str, name: str) -> str:
 
 
 class Tables:
-    """Lazy accessor for the tables under one folder: ``Tables(spark, root).ledger_rows``."""
+    """Lazy accessor for the tables under one folder: ``Tables(spark, root).ledger_rows``.
+
+    With a ``state_dir``, tables come as earlier runs with that folder left them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_dir: str | None = None):
         self.spark = spark
         self.root = root
+        self.state_dir = state_dir
         self._cache: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.root, name))
+            delivered = self.spark.read.parquet(table_path(self.root, name))
+            self._cache[name] = current(delivered, name, self.state_dir) if self.state_dir else delivered
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -7,7 +7,13 @@ import csv
 import os
 import tempfile
 
-from tallyspark.sources.landing import read_statement_files
+import datetime as dt
+import json
+
+import pytest
+
+from tallyspark.plans import landing
+from tallyspark.sources.landing import csv_records, feed_page_entries, read_statement_files, statement_lines_of
 from tallyspark.sources.tables import Tables
 
 LAYOUTS = {
@@ -48,7 +54,9 @@ def test_csv_round_trip(spark, small_dir):
     rows = table.collect()
     root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landing")
     _write_files(rows, root)
-    got = read_statement_files(spark, root)
+    profiles = spark.createDataFrame([(bank, FIELD[h], h) for bank, headers in LAYOUTS.items() for h in headers], "bank string, column_name string, header string")
+    got = statement_lines_of(read_statement_files(spark, root), profiles)
+    rows = [r for r in rows if r.source_file.split("/")[2].lower() in LAYOUTS and r.source_file.rsplit(".", 1)[-1].lower() in ("csv", "txt")]
     assert got.columns == table.columns
     # Empty text does not survive a CSV file; the bank exports have no way to tell it from null.
     def key(r):
@@ -71,3 +79,53 @@ def test_taxonomy_matrix_lists_leaves_under_parents(spark, small_dir):
     for p in parents:
         leaves = [r.subcategory_name for r in tree.where(tree.category_name == p).orderBy("subcategory_id").collect()]
         assert [r[p] for r in rows] == leaves + [""] * (len(rows) - len(leaves))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_records_by_hand(end):
+    # Made-up records: quotes inside quotes, commas and line breaks in fields, an empty line, a short last record.
+    text = end.join(["\ufeffDate,Amount", '"1 May, noon","2 ""big"""', "", '"a\nb",\rc', " ,", '""', "x"])
+    assert list(csv_records(text)) == [["Date", "Amount"], ["1 May, noon", '2 "big"'], ["a\nb", "\rc"], [" ", ""], [""], ["x"]]
+    assert list(csv_records("")) == [] and list(csv_records("a,b" + end)) == [["a", "b"]] and list(csv_records('a,"b')) == [["a", "b"]]
+
+
+def test_profiles_name_the_columns_of_a_new_bank(spark):
+    # Made-up files of an invented bank, whose layout only its profile tells.
+    stamp = dt.datetime(2025, 6, 1)
+    text = "Note,Booked,Value (USD amount),Shop\nn1,05/01/2025,-3.50,Tea House\n"
+    files = [("landing/acct-7/Birch/a.CSV", 7, stamp, text), ("landing/acct-7/birch/b.pdf", 7, stamp, text), ("landing/acct-7/elm/c.csv", 7, stamp, text)]
+    files = spark.createDataFrame(files + files[:1], "source_file string, account_id long, file_ts timestamp, content string")
+    profiles = [("birch", "posted_date", "Booked"), ("birch", "amount", "Value"), ("birch", "payee", "Shop")]
+    got = statement_lines_of(files, spark.createDataFrame(profiles, "bank string, column_name string, header string")).collect()
+    assert [(r.source_file, r.row_no, r.posted_date, r.amount, r.payee, r.description, r.address) for r in got] == [
+        ("landing/acct-7/Birch/a.CSV", 0, "05/01/2025", "-3.50", "Tea House", None, None)
+    ]
+
+
+def test_feed_pages_match_a_json_parser(spark, data_root):
+    """Against Python's own JSON parser, on all landed pages."""
+    for size in ("sf0.001", "sf0.01"):
+        pages, expected = Tables(spark, os.path.join(data_root, size)).feed_pages, set()
+        for page in pages.collect():
+            try:
+                entries = json.loads(page.content)["expenses"]
+            except ValueError:
+                continue
+            for e in entries:
+                if e.get("id") is not None and e.get("date") is not None and e.get("updated_at"):
+                    users = tuple((u.get("user_id"), (u.get("user") or {}).get("first_name"), u.get("paid_share"), u.get("owed_share")) for u in e.get("users") or ())
+                    updated = dt.datetime.fromisoformat(e["updated_at"])
+                    category = (e.get("category") or {}).get("name")
+                    expected.add((e["id"], page.account_id, e["date"], e.get("description") or "", e.get("cost"), e.get("details"), category, e.get("deleted_at"), updated.timestamp(), users))
+        got = landing.feed_pages_json(spark, os.path.join(data_root, size)).selectExpr("* except (updated_at, users)", "unix_micros(updated_at) / 1e6 as at", "users").collect()
+        assert {(*r[:-1], tuple(tuple(u) for u in r.users)) for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_broken_pages_and_incomplete_entries_have_a_reason(spark):
+    # Made-up pages.
+    whole = '{"expenses": [{"id": 1, "date": "2025-01-01", "updated_at": "2025-01-02T01:00:00.5+02:00"}, {"date": "x"}, {"id": 2, "date": "x", "updated_at": "soon"}]}'
+    pages = [("a", 1, whole), ("b", 1, whole[:-1]), ("c", 1, whole[:60]), ("d", 1, None), ("e", 1, '{"expenses": []}')]
+    got = feed_page_entries(spark.createDataFrame(pages, "page_file string, account_id long, content string")).collect()
+    assert sorted((r.page_file, r.id, r.reason) for r in got if r.page_file == "a" and r.id) == [("a", 1, None), ("a", 2, "no_updated_at")]
+    assert sorted((r.page_file, r.reason) for r in got if r.id is None) == [("a", "no_id"), ("b", "broken_page"), ("c", "broken_page"), ("d", "broken_page")]
+    assert [r.updated_at.timestamp() for r in got if r.id == 1] == [dt.datetime(2025, 1, 1, 23, 0, 0, 500000, dt.timezone.utc).timestamp()]
