@@ -8,7 +8,9 @@
    get more pivots, sixteen times as many each round, and compare them with the members of other
    components, until there is one component or all members were pivots.
 3. For a candidate pair, signatures are compared a stretch at a time; the pair is dropped once the
-   posterior chance of reaching the threshold is below the accepted chance of a miss.
+   posterior chance of reaching the threshold is below the accepted chance of a miss. From the second
+   round on, a bit of each hash is compared first, inside the join that finds the pairs, so unlike
+   members of a bucket never become rows.
 4. Surviving pairs are confirmed on their full shingle sets, taken from the texts again.
 """
 
@@ -64,8 +66,8 @@ def signature(shingle_set: np.ndarray, factors: np.ndarray, offsets: np.ndarray)
 
 
 def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, and ``sketch``: the
-    lowest byte of each hash, which is what pairs are compared by."""
+    """``doc_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, ``sketch``: the lowest
+    byte of each hash, which is what pairs are compared by, and ``bits``: a bit of each hash."""
     random = np.random.default_rng(8)
     factors, offsets = random.integers(0, 2**32, (2, how.bands * how.rows), np.uint32)
     factors |= np.uint32(1)
@@ -78,6 +80,10 @@ def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
             keys = np.repeat(number[None], len(sets), axis=0)
             for row in signed.reshape(len(sets), how.bands, how.rows).transpose(2, 0, 1):
                 keys = mix(keys + row)
+            # The highest bit of a product depends on all bits of the hash.
+            bits = np.zeros((len(sets), -(-how.bands * how.rows // 64) * 64), bool)
+            bits[:, : how.bands * how.rows] = signed * np.uint32(0x9E3779B1) >> np.uint32(31)
+            packed = np.packbits(bits, axis=1).view(np.int64)
             digest = [[int(mix(x + U(i)).sum(dtype=U)) if len(x) else 0 for x in sets] for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -86,22 +92,24 @@ def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
                     *[pa.array(np.array(x, U).view(np.int64)) for x in digest],
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, how.bands, np.int32), keys.view(np.int64).ravel()),
                     pa.array([x.tobytes() for x in signed.astype(np.uint8)], pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(0, packed.size + 1, packed.shape[1], np.int32), packed.ravel()),
                 ],
-                names=["doc_id", "n_shingles", "h1", "h2", "keys", "sketch"],
+                names=["doc_id", "n_shingles", "h1", "h2", "keys", "sketch", "bits"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary, bits array<long>")
 
 
-def least_matches(how: MinHash) -> list[tuple[int, int]]:
+def least_matches(how: MinHash, stretch: int, values: int) -> list[tuple[int, int]]:
     """(hashes compared, matches below which a pair is dropped) for each stretch.
 
-    The similarity is uniform a priori; two low bytes match with chance s + (1 - s) / 256.
+    The similarity is uniform a priori; parts of hashes that take so many ``values`` match with chance
+    s + (1 - s) / values.
     """
     s = (np.arange(4000) + 0.5) / 4000
-    match, linked = s + (1 - s) / 256, s >= how.percent / 100
+    match, linked = s + (1 - s) / values, s >= how.percent / 100
     out = []
-    for n in range(how.stretch, how.bands * how.rows + 1, how.stretch):
+    for n in range(stretch, how.bands * how.rows + 1, stretch):
         for m in range(n + 1):
             log = m * np.log(match) + (n - m) * np.log1p(-match)
             chance = np.exp(log - log.max())
@@ -113,7 +121,7 @@ def least_matches(how: MinHash) -> list[tuple[int, int]]:
 
 def plausible(pairs: DataFrame, sketches: DataFrame, how: MinHash) -> DataFrame:
     """The pairs ``a``, ``b`` that survive the sequential comparison of their sketches."""
-    limits = least_matches(how)
+    limits = least_matches(how, how.stretch, 256)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,24 +176,30 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     shared = members.groupBy("key").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("key")
     members = settled(members.join(shared, "key"))
     involved = members.select("doc_id").distinct()
-    sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
+    sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch", "bits")
     whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
 
     members = members.withColumn("label", F.col("doc_id"))
+    hashes = how.bands * how.rows
+    unlike = " + ".join(f"bit_count(_bits[{i}] ^ bits[{i}])" for i in range(-(-hashes // 64)))
+    alike = F.expr(f"{unlike} <= {hashes - least_matches(how, hashes, 2)[0][1]}")
     stars, pivots = None, 1
     while True:
         rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
-        leading = members.withColumn("_rank", rank).where(F.col("_rank") <= pivots).select("key", F.col("doc_id").alias("a"), F.col("label").alias("_apart"))
+        own = {"doc_id": "a", "label": "_apart", "bits": "_bits"}
+        leading = members.withColumn("_rank", rank).where(F.col("_rank") <= pivots).drop("_rank").withColumnsRenamed(own)
         others = members.withColumnRenamed("doc_id", "b")
-        pairs = leading.join(others, (leading["key"] == others["key"]) & F.expr("a < b AND _apart <> label")).select("a", "b").distinct()
+        candidate = (leading["key"] == others["key"]) & F.expr("a < b AND _apart <> label")
+        pairs = leading.join(others, candidate if pivots == 1 else candidate & alike).select("a", "b").distinct()
         links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
         stars = connected_components(links if stars is None else links.unionByName(stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))))
         # Go on with the members after the pivots, in buckets that are not one component.
         done = leading.groupBy("key").agg(F.max("a").alias("_done"))
         labelled = members.drop("label").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        rest = labelled.join(done, "key").where("doc_id > _done").select("key", "doc_id", "label")
+        rest = labelled.join(done, "key").where("doc_id > _done").select("key", "doc_id", "label", *members.columns[3:])
         apart = rest.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a < _b").select("key")
-        members = settled(rest.join(apart, "key", "left_semi"))
+        rest = rest.join(apart, "key", "left_semi")
+        members = settled(rest if pivots > 1 else rest.join(sketches.select("doc_id", "bits"), "doc_id").select("key", "doc_id", "label", "bits"))
         if members.isEmpty():
             break
         pivots *= 16
