@@ -3,15 +3,14 @@
 1. Each document becomes a set of hashed word shingles and a MinHash signature. Documents with equal
    sets form a class; only the smallest ``doc_id`` of a class goes on.
 2. Documents that agree in a whole band of the signature are candidates. A bucket is not expanded
-   into pairs: its first members, the pivots, are compared with the others, after which the links
-   found so far usually hold the bucket together. Buckets that still fall into several components
-   get more pivots, sixteen times as many each round, and compare them with the members of other
-   components, until there is one component or all members were pivots.
+   into pairs: its first member is compared with the others, which mostly holds the bucket together.
 3. For a candidate pair, signatures are compared a stretch at a time; the pair is dropped once the
-   posterior chance of reaching the threshold is below the accepted chance of a miss. From the second
-   round on, a bit of each hash is compared first, inside the join that finds the pairs, so unlike
-   members of a bucket never become rows.
-4. Surviving pairs are confirmed on their full shingle sets, taken from the texts again.
+   posterior chance of reaching the threshold is below the accepted chance of a miss. Surviving pairs
+   are confirmed on their full shingle sets, taken from the texts again.
+4. Buckets whose members still belong to several components get all their other pairs compared in the
+   same way, inside tasks: members come with their shingle sets, in blocks of bounded size, and only
+   links that join two components leave the task. Copies that are almost similar enough make many
+   candidates and few links, so their pairs never become rows.
 """
 
 from __future__ import annotations
@@ -21,13 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.matching import connected_components
 from .common import settled, slices, table, texts
 from .hashing import U, mix, sequence_hashes, word_hashes
 
+BLOCK = 2 << 20  # shingles of a bucket that are compared in one task
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -66,8 +67,8 @@ def signature(shingle_set: np.ndarray, factors: np.ndarray, offsets: np.ndarray)
 
 
 def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, ``sketch``: the lowest
-    byte of each hash, which is what pairs are compared by, and ``bits``: a bit of each hash."""
+    """``doc_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, and ``sketch``: the lowest
+    byte of each hash, which is what pairs are compared by."""
     random = np.random.default_rng(8)
     factors, offsets = random.integers(0, 2**32, (2, how.bands * how.rows), np.uint32)
     factors |= np.uint32(1)
@@ -80,10 +81,6 @@ def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
             keys = np.repeat(number[None], len(sets), axis=0)
             for row in signed.reshape(len(sets), how.bands, how.rows).transpose(2, 0, 1):
                 keys = mix(keys + row)
-            # The highest bit of a product depends on all bits of the hash.
-            bits = np.zeros((len(sets), -(-how.bands * how.rows // 64) * 64), bool)
-            bits[:, : how.bands * how.rows] = signed * np.uint32(0x9E3779B1) >> np.uint32(31)
-            packed = np.packbits(bits, axis=1).view(np.int64)
             digest = [[int(mix(x + U(i)).sum(dtype=U)) if len(x) else 0 for x in sets] for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -92,12 +89,11 @@ def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
                     *[pa.array(np.array(x, U).view(np.int64)) for x in digest],
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, how.bands, np.int32), keys.view(np.int64).ravel()),
                     pa.array([x.tobytes() for x in signed.astype(np.uint8)], pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(0, packed.size + 1, packed.shape[1], np.int32), packed.ravel()),
                 ],
-                names=["doc_id", "n_shingles", "h1", "h2", "keys", "sketch", "bits"],
+                names=["doc_id", "n_shingles", "h1", "h2", "keys", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary, bits array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary")
 
 
 def least_matches(how: MinHash, stretch: int, values: int) -> list[tuple[int, int]]:
@@ -159,6 +155,81 @@ def confirmed(pairs: DataFrame, docs: DataFrame, how: MinHash) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
+def shingled(docs: DataFrame, how: MinHash) -> DataFrame:
+    """``doc_id`` and ``shingles``, the sorted set of hashed shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = pa.array([x.tobytes() for x in shingle_sets(texts(batch.column("text")), how.words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def joining_links(group: pa.Table, how: MinHash, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Links between rows of different ``label`` that join all labels which such links connect. Rows of
+    one ``block`` are compared with each other if there is no other block, else with the other's."""
+    doc, block, label = (np.asarray(group[x]) for x in ("doc_id", "block", "label"))
+    label = label.copy()
+    sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(doc), -1)
+    held = group["shingles"].to_pylist()
+    sizes = np.array([len(x) // 8 for x in held])
+    values, numbers = np.unique(np.frombuffer(b"".join(held), U), return_inverse=True)
+    sets, mine, links = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(values), bool), []
+    within = (block == block[0]).all()
+    for i in range(len(doc) - 1):
+        if (label == label[0]).all():
+            break
+        left = i + 1 + np.flatnonzero((label[i + 1 :] != label[i]) & (within | (block[i + 1 :] != block[i])))
+        left = left[np.minimum(sizes[left], sizes[i]) * 100 >= np.maximum(sizes[left], sizes[i]) * how.percent]
+        matches, start = np.zeros(len(left), int), 0
+        for n, least in limits:
+            if not len(left):
+                break
+            matches = matches + (sketch[left, start:n] == sketch[i, start:n]).sum(axis=1)
+            left, matches, start = left[matches >= least], matches[matches >= least], n
+        if len(left):
+            mine[sets[i]] = True
+            common = np.add.reduceat(mine[np.concatenate([sets[k] for k in left])], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            mine[sets[i]] = False
+            for k in left[100 * common >= how.percent * (sizes[i] + sizes[left] - common)]:
+                if label[k] != label[i]:
+                    links.append((int(doc[i]), int(doc[k])))
+                    label[label == label[k]] = label[i]
+    return links
+
+
+def links_in_buckets(members: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame:
+    """``id_a``, ``id_b``: links that join the labels of ``members`` (``key``, ``doc_id``, ``n_shingles``,
+    ``label``) wherever documents of one bucket are linked."""
+    limits = least_matches(how, how.stretch, 256)
+    apart = members.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.sum("n_shingles").alias("_n")).where("_a < _b")
+    # Blocks of a bucket meet two by two; nearly all buckets are one block.
+    blocks = members.join(apart.select("key", F.ceil(F.col("_n") / BLOCK).alias("_blocks")), "key")
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("doc_id"), "_blocks")).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    grouped = blocks.select("doc_id", "label", "block", F.xxhash64("key", F.least("block", "_other"), F.greatest("block", "_other")).alias("group"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if links := joining_links(pa.Table.from_batches(parts), how, limits):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["id_a", "id_b"])
+
+        parts, current = [], None
+        for batch in batches:
+            group = np.array(batch.column("group"))
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start < end and parts and group[start] != current:
+                    yield from found(parts)
+                    parts = []
+                if start < end:
+                    parts, current = [*parts, batch.slice(start, end - start)], group[start]
+        if parts:
+            yield from found(parts)
+
+    return grouped.join(sets, "doc_id").repartition("group").sortWithinPartitions("group").mapInArrow(run, "id_a long, id_b long")
+
+
 def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for each row of ``docs``.
 
@@ -172,37 +243,19 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     first = named.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"))
     chosen = named.join(first, ["h1", "h2"]).where("doc_id = first_id").dropDuplicates(["doc_id"])
 
-    members = chosen.select("doc_id", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("key")
+    members = chosen.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_b")).where("a < _b").select("key", "a")
     members = settled(members.join(shared, "key"))
     involved = members.select("doc_id").distinct()
-    sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch", "bits")
-    whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
-
-    members = members.withColumn("label", F.col("doc_id"))
-    hashes = how.bands * how.rows
-    unlike = " + ".join(f"bit_count(_bits[{i}] ^ bits[{i}])" for i in range(-(-hashes // 64)))
-    alike = F.expr(f"{unlike} <= {hashes - least_matches(how, hashes, 2)[0][1]}")
-    stars, pivots = None, 1
-    while True:
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
-        own = {"doc_id": "a", "label": "_apart", "bits": "_bits"}
-        leading = members.withColumn("_rank", rank).where(F.col("_rank") <= pivots).drop("_rank").withColumnsRenamed(own)
-        others = members.withColumnRenamed("doc_id", "b")
-        candidate = (leading["key"] == others["key"]) & F.expr("a < b AND _apart <> label")
-        pairs = leading.join(others, candidate if pivots == 1 else candidate & alike).select("a", "b").distinct()
-        links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
-        stars = connected_components(links if stars is None else links.unionByName(stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))))
-        # Go on with the members after the pivots, in buckets that are not one component.
-        done = leading.groupBy("key").agg(F.max("a").alias("_done"))
-        labelled = members.drop("label").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        rest = labelled.join(done, "key").where("doc_id > _done").select("key", "doc_id", "label", *members.columns[3:])
-        apart = rest.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a < _b").select("key")
-        rest = rest.join(apart, "key", "left_semi")
-        members = settled(rest if pivots > 1 else rest.join(sketches.select("doc_id", "bits"), "doc_id").select("key", "doc_id", "label", "bits"))
-        if members.isEmpty():
-            break
-        pivots *= 16
+    sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
+    whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    pairs = members.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
+    stars = connected_components(links)
+    labelled = members.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label"))
+    more = links_in_buckets(labelled, shingled(whole, how).join(sketches.drop("n_shingles"), "doc_id"), how)
+    stars = connected_components(more.unionByName(stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))))
 
     first = first.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left").select("h1", "h2", F.coalesce("label", "first_id").alias("label"))
     grouped = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

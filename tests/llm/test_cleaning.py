@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from tallyspark.llm import near_dup
 from tallyspark.llm.fm_index import FMIndex
 from tallyspark.llm.lines import dedup_lines
 from tallyspark.llm.near_dup import MinHash, near_duplicates, without_near_duplicates
@@ -75,6 +76,27 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_noisy_copies_around_the_threshold(spark, monkeypatch):
+    # Copies of one text that are partly a little more and partly a little less alike than needed.
+    random = np.random.default_rng(3)
+    base, sets, rows = [f"w{i}" for i in range(150)], {}, []
+    for doc_id in range(120):
+        words = [w if random.random() > 0.001 * (doc_id % 40) else f"x{random.integers(10**9)}" for w in base]
+        rows.append((doc_id, " ".join(words)))
+        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    group = {d: d for d in sets}
+    for _ in range(20):
+        for a, x in sets.items():
+            for b, y in sets.items():
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert 5 < len(set(group.values())) < 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (near_dup.BLOCK, 4000):
+        monkeypatch.setattr(near_dup, "BLOCK", size)
+        assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == group
+
+
 def test_quality_rules_keep_prose(docs, rows, no_docs):
     prose = b"This is a plain sentence about nothing much, and it goes on a while."
     distinct = " ".join(f"word{i} runs{i} on past item{i}." for i in range(40)).encode()
