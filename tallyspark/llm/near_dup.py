@@ -7,10 +7,11 @@
 3. For a candidate pair, signatures are compared a stretch at a time; the pair is dropped once the
    posterior chance of reaching the threshold is below the accepted chance of a miss. Surviving pairs
    are confirmed on their full shingle sets, taken from the texts again.
-4. Buckets whose members still belong to several components get all their other pairs compared in the
-   same way, inside tasks: members come with their shingle sets, in blocks of bounded size, and only
-   links that join two components leave the task. Copies that are almost similar enough make many
-   candidates and few links, so their pairs never become rows.
+4. Where members of a bucket still belong to several components, all their other pairs are compared
+   inside tasks, first by signature: of the plausible pairs only those leave the task that hold a
+   cluster together. Each document then goes to its cluster once, with its shingle set, and is compared
+   exactly with the plausible ones there. Copies that are almost similar enough make many candidates
+   and few links, so their pairs never become rows.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ..operators.matching import connected_components
 from .common import settled, slices, table, texts
 from .hashing import U, mix, sequence_hashes, word_hashes
 
-BLOCK = 2 << 20  # shingles of a bucket that are compared in one task
+BLOCK = 2 << 20  # hashes of a bucket or cluster that meet in one task
 
 
 @dataclass(frozen=True)
@@ -166,17 +167,17 @@ def shingled(docs: DataFrame, how: MinHash) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def joining_links(group: pa.Table, how: MinHash, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Links between rows of different ``label`` that join all labels which such links connect. Rows of
-    one ``block`` are compared with each other if there is no other block, else with the other's."""
-    doc, block, label = (np.asarray(group[x]) for x in ("doc_id", "block", "label"))
-    label = label.copy()
+def joining_pairs(group: pa.Table, how: MinHash, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Of the plausible pairs with different ``label``, enough to join all labels that they connect. With
+    ``shingles``, only pairs that are similar enough count. Rows of one ``block`` are compared with each
+    other if there is no other block, else with the other's."""
+    doc, block, sizes, label = (np.asarray(group[x]) for x in ("doc_id", "block", "n_shingles", "label"))
+    label, pairs = label.copy(), []
     sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(doc), -1)
-    held = group["shingles"].to_pylist()
-    sizes = np.array([len(x) // 8 for x in held])
-    values, numbers = np.unique(np.frombuffer(b"".join(held), U), return_inverse=True)
-    sets, mine, links = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(values), bool), []
-    within = (block == block[0]).all()
+    exact, within = "shingles" in group.column_names, (block == block[0]).all()
+    if exact:
+        values, numbers = np.unique(np.frombuffer(b"".join(group["shingles"].to_pylist()), U), return_inverse=True)
+        sets, mine = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(values), bool)
     for i in range(len(doc) - 1):
         if (label == label[0]).all():
             break
@@ -188,46 +189,46 @@ def joining_links(group: pa.Table, how: MinHash, limits: list[tuple[int, int]])
                 break
             matches = matches + (sketch[left, start:n] == sketch[i, start:n]).sum(axis=1)
             left, matches, start = left[matches >= least], matches[matches >= least], n
-        if len(left):
+        if exact and len(left):
             mine[sets[i]] = True
             common = np.add.reduceat(mine[np.concatenate([sets[k] for k in left])], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
             mine[sets[i]] = False
-            for k in left[100 * common >= how.percent * (sizes[i] + sizes[left] - common)]:
-                if label[k] != label[i]:
-                    links.append((int(doc[i]), int(doc[k])))
-                    label[label == label[k]] = label[i]
-    return links
+            left = left[100 * common >= how.percent * (sizes[i] + sizes[left] - common)]
+        for k in left:
+            if label[k] != label[i]:
+                pairs.append((int(doc[i]), int(doc[k])))
+                label[label == label[k]] = label[i]
+    return pairs
 
 
-def links_in_buckets(members: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame:
-    """``id_a``, ``id_b``: links that join the labels of ``members`` (``key``, ``doc_id``, ``n_shingles``,
-    ``label``) wherever documents of one bucket are linked."""
+def joined_in_groups(members: DataFrame, held: DataFrame, how: MinHash) -> DataFrame:
+    """``id_a``, ``id_b``: pairs that join the labels of ``members`` (``key``, ``doc_id``, ``label``, ``weight``
+    in hashes) of one key. ``held`` has what documents are compared by."""
     limits = least_matches(how, how.stretch, 256)
-    apart = members.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.sum("n_shingles").alias("_n")).where("_a < _b")
-    # Blocks of a bucket meet two by two; nearly all buckets are one block.
+    apart = members.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.sum("weight").alias("_n")).where("_a < _b")
+    # Blocks of a key meet two by two; nearly all keys are one block.
     blocks = members.join(apart.select("key", F.ceil(F.col("_n") / BLOCK).alias("_blocks")), "key")
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("doc_id"), "_blocks")).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     grouped = blocks.select("doc_id", "label", "block", F.xxhash64("key", F.least("block", "_other"), F.greatest("block", "_other")).alias("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if links := joining_links(pa.Table.from_batches(parts), how, limits):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["id_a", "id_b"])
+            if pairs := joining_pairs(pa.Table.from_batches(parts), how, limits):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], names=["id_a", "id_b"])
 
         parts, current = [], None
         for batch in batches:
-            group = np.array(batch.column("group"))
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            group = np.asarray(batch.column("group"))
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else []
             for start, end in zip(cuts, cuts[1:]):
-                if start < end and parts and group[start] != current:
+                if parts and group[start] != current:
                     yield from found(parts)
                     parts = []
-                if start < end:
-                    parts, current = [*parts, batch.slice(start, end - start)], group[start]
+                parts, current = [*parts, batch.slice(start, end - start)], group[start]
         if parts:
             yield from found(parts)
 
-    return grouped.join(sets, "doc_id").repartition("group").sortWithinPartitions("group").mapInArrow(run, "id_a long, id_b long")
+    return grouped.join(held, "doc_id").repartition("group").sortWithinPartitions("group").mapInArrow(run, "id_a long, id_b long")
 
 
 def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
@@ -243,19 +244,24 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     first = named.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"))
     chosen = named.join(first, ["h1", "h2"]).where("doc_id = first_id").dropDuplicates(["doc_id"])
 
-    members = chosen.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    members = chosen.select("doc_id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_b")).where("a < _b").select("key", "a")
     members = settled(members.join(shared, "key"))
     involved = members.select("doc_id").distinct()
-    sketches = chosen.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
+    sketches = settled(chosen.select("doc_id", "n_shingles", "sketch").join(involved, "doc_id", "left_semi"))
     whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     pairs = members.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
     stars = connected_components(links)
-    labelled = members.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label"))
-    more = links_in_buckets(labelled, shingled(whole, how).join(sketches.drop("n_shingles"), "doc_id"), how)
-    stars = connected_components(more.unionByName(stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))))
+    edges = stars.select(F.col("label").alias("id_a"), F.col("node").alias("id_b"))
+    labels = involved.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"))
+
+    weighed = members.select("key", "doc_id").join(labels, "doc_id").withColumn("weight", F.lit(how.bands * how.rows))
+    clusters = connected_components(joined_in_groups(weighed, sketches, how).unionByName(edges)).select(F.col("node").alias("doc_id"), F.col("label").alias("key"))
+    weighed = clusters.join(labels, "doc_id").join(sketches.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id")
+    more = joined_in_groups(weighed, sketches.join(shingled(whole, how), "doc_id"), how)
+    stars = connected_components(more.unionByName(edges))
 
     first = first.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left").select("h1", "h2", F.coalesce("label", "first_id").alias("label"))
     grouped = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
