@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import slices, table, texts
@@ -66,21 +65,29 @@ def cluster(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return c
 
 
-def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4, languages: int = 200) -> Centroids:
-    """Centroids from at most ``per_language`` texts of each of the ``languages`` most frequent
-    values of ``lang``. The sample holds different whole texts, those with the smallest hashes, so
-    reruns agree; rows without a text or language take no part.
+def sampled_texts(labelled: DataFrame, per_language: int, languages: int = 200) -> DataFrame:
+    """``lang`` and ``text`` of up to ``per_language`` different texts of each of the ``languages`` most
+    frequent values of ``lang``: those with the smallest hashes, so reruns agree.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("_hash"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    # Different texts are counted, not rows: many copies of one text leave the share of the others as it is.
+    counts = usable.select("lang", "_hash").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
     # Twice the wanted share by hash, and the smallest hashes of those: no language is sorted whole.
-    bounds = [(F.col("lang") == r["lang"]) & (F.col("_hash") <= int((min(1.0, 2 * per_language / r["count"]) - 0.5) * 1.999 * 2**63)) for r in counts]
-    if not bounds:
-        return Centroids([], np.zeros((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32))
-    drawn = usable.where(reduce(Column.__or__, bounds)).groupBy("lang", "_hash").agg(F.first("text").alias("text"))
+    share = ((2 * per_language / F.col("count") - 0.5) * 2.0**64).cast("long")
+    bounds = counts.select("lang", F.when(F.col("count") > 2 * per_language, share).otherwise(2**63 - 1).alias("_bound"))
+    drawn = usable.join(F.broadcast(bounds), "lang").where(F.col("_hash") <= F.col("_bound")).groupBy("lang", "_hash").agg(F.first("text").alias("text"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
-    rows = drawn.withColumn("_n", first).where(F.col("_n") <= per_language).select("lang", "text").collect()
+    return drawn.withColumn("_n", first).where(F.col("_n") <= per_language).select("lang", "text")
+
+
+def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4, languages: int = 200) -> Centroids:
+    """Centroids from at most ``per_language`` different whole texts of each language; rows without a
+    text or language take no part.
+    """
+    rows = sampled_texts(labelled, per_language, languages).collect()
+    if not rows:
+        return Centroids([], np.zeros((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32))
     sample = sorted((r["lang"], r["text"].encode()) for r in rows)
     grams = ngram_counts([text for _, text in sample])
     idf = np.log((1 + len(grams)) / (1 + (grams > 0).sum(axis=0))).astype(np.float32) + 1

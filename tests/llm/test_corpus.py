@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.chat import chat_digests, format_chats, read_chats
 from tallyspark.llm.common import shared_folder
-from tallyspark.llm.language import fit, predict
+from tallyspark.llm.language import fit, predict, sampled_texts
 from tallyspark.llm.mixing import mix, mixed_documents
 from tallyspark.llm.neighbours import nearest_neighbours
 from tallyspark.llm.packing import Lengths, pack, pack_documents
@@ -128,3 +128,10 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["lang_pred"] == "und" and r["score"] == 0 for r in got if r["doc_id"] < 0)
     assert all(0 <= r["score"] <= 1 for r in got)
     assert {r["lang_pred"] for r in predict(docs, fit(docs.limit(0))).collect()} == {"und"}
+
+
+def test_copies_do_not_thin_out_a_language(spark):
+    # Texts made up for this test: 80 different ones beside 20,000 copies of another.
+    texts = spark.range(80).select(F.concat(F.lit("word "), F.sha2(F.col("id").cast("string"), 256)).alias("text"), F.lit("aa").alias("lang"))
+    copies = spark.range(20_000).select(F.lit("the same text").alias("text"), F.lit("aa").alias("lang"))
+    assert len(sampled_texts(texts.unionByName(copies), 20).collect()) == 20
