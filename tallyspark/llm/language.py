@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import slices, table, texts
+from .common import settled, slices, table, texts
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -65,14 +65,14 @@ def cluster(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return c
 
 
-def sampled_texts(labelled: DataFrame, per_language: int, languages: int = 200) -> DataFrame:
-    """``lang`` and ``text`` of up to ``per_language`` different texts of each of the ``languages`` most
-    frequent values of ``lang``: those with the smallest hashes, so reruns agree.
+def sampled_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``lang`` and ``text`` of up to ``per_language`` different texts of every value of ``lang``: those
+    with the smallest hashes, so reruns agree.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("_hash"))
     # Different texts are counted, not rows: many copies of one text leave the share of the others as it is.
-    counts = usable.select("lang", "_hash").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    counts = usable.select("lang", "_hash").distinct().groupBy("lang").count()
     # Twice the wanted share by hash, and the smallest hashes of those: no language is sorted whole.
     share = ((2 * per_language / F.col("count") - 0.5) * 2.0**64).cast("long")
     bounds = counts.select("lang", F.when(F.col("count") > 2 * per_language, share).otherwise(2**63 - 1).alias("_bound"))
@@ -81,19 +81,34 @@ def sampled_texts(labelled: DataFrame, per_language: int, languages: int = 200)
     return drawn.withColumn("_n", first).where(F.col("_n") <= per_language).select("lang", "text")
 
 
-def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4, languages: int = 200) -> Centroids:
-    """Centroids from at most ``per_language`` different whole texts of each language; rows without a
-    text or language take no part.
+def texts_with_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket of n-grams, how many of the texts have it; the last row counts all texts."""
+    found = np.zeros(BUCKETS + 1, np.int64)
+    for part in slices(batches):
+        for start in range(0, part.num_rows, 1024):
+            grams = ngram_counts(texts(part.slice(start, 1024).column("text")))
+            found += np.append((grams > 0).sum(axis=0), len(grams))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 1)), pa.array(found)], names=["bucket", "n"])
+
+
+def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> Centroids:
+    """Centroids of every value of ``lang``, from at most ``per_language`` different whole texts of each;
+    rows without a text or language take no part. Each language is clustered in a task of its own, so
+    only the centroids come together in one place.
     """
-    rows = sampled_texts(labelled, per_language, languages).collect()
-    if not rows:
-        return Centroids([], np.zeros((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32))
-    sample = sorted((r["lang"], r["text"].encode()) for r in rows)
-    grams = ngram_counts([text for _, text in sample])
-    idf = np.log((1 + len(grams)) / (1 + (grams > 0).sum(axis=0))).astype(np.float32) + 1
-    x, of = tfidf(grams, idf), np.array([lang for lang, _ in sample])
-    found = {lang: cluster(x[of == lang], clusters) for lang in sorted(set(of.tolist()))}
-    return Centroids([lang for lang, c in found.items() for _ in c], np.concatenate(list(found.values())), idf)
+    sample = settled(sampled_texts(labelled, per_language))
+    found = np.zeros(BUCKETS + 1, np.int64)
+    for bucket, n in sample.mapInArrow(texts_with_ngram, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        found[bucket] = n
+    idf = np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32) + 1
+
+    def centroids(group: pa.Table) -> pa.Table:
+        c = cluster(tfidf(ngram_counts(sorted(texts(group.column("text")))), idf), clusters).astype(np.float32)
+        return pa.table({"lang": pa.array([group.column("lang")[0].as_py()] * len(c), pa.string()), "vector": pa.array([v.tobytes() for v in c], pa.binary())})
+
+    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, vector binary").collect())
+    vectors = np.frombuffer(b"".join(r["vector"] for r in rows), np.float32).reshape(-1, BUCKETS)
+    return Centroids([r["lang"] for r in rows], vectors, idf)
 
 
 def predict(docs: DataFrame, model: Centroids, min_cosine: float = 0.2) -> DataFrame:

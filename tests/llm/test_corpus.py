@@ -135,3 +135,11 @@ def test_copies_do_not_thin_out_a_language(spark):
     texts = spark.range(80).select(F.concat(F.lit("word "), F.sha2(F.col("id").cast("string"), 256)).alias("text"), F.lit("aa").alias("lang"))
     copies = spark.range(20_000).select(F.lit("the same text").alias("text"), F.lit("aa").alias("lang"))
     assert len(sampled_texts(texts.unionByName(copies), 20).collect()) == 20
+
+
+def test_every_language_is_learned(spark):
+    # Labels and texts made up for this test: 230 languages, each with one word of its own.
+    docs = spark.range(460).select(F.format_string("l%03d", F.col("id") % 230).alias("lang"), "id")
+    docs = docs.select("lang", F.repeat(F.translate(F.substring(F.sha2("lang", 256), 1, 12), "0123456789", "ghijklmnop"), 3).alias("text"))
+    got = predict(docs, fit(docs)).select("lang", "lang_pred").collect()
+    assert len(got) == 460 and all(r["lang"] == r["lang_pred"] for r in got)
