@@ -129,8 +129,8 @@ def feed_reference(details: Column) -> Column:
     return F.when(F.length(r) > 5, r)
 
 
-def expense_to_ledger(flat: DataFrame) -> DataFrame:
-    """The ledger row a current feed expense becomes when the sync inserts it."""
+def expense_to_ledger(flat: DataFrame, *more: Column) -> DataFrame:
+    """The ledger row a current feed expense becomes when the sync inserts it, and ``more`` columns of ``flat``."""
     return flat.select(
         F.col("id").alias("feed_id"),
         "account_id",
@@ -152,6 +152,7 @@ def expense_to_ledger(flat: DataFrame) -> DataFrame:
         "split_type",
         encode_notes(F.col("my_paid"), F.col("my_owed"), F.col("participant_names"), F.coalesce(F.col("cost") < 0, F.lit(False))).alias("notes"),
         F.col("updated_at").alias("feed_updated_at"),
+        *more,
     )
 
 

@@ -3,8 +3,8 @@
 Pages land as Parquet files in the feed layout (one row per expense version). Each job reads
 them with a file stream and handles every micro-batch in ``foreachBatch``:
 
-* ``feed_stream_sync`` keeps a mirror of every feed expense seen: the version with the greatest
-  ``updated_at`` wins, whatever the arrival order.
+* ``feed_stream_sync`` keeps a mirror of every feed expense seen and the ledger rows of these
+  expenses: the version with the greatest ``updated_at`` wins, whatever the arrival order.
 * ``monthly_spend_stream`` keeps per-account monthly owed totals; when a newer version of an
   expense arrives, its old contribution is subtracted and the new one added. The latest version
   per expense is kept in Spark's state store (``transformWithState``).
@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 
 from tallyspark.functions import MONEY, fingerprint, parse_feed_date, parse_strict_decimal, strip_ws
 from tallyspark.operators.feed import flatten_shares, is_deleted, latest_versions
+from tallyspark.operators.sync import upsert_expenses
 from tallyspark.streaming.state import BATCH, BatchLog, run_available, use_rocksdb_state
 
 FEED_SCHEMA = StructType(
@@ -104,6 +105,11 @@ def version_rows(pages: DataFrame, accounts: DataFrame) -> DataFrame:
 def typed_versions(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """Typed mirror row of every version in ``pages``, row by row (so it can feed a stateful
     streaming aggregation)."""
+    return mirror_rows(flat_versions(pages, accounts))
+
+
+def flat_versions(pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every version in ``pages`` with typed fields and my shares."""
     typed = pages.select(
         "id",
         "account_id",
@@ -116,7 +122,10 @@ def typed_versions(pages: DataFrame, accounts: DataFrame) -> DataFrame:
         "updated_at",
         "users",
     )
-    flat = flatten_shares(typed, accounts)
+    return flatten_shares(typed, accounts)
+
+
+def mirror_rows(flat: DataFrame) -> DataFrame:
     return flat.select(
         F.col("id").alias("feed_id"),
         "account_id",
@@ -155,17 +164,23 @@ def feed_stream_sync(
     accounts: DataFrame,
     state_dir: str,
     max_files_per_trigger: int | None = None,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Consume the feed pages that have landed and return the mirror of every expense seen.
 
-    Each batch appends the latest version per id of its pages to the version log (an upsert
-    by feed id in log form); the mirror is the latest version per id over the log.
+    Each batch appends the latest version per id of its pages to the version log; the mirror is
+    the latest version per id over the log. With a ``ledger``, each batch also upserts the ledger
+    rows of its expenses, which ``synced_ledger`` reads. Pass the same ledger in every run.
     """
     log = BatchLog(spark, f"{state_dir}/versions", VERSION_SCHEMA)
+    rows = ledger_log(ledger, state_dir) if ledger is not None else None
     acc = _accounts(spark, accounts)
 
     def batch(pages: DataFrame, batch_id: int) -> None:
-        log.write(version_rows(pages, acc), batch_id)
+        flat = flat_versions(latest_versions(pages), acc)
+        log.write(mirror_rows(flat), batch_id)
+        if rows is not None:
+            rows.write(upsert_expenses(ledger, flat), batch_id)
 
     w = read_feed_pages(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(batch)
     run_available(w, f"{state_dir}/checkpoint", "feed_stream_sync")
@@ -176,21 +191,18 @@ def feed_mirror(versions: DataFrame) -> DataFrame:
     return latest_by_id(versions).select(*MIRROR_COLUMNS)
 
 
-def refresh_ledger(ledger: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Ledger rows with their feed-linked fields taken from the mirror; rows whose feed id the
-    stream never saw keep their values. Deleted expenses tombstone their row."""
-    m = mirror.select(*[F.col(c).alias("m_" + c) for c in MIRROR_COLUMNS])
-    j = ledger.join(m, ledger["feed_id"] == m["m_feed_id"], "left")
-    seen = F.col("m_feed_id").isNotNull()
-    out = []
-    for c in ledger.columns:
-        if c in ("date", "merchant", "my_paid", "my_owed", "participant_names", "split_type", "updated_at"):
-            out.append(F.when(seen, F.col("m_" + c)).otherwise(F.col(c)).alias(c))
-        elif c == "deleted_at":
-            out.append(F.when(seen & F.col("m_deleted"), F.coalesce(F.col(c), F.col("m_updated_at"))).when(seen, None).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*out)
+def ledger_log(ledger: DataFrame, state_dir: str) -> BatchLog:
+    """Ledger rows that the batches upserted; ``updated_at`` is the time of the version behind a row."""
+    return BatchLog(ledger.sparkSession, f"{state_dir}/ledger", ledger.schema)
+
+
+def synced_ledger(ledger: DataFrame, state_dir: str) -> DataFrame:
+    """``ledger`` as ``feed_stream_sync`` left it: per feed id seen, the row of its latest version;
+    all other rows keep their values."""
+    rows = latest_by_id(ledger_log(ledger, state_dir).read())
+    # Rows without feed id, a large share of the ledger, stay out of the join.
+    linked = ledger.where("feed_id IS NOT NULL").join(rows, "feed_id", "left_anti")
+    return ledger.where("feed_id IS NULL").unionByName(linked).unionByName(rows)
 
 
 # --------------------------------------------------------------------------- monthly owed totals

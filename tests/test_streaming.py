@@ -8,7 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tallyspark.operators.feed import latest_versions
 from tallyspark.operators.imports import IMPORT_COLUMNS
+from tallyspark.operators.sync import upsert_expenses
 from tallyspark.plans.statements import statement_import
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming import feed as FS
@@ -54,6 +56,31 @@ def test_feed_streams_match_batch_under_reordered_arrivals(spark, small_dir):
     _same(months, expected)
 
 
+def test_feed_stream_keeps_the_ledger_current(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="feed-ledger-")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
+    # Some expenses never land; of the others, the newest versions land first and some pages twice.
+    cut = t.feed_expenses.agg(F.percentile_approx(F.unix_micros("updated_at"), 0.5)).first()[0]
+    late, lands = F.unix_micros("updated_at") < F.lit(cut), F.col("id") % 5 != 0
+    _land(t.feed_expenses, landing, lands & ~late)
+    FS.feed_stream_sync(spark, landing, t.account_users, state, ledger=t.ledger_rows)
+    _land(t.feed_expenses, landing, lands & (late | (F.col("id") % 7 == 0)))
+    mirror = FS.feed_stream_sync(spark, landing, t.account_users, state, ledger=t.ledger_rows)
+
+    ledger = FS.synced_ledger(t.ledger_rows, state)
+    seen = mirror.select("feed_id")
+    followed = ["feed_id", "date", "merchant", "my_paid", "my_owed", "participant_names", "split_type", "updated_at"]
+    rows = ledger.join(seen, "feed_id", "left_semi")
+    _same(rows.select(*followed, F.col("deleted_at").isNotNull().alias("deleted")), mirror.select(*followed, "deleted"))
+    _same(ledger.join(seen, "feed_id", "left_anti").select(*ledger.columns), t.ledger_rows.join(seen, "feed_id", "left_anti").select(*ledger.columns))
+    assert ledger.select("id").distinct().count() == ledger.count() > t.ledger_rows.count()
+    # Known rows keep their id, and the whole ledger equals one upsert of the latest versions.
+    assert t.ledger_rows.join(ledger, "id", "left_anti").count() == 0
+    latest = FS.flat_versions(latest_versions(t.feed_expenses.where(lands)), t.account_users)
+    _same(rows.select(*ledger.columns), upsert_expenses(t.ledger_rows, latest))
+
+
 def test_monthly_spend_snapshots_keep_totals(spark, small_dir):
     t = Tables(spark, small_dir)
     root = tempfile.mkdtemp(prefix="monthly-snap-")
