@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash bands, sequential Bayesian pruning, exact confirmation.
 
 1. Each document becomes a set of hashed word shingles and a MinHash signature. Documents with equal
-   sets form a class; only the smallest ``doc_id`` of a class goes on.
+   sets form a class; only the one with the smallest ``doc_id`` goes on.
 2. Documents that agree in a whole band of the signature are candidates. A bucket is not expanded
    into pairs: its first member is compared with the others, which mostly holds the bucket together.
 3. For a candidate pair, signatures are compared a stretch at a time; the pair is dropped once the
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.matching import connected_components
@@ -68,7 +68,7 @@ def signature(shingle_set: np.ndarray, factors: np.ndarray, offsets: np.ndarray)
 
 
 def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, and ``sketch``: the lowest
+    """``doc_id``, ``own_id``, ``n_shingles``, the set's hash ``h1``, ``h2``, one key per band, and ``sketch``: the lowest
     byte of each hash, which is what pairs are compared by."""
     random = np.random.default_rng(8)
     factors, offsets = random.integers(0, 2**32, (2, how.bands * how.rows), np.uint32)
@@ -86,15 +86,16 @@ def signatures(docs: DataFrame, how: MinHash) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("own_id"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     *[pa.array(np.array(x, U).view(np.int64)) for x in digest],
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, how.bands, np.int32), keys.view(np.int64).ravel()),
                     pa.array([x.tobytes() for x in signed.astype(np.uint8)], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "h1", "h2", "keys", "sketch"],
+                names=["doc_id", "own_id", "n_shingles", "h1", "h2", "keys", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary")
+    return docs.select("doc_id", "own_id", "text").mapInArrow(run, "doc_id long, own_id long, n_shingles long, h1 long, h2 long, keys array<long>, sketch binary")
 
 
 def least_matches(how: MinHash, stretch: int, values: int) -> list[tuple[int, int]]:
@@ -231,25 +232,26 @@ def joined_in_groups(members: DataFrame, held: DataFrame, how: MinHash) -> DataF
     return grouped.join(held, "doc_id").repartition("group").sortWithinPartitions("group").mapInArrow(run, "id_a long, id_b long")
 
 
-def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for each row of ``docs``.
+def row_key() -> Column:
+    """Stands for a document: rows with one ``doc_id`` and different texts are different documents."""
+    return F.xxhash64("doc_id", "text")
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to; ``kept`` says that it is the row's
-    own. A text without words is linked with nothing. A row without ``doc_id`` is linked with nothing,
-    has a null ``component_id`` and is kept. Equal rows of a ``doc_id`` get equal results; ids are not
-    meant to repeat with different texts, of which one then stands for the id in comparisons.
-    """
-    signed = settled(signatures(docs, how))
+
+def grouped_documents(docs: DataFrame, how: MinHash) -> DataFrame:
+    """What ``near_duplicates`` returns, and the ``row_key`` of each row as ``_key``."""
+    # From here to the last step, documents go by their key.
+    keyed = docs.select(F.when(F.col("doc_id").isNotNull(), row_key()).alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+    signed = settled(signatures(keyed, how))
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    first = named.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"))
-    chosen = named.join(first, ["h1", "h2"]).where("doc_id = first_id").dropDuplicates(["doc_id"])
+    first = named.groupBy("h1", "h2").agg(F.min(F.struct("own_id", "doc_id")).alias("_first")).select("h1", "h2", F.col("_first.own_id").alias("own_id"), F.col("_first.doc_id").alias("first_id"))
+    chosen = named.join(first.select("h1", "h2", "first_id"), ["h1", "h2"]).where("doc_id = first_id").dropDuplicates(["doc_id"])
 
     members = chosen.select("doc_id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_b")).where("a < _b").select("key", "a")
     members = settled(members.join(shared, "key"))
     involved = members.select("doc_id").distinct()
     sketches = settled(chosen.select("doc_id", "n_shingles", "sketch").join(involved, "doc_id", "left_semi"))
-    whole = settled(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    whole = settled(keyed.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     pairs = members.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = confirmed(plausible(pairs, sketches, how), whole, how).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
@@ -263,19 +265,34 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     more = joined_in_groups(weighed, sketches.join(shingled(whole, how), "doc_id"), how)
     stars = connected_components(more.unionByName(edges))
 
-    first = first.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left").select("h1", "h2", F.coalesce("label", "first_id").alias("label"))
+    # The smallest id of a component stands for it; of several texts with that id, the one with the smallest key.
+    first = first.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn("label", F.coalesce("label", "first_id"))
+    least = first.groupBy("label").agg(F.min(F.struct("own_id", "first_id")).alias("_least"))
+    first = first.join(least, "label").select("h1", "h2", F.col("_least.own_id").alias("least_id"), F.col("_least.first_id").alias("least_key"))
     grouped = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    out = signed.select("doc_id", "n_shingles", *[F.when(grouped, F.col(h)).alias(h) for h in ("h1", "h2")]).join(first, ["h1", "h2"], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    out = signed.select("doc_id", "own_id", "n_shingles", *[F.when(grouped, F.col(h)).alias(h) for h in ("h1", "h2")]).join(first, ["h1", "h2"], "left")
+    kept = F.coalesce(F.col("least_key") == F.col("doc_id"), F.lit(True))
+    return out.select(F.col("own_id").alias("doc_id"), "n_shingles", F.coalesce("least_id", "own_id").alias("component_id"), kept.alias("kept"), F.col("doc_id").alias("_key"))
+
+
+def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for each row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to; ``kept`` says that the row is the one
+    that stands for its component. A text without words is linked with nothing. A row without ``doc_id``
+    is linked with nothing, has a null ``component_id`` and is kept. Equal rows get equal results; rows
+    that share a ``doc_id`` but not the text are compared like any others.
+    """
+    return grouped_documents(docs, how).drop("_key")
 
 
 def without_near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     """One row of ``docs`` for each group of linked documents, the one with the smallest ``doc_id``;
     rows without ``doc_id`` stay."""
-    dropped = near_duplicates(docs, how).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id IS NULL"))
+    dropped = grouped_documents(docs, how).where("NOT kept").select("_key").distinct()
+    named = docs.where("doc_id IS NOT NULL").withColumn("_key", row_key())
+    left = named.join(dropped, "_key", "left_anti").dropDuplicates(["_key"])
+    return left.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

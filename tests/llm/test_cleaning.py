@@ -76,6 +76,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    # Texts made up for this test, as in two merged corpora that number their documents alike.
+    random = np.random.default_rng(9)
+    prose = lambda n: " ".join(f"w{x}" for x in random.integers(0, 10**6, n))
+    a, b, c = prose(40), prose(90), prose(60)
+    rows = [(1, a), (1, b), (2, b + " more"), (2, c), (3, a + " more"), (3, prose(50)), (4, c), (1, a), (5, ""), (5, prose(30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = sorted(map(tuple, without_near_duplicates(docs).collect()))
+    assert left == sorted({(1, a), (1, b), (2, c), rows[5], (5, ""), rows[9]})
+    assert near_duplicates(docs).count() == len(rows)
+
+
 def test_noisy_copies_around_the_threshold(spark, monkeypatch):
     # Copies of one text that are partly a little more and partly a little less alike than needed.
     random = np.random.default_rng(3)
