@@ -1,15 +1,13 @@
 """A compressed full-text index over sequences of integers, searched in numpy for many patterns at once.
 
 The index holds the Burrows-Wheeler transform of all sequences in a wavelet matrix. Suffixes are
-sorted by their first 16 symbols, which is enough for patterns up to that length.
+sorted by as many of their first symbols as the longest pattern has.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-LONGEST = 16
-
 
 class WaveletMatrix:
     """Symbols by bits, from the highest: ``rank`` counts a symbol's occurrences in a prefix."""
@@ -39,12 +37,12 @@ class WaveletMatrix:
 
 class FMIndex:
     """``text``: symbols from 1 on, with a 0 after each sequence. ``owners``: a number for each position,
-    of which ``least_owners`` finds the smallest among a pattern's occurrences."""
+    of which ``least_owners`` finds the smallest among the occurrences of a pattern of up to ``longest`` symbols."""
 
-    def __init__(self, text: np.ndarray, owners: np.ndarray):
+    def __init__(self, text: np.ndarray, owners: np.ndarray, longest: int = 16):
         self.text = text
         rank, width = text.astype(np.int64), 1
-        while width < LONGEST:
+        while width < longest or width == 1:
             # Ranks by 2 * width symbols, from those by width; past the end comes 0.
             pair = rank * (int(rank.max()) + 1) + np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))[: len(rank)]
             order = np.argsort(pair, kind="stable")

@@ -109,7 +109,7 @@ def first_documents(stretch: DataFrame, shards: int, length: int) -> DataFrame:
         text = np.zeros(len(symbols) + len(sizes), np.int64)
         starts = np.cumsum(sizes + 1) - sizes - 1
         text[np.arange(len(symbols)) + np.repeat(np.arange(len(sizes)), sizes)] = symbols + 1
-        index = FMIndex(text, np.repeat(np.asarray(own["doc_id"]), sizes + 1))
+        index = FMIndex(text, np.repeat(np.asarray(own["doc_id"]), sizes + 1), length)
         n = sizes - length + 1
         least = index.least_owners(np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum()), length)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(least))

@@ -58,6 +58,17 @@ def test_index_finds_the_smallest_owner():
         assert FMIndex(text, owners).least_owners(at, 5).tolist() == [least[tuple(text[i : i + 5])] for i in at]
 
 
+def test_index_tells_long_patterns_apart():
+    # Sequences that agree in their first 20 symbols and differ in the next.
+    random = np.random.default_rng(1)
+    start = random.integers(1, 4, 20)
+    parts = [np.concatenate([start, [1 + i % 3], random.integers(1, 4, 9)]) for i in range(30)]
+    text, owners = np.concatenate([np.append(x, 0) for x in parts]), np.repeat(random.permutation(30), 31)
+    at = np.arange(30) * 31
+    least = [min(owners[at[i % 3 :: 3]]) for i in range(30)]
+    assert FMIndex(text, owners, 21).least_owners(at, 21).tolist() == least
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     sets = {}
     for doc_id, text, *_ in rows:
