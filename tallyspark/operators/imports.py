@@ -11,6 +11,7 @@ window task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +72,9 @@ IMPORT_COLUMNS = [
 ]
 
 
-def parse_lines(lines: DataFrame, default_year: int, any_bank: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, default_year: int, any_bank: bool = False, distinct: bool = False) -> DataFrame:
     """Every conformed line with its drop reason, credit flags and clean merchant."""
-    c = conform(lines, default_year, any_bank)
+    c = conform(lines, default_year, any_bank, distinct)
     c = c.withColumn("drop_reason", F.when(F.col("reason").isNull(), noise_reason(c)))
     return flag_credits(c).withColumn("merchant", clean_merchant(F.col("description")))
 
@@ -106,17 +107,25 @@ def import_results(
     default_year: int,
     parsed: DataFrame | None = None,
 ) -> DataFrame:
-    """One import result per distinct line not dropped as noise.
+    """One import result per distinct line not dropped as noise."""
+    parsed = parsed if parsed is not None else parsed_lines(lines, default_year)
+    return results_of(parsed, lambda kept: dedup_status(kept, ledger, feed), lookup, issuer, rules, tree)
+
+
+def results_of(
+    parsed: DataFrame, with_status: Callable[[DataFrame], DataFrame], lookup: DataFrame, issuer: DataFrame, rules: DataFrame, tree: DataFrame
+) -> DataFrame:
+    """Import results of parsed lines; ``with_status`` adds the ``status`` of those with a reference.
 
     Extra columns kept for the writers: ``bank``, ``file_ts``, ``matched_in``.
     """
-    f = (parsed if parsed is not None else parsed_lines(lines, default_year)).where(F.col("drop_reason").isNull())
+    f = parsed.where(F.col("drop_reason").isNull())
     ok = f.where(F.col("reason").isNull() & F.col("import_ref").isNotNull())
     bad = f.where(F.col("reason").isNotNull() | F.col("import_ref").isNull()).withColumn(
         "error", F.coalesce(F.col("reason"), F.lit("missing_reference"))
     )
     cat = categorize(ok, lookup, issuer, rules, tree)
-    st = dedup_status(cat, ledger, feed).withColumn("error", F.lit(None).cast("string"))
+    st = with_status(cat).withColumn("error", F.lit(None).cast("string"))
     null_cat = {
         "category_id": F.lit(None).cast("int"),
         "category_name": F.lit(None).cast("string"),

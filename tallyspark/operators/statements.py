@@ -65,15 +65,16 @@ def extension_of(source_file: Column) -> Column:
     return F.lower(F.regexp_extract(source_file, r"\.([^./]*)$", 1))
 
 
-def conform(lines: DataFrame, default_year: int, any_bank: bool = False) -> DataFrame:
+def conform(lines: DataFrame, default_year: int, any_bank: bool = False, distinct: bool = False) -> DataFrame:
     """One typed row per distinct line, with ``reason`` set on rejected lines.
 
-    With ``any_bank``, every bank is accepted and all but amex follow the rules for bofa.
+    With ``any_bank``, every bank is accepted and all but amex follow the rules for bofa. ``distinct``
+    says that the lines hold no copies.
 
     Besides the typed columns, ``description_raw``, ``import_ref`` and ``file_ts`` are kept
     for the import.
     """
-    d = spread_by(lines, "source_file", "row_no").dropDuplicates(["source_file", "row_no"])
+    d = lines if distinct else spread_by(lines, "source_file", "row_no").dropDuplicates(["source_file", "row_no"])
     bank = bank_of(F.col("source_file"))
     ext = extension_of(F.col("source_file"))
     like_bofa = (bank != "amex") if any_bank else (bank == "bofa")

@@ -26,8 +26,8 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType([f for f in schema.fields if f.name != BATCH] + [StructField(BATCH, LongType(), False)])
-        # Create the folder with no rows, so that reads before the first batch see an empty table.
-        spark.createDataFrame([], self.schema).write.mode("append").partitionBy(BATCH).parquet(self.path)
+        # Makes the folder with no rows, so that reads before the first batch see an empty table; later does nothing.
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy(BATCH).parquet(self.path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace the partition of ``batch_id`` with ``df`` (idempotent per batch)."""

@@ -1,29 +1,32 @@
-"""Statement import as a file stream.
+"""Statement import as a stream: every file once, each line judged when it arrives.
 
-Statement files land as Parquet files holding their lines in the ``statement_lines`` layout.
-Each micro-batch runs the same import as the batch job over its new lines, with two pieces of
-state that carry across batches:
+Identity of a line is its account, reference and credit flag. The state store keeps one status for
+each identity seen: that of the stored ledger and feed, loaded once when the stream starts, or the one
+that the first line left. So a batch looks up its own lines' identities and reads neither ledger, feed
+nor earlier results again, however long the stream has run.
 
-* lines already seen (by source file and row) are dropped by a streaming ``dropDuplicates``,
-  whose keys live in the RocksDB state store, so a replayed file is never imported twice and no
-  batch rescans what earlier batches imported;
-* the ledger appends log: together with the stored ledger it is the dedupe state, so the
-  first arrival of an (account, reference, credit flag) is added and later arrivals are
-  ``db_exists``.
+Two kinds of landing are read: whole statement files of any profiled bank (``statement_file_stream``),
+and Parquet files holding lines in the ``statement_lines`` layout (``statement_stream_import``). Files or
+lines that land again are dropped by a streaming ``dropDuplicates``.
 
 No watermark: lines of any date are accepted. Within a batch, arrival order is file time, then
 file, then row, as in the batch import. Every write is keyed by batch id (see ``state``), and the
-file source checkpoint makes a restart resume with the files not yet consumed.
+source's checkpoint makes a restart resume with the files not yet consumed.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tallyspark.operators import imports as I
+from tallyspark.operators.ledger import refund_postings_for
+from tallyspark.operators.statements import bank_of
 from tallyspark.plans.common import DEFAULT_YEAR
+from tallyspark.sources.landing import file_records, with_profile
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming.state import BATCH, BatchLog, run_available, use_rocksdb_state
 
@@ -44,13 +47,18 @@ LINE_SCHEMA = StructType(
     ]
 )
 
+FILE_SCHEMA = "account_id long, source_file string, file_ts timestamp, content string"
+HISTORY = """account_id long, source_file string, source_type string, run_ts timestamp, records_attempted long,
+records_imported long, records_skipped long, records_failed long, error_message string"""
+
 STREAM_RESULT_COLUMNS = [
     "account_id", "source_file", "row_no", "date", "description", "amount", "is_credit", "cc_reference_id",
     "category_id", "subcategory_id", "status",
 ]
 
 
-def read_statement_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def read_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream over landed statement lines (Parquet, oldest files first)."""
     r = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
@@ -58,6 +66,142 @@ def read_statement_files(spark: SparkSession, landing_dir: str, max_files_per_tr
     return r.parquet(landing_dir)
 
 
+def first_arrival_processor():
+    """``transformWithState`` processor keyed by buckets of line identities.
+
+    Its map state holds, for each identity, the status that its next line gets. Without one, the first
+    line by arrival order is added and leaves db_exists. Lines that are not ``tracked`` pass unjudged. At
+    most one line of each identity is held at a time. The class is defined inside this function so that
+    it travels to the executors by value.
+    """
+    from pyspark.sql import Row
+    from pyspark.sql.streaming import StatefulProcessor
+
+    arrival = I.ORDER_KEY
+
+    class FirstArrival(StatefulProcessor):
+        def init(self, handle):
+            self.known = handle.getMapState("known", "account_id long, ref string, is_credit boolean", "status string")
+
+        def handleInitialState(self, key, initialState, timerValues):
+            self.known.updateValue((initialState.account_id, initialState.ref, initialState.is_credit), (initialState.status,))
+
+        def handleInputRows(self, key, rows, timerValues):
+            known, first = {}, {}
+            for row in rows:
+                if not row.tracked:
+                    yield Row(line=row.line, status=None)
+                    continue
+                own = (row.account_id, row.ref, row.is_credit)
+                if own not in known:
+                    held = self.known.getValue(own)
+                    known[own] = held and held[0]
+                if known[own]:
+                    yield Row(line=row.line, status=known[own])
+                    continue
+                order, (least, line) = tuple(row.line[c] for c in arrival), first.get(own, (None, None))
+                if least and least < order:
+                    yield Row(line=row.line, status="db_exists")
+                    continue
+                first[own] = (order, row.line)
+                if least:
+                    yield Row(line=line, status="db_exists")
+            for own, (_, line) in first.items():
+                self.known.updateValue(own, ("db_exists",))
+                yield Row(line=line, status="added")
+
+        def close(self):
+            pass
+
+    return FirstArrival()
+
+
+def judged_lines(parsed: DataFrame, ledger: DataFrame, feed: DataFrame, buckets: int = 1024) -> DataFrame:
+    """A stream of parsed lines with the ``status`` of each line that has a reference and is no noise.
+
+    Identities share ``buckets``, since each key of a stateful operator costs a call of its own.
+    """
+    tracked = F.col("reason").isNull() & F.col("drop_reason").isNull() & F.col("import_ref").isNotNull()
+    identity = ["account_id", "ref", "is_credit"]
+    # Lines without an identity are dealt by their place.
+    ref = F.when(tracked, F.col("import_ref")).otherwise(F.concat_ws("#", "source_file", "row_no"))
+    dealt = F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
+    rows = parsed.select("account_id", ref.alias("ref"), "is_credit", tracked.alias("tracked"), F.struct(*parsed.columns).alias("line"))
+    known = I.ledger_keys(ledger).withColumn("status", F.lit("db_exists")).unionByName(I.feed_keys(feed).withColumn("status", F.lit("remote_exists")))
+    start = known.where("ref IS NOT NULL").groupBy(*identity).agg(F.min("status").alias("status"))
+    out = StructType([StructField("line", rows.schema["line"].dataType), StructField("status", StringType())])
+    keyed, start = rows.select("*", dealt), start.select("*", dealt)
+    judged = keyed.groupBy("bucket").transformWithState(first_arrival_processor(), out, "Append", "None", start.groupBy("bucket"))
+    return judged.select("line.*", "status")
+
+
+def file_history(lines: DataFrame) -> DataFrame:
+    """One row per file: what its import brought, what was skipped and what failed."""
+    tally = lambda cond: F.count(F.when((F.col("row_no") >= 0) & cond, 1))
+    failed = F.col("drop_reason").isNull() & F.col("status").isNull()
+    return lines.groupBy("account_id", "source_file").agg(
+        F.first(bank_of(F.col("source_file"))).alias("source_type"),
+        F.max("file_ts").alias("run_ts"),
+        tally(F.lit(True)).alias("records_attempted"),
+        tally(F.coalesce(F.col("status") == "added", F.lit(False))).alias("records_imported"),
+        tally(~failed & F.coalesce(F.col("status") != "added", F.lit(True))).alias("records_skipped"),
+        tally(failed).alias("records_failed"),
+    )
+
+
+def import_stream(lines: DataFrame, tables_dir: str, state_dir: str, name: str, default_year: int = DEFAULT_YEAR, profiled: bool = False) -> DataFrame:
+    """Import a stream of distinct lines as far as they have landed; returns every import result of the
+    stream so far. ``profiled`` says that the lines are ``file_records``.
+
+    Under ``state_dir``, each batch adds to ``import_results``, ``ledger_appends``, ``postings`` (charges),
+    ``refund_postings`` (credits), ``rejects`` (lines), ``postings_rejects`` and ``import_log`` (files).
+    """
+    spark = lines.sparkSession
+    use_rocksdb_state(spark)
+    t = Tables(spark, tables_dir)
+    parsed = I.parse_lines(lines, default_year, any_bank=profiled, distinct=True)
+    judged = judged_lines(parsed, t.ledger_rows, t.feed_expenses)
+
+    def outputs(own: DataFrame) -> dict[str, DataFrame]:
+        """What follows from import results."""
+        rows = I.statement_to_ledger(own)
+        posts = I.expense_postings(own, t.account_users)
+        return {
+            "ledger_appends": rows,
+            "postings": posts.where("NOT rejected"),
+            "postings_rejects": posts.where("rejected"),
+            "refund_postings": refund_postings_for(rows.where("is_refund"), t.account_users),
+            "rejects": own.where("status = 'error'"),
+        }
+
+    def imported(own: DataFrame) -> DataFrame:
+        return I.results_of(own.where("row_no >= 0"), lambda kept: kept, t.merchant_lookup, t.issuer_categories, t.category_rules, t.category_tree)
+
+    def history(own: DataFrame) -> DataFrame:
+        files = file_history(own)
+        if profiled:
+            return with_profile(files, t.bank_profiles).withColumnRenamed("reason", "error_message").drop("bank", "profile")
+        return files.withColumn("error_message", F.lit(None).cast("string"))
+
+    made = lambda table, schema: BatchLog(spark, f"{state_dir}/{table}", schema)
+    none = spark.createDataFrame([], judged.schema)
+    seen, results, files = made("lines", judged.schema), made("import_results", imported(none).schema), made("import_log", history(none).schema)
+    logs = {table: made(table, rows.schema) for table, rows in outputs(spark.createDataFrame([], results.schema).drop(BATCH)).items()}
+
+    def batch(fresh: DataFrame, batch_id: int) -> None:
+        seen.write(fresh, batch_id)
+        own = seen.read_batch(batch_id)
+        results.write(imported(own), batch_id)
+        # Small tables that do not depend on each other, so they are written side by side.
+        writes = [(files, history(own)), *[(logs[table], rows) for table, rows in outputs(results.read_batch(batch_id)).items()]]
+        with ThreadPoolExecutor(len(writes)) as pool:
+            for written in [pool.submit(log.write, rows, batch_id) for log, rows in writes]:
+                written.result()
+
+    run_available(judged.writeStream.outputMode("append").foreachBatch(batch), f"{state_dir}/checkpoint", name)
+    return results.read().drop(BATCH)
+
+
 def statement_stream_import(
     spark: SparkSession,
     landing_dir: str,
@@ -66,41 +210,34 @@ def statement_stream_import(
     default_year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Import the statement files that have landed since the last run; returns every import
-    result of the stream so far (one per line, by source file and row)."""
-    t = Tables(spark, tables_dir)
-
-    def run(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-        return I.import_results(
-            lines, ledger, t.feed_expenses, t.merchant_lookup, t.issuer_categories, t.category_rules,
-            t.category_tree, default_year,
-        )
-
-    key_cols = ["account_id", "cc_reference_id", "is_refund"]
-    empty_lines = spark.createDataFrame([], LINE_SCHEMA)
-    res_schema = run(empty_lines, t.ledger_rows.select(*key_cols)).schema
-    results = BatchLog(spark, f"{state_dir}/import_results", res_schema)
-    appends_schema = I.statement_to_ledger(spark.createDataFrame([], res_schema)).schema
-    appends = BatchLog(spark, f"{state_dir}/ledger_appends", appends_schema)
-    post_schema = I.expense_postings(spark.createDataFrame([], res_schema), t.account_users).schema
-    postings = BatchLog(spark, f"{state_dir}/postings", post_schema)
-    quarantine = BatchLog(spark, f"{state_dir}/rejects", res_schema)
-
-    def batch(fresh: DataFrame, batch_id: int) -> None:
-        known = t.ledger_rows.select(*key_cols).unionByName(appends.read(before=batch_id).select(*key_cols))
-        results.write(run(fresh, known), batch_id)
-        r = results.read_batch(batch_id)
-        appends.write(I.statement_to_ledger(r), batch_id)
-        postings.write(I.expense_postings(r, t.account_users).where(~F.col("rejected")), batch_id)
-        quarantine.write(r.where(F.col("status") == "error"), batch_id)
-
-    use_rocksdb_state(spark)
-    # Copies of a line (same file and row) are the same line: the first arrival is imported,
-    # later ones are dropped by the state store lookup.
-    lines = read_statement_files(spark, landing_dir, max_files_per_trigger).dropDuplicates(["source_file", "row_no"])
-    w = lines.writeStream.foreachBatch(batch)
-    run_available(w, f"{state_dir}/checkpoint", "statement_stream_import")
-    return results.read().drop(BATCH)
+    """Import the Parquet files of statement lines that have landed since the last run; returns every
+    import result of the stream so far (one per line, by source file and row)."""
+    # Copies of a line (same file and row) are the same line: the first arrival is imported.
+    lines = read_lines(spark, landing_dir, max_files_per_trigger).dropDuplicates(["source_file", "row_no"])
+    return import_stream(lines, tables_dir, state_dir, "statement_stream_import", default_year)
+
+
+def statement_file_stream(files: DataFrame, tables_dir: str, state_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Import whole statement files of every profiled bank that have landed since the last run; returns
+    every import result of the stream so far.
+
+    ``files`` is a stream of source_file, account_id, file_ts and content, such as
+    ``read_statement_files(..., stream=True)`` gives. A path that was imported once is never imported again.
+    """
+    t = Tables(files.sparkSession, tables_dir)
+    lines = file_records(files.dropDuplicates(["source_file"]), t.bank_profiles)
+    results = import_stream(lines, tables_dir, state_dir, "statement_file_stream", default_year, profiled=True)
+    at = I.IMPORT_COLUMNS.index("date")
+    return results.select(*I.IMPORT_COLUMNS[:at], "bank", *I.IMPORT_COLUMNS[at:])
+
+
+def import_history(spark: SparkSession, state_dir: str, source_type: str | None = None) -> DataFrame:
+    """The files imported so far, newest first, from the log that the import keeps under ``state_dir``;
+    of one bank only with a ``source_type``."""
+    log = spark.read.schema(HISTORY).parquet(f"{state_dir}/import_log")
+    if source_type:
+        log = log.where(F.col("source_type") == source_type.lower())
+    return log.drop(BATCH).orderBy(F.desc("run_ts"), "source_file")
 
 
 def stream_import_results(results: DataFrame) -> DataFrame:
