@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.matching import connected_components
 from .common import settled, slices, table, texts
+from .components import connected_components
 from .hashing import U, mix, sequence_hashes, word_hashes
 
 BLOCK = 2 << 20  # hashes of a bucket or cluster that meet in one task

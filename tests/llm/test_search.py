@@ -10,6 +10,7 @@ from dataclasses import replace
 
 import pytest
 
+from tallyspark.llm.components import connected_components
 from tallyspark.llm.ranking import Ranking, search
 from tallyspark.llm.spelling import spelling_variants, word_counts
 from tallyspark.llm.topk import Search, top_products
@@ -95,3 +96,14 @@ def test_word_counts(spark, docs, rows, no_docs):
     counted = Counter(w for _, text, *_ in rows for w in lowered(re.findall("[A-Za-zÀ-ÿ]+", text or "")))
     assert dict(word_counts(docs, 3, 4).collect()) == {w: n for w, n in counted.items() if n >= 3 and len(w) >= 4}
     assert word_counts(no_docs).count() == 0
+
+
+def test_connected_components_of_chains_stars_and_pairs(spark):
+    r = random.Random(5)
+    chain = r.sample(range(1000), 300)
+    links = [*zip(chain, chain[1:]), *[(2000, 2000 + i) for i in range(1, 50)], *[(3000 + i, 3049) for i in range(49)], (4001, 4000), (4001, 4000), (5000, 5000)]
+    r.shuffle(links)
+    want = {n: min(chain) for n in chain} | {2000 + i: 2000 for i in range(50)} | {3000 + i: 3000 for i in range(50)} | {4000: 4000, 4001: 4000}
+    df = spark.createDataFrame(links, "id_a long, id_b long").repartition(5)
+    assert sorted(connected_components(df).collect()) == sorted(want.items())
+    assert connected_components(df.limit(0)).count() == 0
