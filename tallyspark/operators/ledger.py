@@ -152,8 +152,8 @@ def ledger_append(ledger: DataFrame, batch: DataFrame) -> DataFrame:
     # Candidates without feed id can't be duplicates and stay out of the joins.
     unlinked = b.where("feed_id IS NULL")
     b = b.where("feed_id IS NOT NULL").join(existing, "feed_id", "left")
-    # Earlier rows of the batch, by id, that carry the same feed id (rejected rows included).
-    firsts = b.where(F.col("feed_id").isNotNull()).groupBy("feed_id").agg(F.min("id").alias("_first_id"))
+    # The first row of the batch, by id, that can be appended with a feed id makes the others its duplicates.
+    firsts = b.where(F.col("_missing").isNull()).groupBy("feed_id").agg(F.min("id").alias("_first_id"))
     b = b.join(firsts, "feed_id", "left").unionByName(unlinked, allowMissingColumns=True)
     dup = F.col("feed_id").isNotNull() & (F.coalesce(F.col("_in_ledger"), F.lit(False)) | (F.col("id") != F.col("_first_id")))
     outcome = F.when(F.col("_missing").isNotNull(), "rejected_missing").when(dup, "rejected_duplicate").otherwise("appended")

@@ -1,7 +1,7 @@
 """Month close: sync the ledger with the feed, import landed statements, sync again, export the
 year and publish the monthly summaries, as one run over shared DataFrames.
 
-Each step's ledger is written as a new version and read back before the next step, so the
+Each step writes the years of the ledger that it touches and the next one reads them back, so the
 plan of a later step never recomputes an earlier one and a lost executor only repeats the step
 it was in. The run returns one row per account and step with the number of rows the step
 touched. Running the close again on its own outputs changes nothing: the second sync finds
@@ -20,23 +20,17 @@ from tallyspark.operators import feed as FD
 from tallyspark.operators import imports as I
 from tallyspark.operators import ledger as L
 from tallyspark.operators import reports as R
-from tallyspark.operators import sync as SY
 from tallyspark.plans.common import DEFAULT_YEAR, now_utc, year_window
-from tallyspark.sources.state import commit
+from tallyspark.plans.feed import sync_rows
+from tallyspark.plans.statements import write_import
+from tallyspark.sources.state import commit, in_years, without_years, year_of_row
 from tallyspark.sources.storage import append_to, write_version
 from tallyspark.sources.tables import Tables
 
 
-def _store_ledger(df: DataFrame, out_dir: str | None) -> DataFrame:
-    return write_version(df.withColumn("year", F.year("date")), "ledger", out_dir, partition_by=["year"]).drop("year")
-
-
-def sync_ledger(flat: DataFrame, ledger: DataFrame, start: dt.date, end: dt.date, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(change set, new ledger) of one sync of ``ledger`` against the flattened feed snapshot."""
-    links = FD.link_postings_to_feed(ledger, flat)
-    linked = SY.link_feed_ids(ledger, links)
-    changes = SY.sync_changes(flat, linked, start, end)
-    return changes, SY.apply_sync(linked, flat, changes, run_ts)
+def _with_years(ledger: DataFrame, rows: DataFrame, years: list[int], out_dir: str | None) -> DataFrame:
+    """``ledger`` with the rows of some years replaced; only these are written."""
+    return without_years(ledger, years).unionByName(write_version(rows, "ledger", out_dir)) if years else ledger
 
 
 def monthly_close(
@@ -57,36 +51,35 @@ def monthly_close(
     start, end = year_window(year)
 
     flat = write_version(FD.flatten_shares(FD.current_expenses(t.feed_expenses), t.account_users), "feed_snapshot", out_dir)
-    changes1, ledger1 = sync_ledger(flat, t.ledger_rows, start, end, run_ts)
-    changes1 = write_version(changes1, "sync_changes", out_dir)
-    ledger1 = _store_ledger(ledger1, out_dir)
+    changes1, rows, years = sync_rows(t.ledger_rows, flat, start, end, run_ts, out_dir)
+    ledger1 = _with_years(t.ledger_rows, rows, years, out_dir)
 
+    parsed = write_version(I.parse_lines(t.statement_lines, default_year), "statement_parsed", out_dir)
     results = I.import_results(
         t.statement_lines, ledger1, t.feed_expenses, t.merchant_lookup, t.issuer_categories, t.category_rules,
-        t.category_tree, default_year,
+        t.category_tree, default_year, parsed,
     )
-    results = write_version(results, "import_results", out_dir)
-    posts = I.expense_postings(results, t.account_users)
-    write_version(posts.where(~F.col("rejected")), "postings_outbox", out_dir)
-    write_version(posts.where(F.col("rejected")), "postings_rejects", out_dir)
-    ledger2 = _store_ledger(ledger1.unionByName(I.appended_ledger_rows(results, ledger1, run_ts)), out_dir)
+    results = write_import(Tables(spark, tables_dir), t.statement_lines, parsed, results, default_year, out_dir, run_ts)["results"]
+    appended = write_version(I.appended_ledger_rows(results, ledger1, run_ts), "ledger", out_dir)
+    ledger2 = ledger1.unionByName(appended)
+    new_years = [r["year"] for r in appended.select(year_of_row().alias("year")).distinct().collect()]
 
-    changes2, ledger3 = sync_ledger(flat, ledger2, start, end, run_ts)
-    changes2 = write_version(changes2, "sync_changes", out_dir)
-    ledger3 = _store_ledger(ledger3, out_dir)
+    changes2, rows, again = sync_rows(ledger2, flat, start, end, run_ts, out_dir)
+    ledger3 = _with_years(ledger2, rows, again, out_dir)
 
     proj = L.export_projection(ledger3, t.account_users, year)
     exported = write_version(L.export_delta(proj, t.export_marks).withColumn("year", F.lit(year)), "export", out_dir, partition_by=["year"])
     marks = L.export_marks_for(exported, run_ts)
     append_to(marks, "export_marks", out_dir)
-    ledger4 = _store_ledger(L.mark_written(ledger3, exported, year), out_dir)
+    ledger4 = _with_years(ledger3, L.mark_written(in_years(ledger3, [year]), exported, year), [year], out_dir)
 
     summary = write_version(R.monthly_summary(R.analysis_base(ledger4, year)), "monthly_summary", out_dir)
     published = R.upsert_published(t.published_months, summary, year, run_ts)
     others = t.published_months.where(~F.col("year_month").startswith(f"{year}-")).select(*R.PUBLISHED_COLUMNS)
     published = write_version(others.unionByName(published), "published_months", out_dir)
     if state_dir:
-        commit(spark, state_dir, replaced={"ledger_rows": ledger4, "published_months": published}, added={"export_marks": marks})
+        touched_years = sorted({year, *years, *new_years, *again})
+        commit(spark, state_dir, {"published_months": published}, {"export_marks": marks}, {"ledger_rows": (ledger4, touched_years)})
 
     def counted(df: DataFrame, step: str, cond=None) -> DataFrame:
         d = df if cond is None else df.where(cond)

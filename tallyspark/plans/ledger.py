@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import ledger as L
 from tallyspark.operators import matching as M
 from tallyspark.plans.common import DEFAULT_YEAR, now_utc
-from tallyspark.sources.state import commit
+from tallyspark.sources.state import commit, in_years, year_of_row
 from tallyspark.sources.storage import append_to, new_version_path, write_version
 from tallyspark.sources.tables import Tables
 
@@ -89,11 +89,10 @@ def export_projection(spark: SparkSession, tables_dir: str, year: int = DEFAULT_
 
 def _marked(t: Tables, published: DataFrame, year: int, out_dir: str | None, marks: DataFrame | None = None) -> None:
     """Mark exported rows written, in the state folder if there is one, together with the export marks."""
-    ledger = L.mark_written(t.ledger_rows, published, year)
-    if t.state_dir:
-        commit(t.spark, t.state_dir, replaced={"ledger_rows": ledger}, added={"export_marks": marks} if marks is not None else None)
-    else:
-        _write_ledger(ledger, out_dir)
+    # An export holds rows of its year alone.
+    rows = L.mark_written(in_years(t.ledger_rows, [year]), published, year)
+    state_dir = t.state_dir or new_version_path(t.spark, "ledger_state", out_dir)
+    commit(t.spark, state_dir, added={"export_marks": marks} if marks is not None else None, years={"ledger_rows": (rows, [year])})
 
 
 def export_unwritten(
@@ -162,7 +161,7 @@ def monthly_export_rounds(
         new = write_version(new.withColumn("year", F.lit(year)).repartition("account_id"), "export", out_dir, partition_by=["year", "account_id"])
         commit(spark, state_dir, added={"export_marks": L.export_marks_for(new, stamp)})
         exported = exported.unionByName(new.drop("year"))
-    commit(spark, state_dir, replaced={"ledger_rows": L.mark_written(t.ledger_rows, exported, year)})
+    commit(spark, state_dir, years={"ledger_rows": (L.mark_written(in_years(t.ledger_rows, [year]), exported, year), [year])})
     return exported.select("account_id", "ledger_id", "round", "feed_id", "date", "amount", "description", "fingerprint")
 
 
@@ -192,21 +191,32 @@ def patch_ledger(
     patches: DataFrame,
     run_ts: dt.datetime | None = None,
     out_dir: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Apply a sparse patch table (id, patch_seq, amount, description, date, category,
-    subcategory, feed_id, deleted) to the stored ledger and write the patched version."""
-    ledger = Tables(spark, tables_dir).ledger_rows
-    patched = _write_ledger(L.ledger_patch(ledger, patches, run_ts or now_utc()), out_dir)
-    return patched.select(*PATCH_OUTPUT)
+    subcategory, feed_id, deleted) to the stored ledger and return the whole patched ledger.
+
+    Only the years that patches touch are written, to ``state_dir`` or a new state folder."""
+    state_dir = state_dir or new_version_path(spark, "ledger_state", out_dir)
+    ledger = Tables(spark, tables_dir, state_dir).ledger_rows
+    dates = ledger.join(patches.select("id"), "id", "left_semi").select("date").union(patches.where("date IS NOT NULL").select("date"))
+    years = [r["year"] for r in dates.select(year_of_row().alias("year")).distinct().collect()]
+    commit(spark, state_dir, years={"ledger_rows": (L.ledger_patch(in_years(ledger, years), patches, run_ts or now_utc()), years)})
+    return Tables(spark, tables_dir, state_dir).ledger_rows.select(*PATCH_OUTPUT)
 
 
-def append_ledger_rows(spark: SparkSession, tables_dir: str, batch: DataFrame, out_dir: str | None = None) -> DataFrame:
+def append_ledger_rows(
+    spark: SparkSession, tables_dir: str, batch: DataFrame, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Append candidate rows to the stored ledger; rows lacking required fields or repeating a
-    feed id are written to the rejects with their reason. Returns one outcome per candidate."""
-    ledger = Tables(spark, tables_dir).ledger_rows
+    feed id are written to the rejects with their reason. Returns one outcome per candidate.
+
+    Only the new rows are written, to ``state_dir`` or a new state folder."""
+    state_dir = state_dir or new_version_path(spark, "ledger_state", out_dir)
+    ledger = Tables(spark, tables_dir, state_dir).ledger_rows
     decided = write_version(L.ledger_append(ledger, batch), "ledger_append_outcomes", out_dir)
     appended = L.with_append_defaults(decided.where(F.col("outcome") == "appended")).select(*ledger.columns)
-    _write_ledger(ledger.unionByName(appended), out_dir)
+    commit(spark, state_dir, added={"ledger_rows": appended})
     write_version(decided.where(F.col("outcome") != "appended"), "ledger_append_rejects", out_dir)
     return decided.select("id", "outcome", "reason")
 

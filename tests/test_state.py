@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import close, landing, ledger, review, statements
+from tallyspark.plans import close, feed, landing, ledger, review, statements
 from tallyspark.sources.tables import Tables
 
 
@@ -80,3 +81,35 @@ def test_second_close_imports_and_exports_nothing(spark, small_dir, state):
     steps = [{r.step: r.n for r in close.monthly_close(spark, small_dir, state_dir=state).groupBy("step").agg(F.sum("rows").alias("n")).collect()} for _ in range(2)]
     assert steps[0]["import"] > 0 and steps[0]["export"] > 0
     assert "import" not in steps[1] and "export" not in steps[1]
+
+
+def test_writers_replace_only_the_years_they_touch(spark, small_dir, state):
+    window = dt.date(2020, 1, 1), dt.date(2026, 12, 31)
+    ledger_now = lambda: Tables(spark, small_dir, state).ledger_rows
+    written = lambda run: {r["year"] for r in spark.read.parquet(f"{state}/log").where(F.col("run") == run).collect()}
+    before = ledger_now().count()
+    first = feed.ledger_sync(spark, small_dir, *window, state_dir=state)
+    assert ledger_now().count() == before + first.where("change = 'inserted'").count()
+    # A row of 2023 is edited and dated into 2031; the next sync puts it right again.
+    row = ledger_now().where("year(date) = 2023 AND feed_id IS NOT NULL AND deleted_at IS NULL").orderBy("id").first()
+    fields = "amount decimal(18,2), description string, category string, subcategory string, feed_id long, deleted boolean"
+    patches = spark.createDataFrame([(row["id"], 1, dt.date(2031, 5, 5), *[None] * 6)], f"id long, patch_seq int, date date, {fields}")
+    before = ledger_now().count()
+    ledger.patch_ledger(spark, small_dir, patches, state_dir=state)
+    assert written(2) == {2023, 2031}
+    assert ledger_now().count() == before and ledger_now().where("date = '2031-05-05'").count() == 1
+    changes = feed.ledger_sync(spark, small_dir, *window, state_dir=state).where("change <> 'unchanged'").collect()
+    assert [(c["feed_id"], c["change"], c["changed_fields"]) for c in changes] == [(row["feed_id"], "updated", ["date"])]
+    assert written(3) == {2023, 2031}
+    assert ledger_now().count() == before and ledger_now().where("year(date) = 2031").isEmpty()
+
+
+def test_a_rejected_candidate_makes_no_duplicate(spark, small_dir, state):
+    rows = Tables(spark, small_dir).ledger_rows.limit(3)
+    batch = rows.withColumn("id", F.monotonically_increasing_id() + 10**15).withColumn("feed_id", F.lit(10**15))
+    least = batch.agg(F.min("id")).first()[0]
+    batch = batch.withColumn("merchant", F.when(F.col("id") > least, "shop"))
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    outcomes = ledger.append_ledger_rows(spark, small_dir, batch, state_dir=state).orderBy("id").collect()
+    assert [r["outcome"] for r in outcomes] == ["rejected_missing", "appended", "rejected_duplicate"]
+    assert Tables(spark, small_dir, state).ledger_rows.where(F.col("feed_id") == 10**15).count() == 1
