@@ -272,3 +272,27 @@ def taxonomy_matrix(tree: DataFrame) -> DataFrame:
     ranked = tree.withColumn("position", F.row_number().over(w) - 1)
     m = ranked.groupBy("position").pivot("category_name", parents).agg(F.first("subcategory_name"))
     return m.select("position", *[F.coalesce(F.col(p), F.lit("")).alias(p) for p in parents]).orderBy("position")
+
+
+def categorization_quality(categorized: DataFrame, matches: DataFrame, current: DataFrame) -> DataFrame:
+    """How often each tier's category is the one that the same purchase has in the feed.
+
+    ``matches`` links lines to feed expenses by reference. A line is judged if its expense has a category
+    other than General.
+    """
+    final = strip_ws(F.col("category"))
+    given = current.select(F.col("id").alias("feed_id"), F.when(~final.isin("", "General"), final).alias("final"))
+    judged = matches.where("method = 'reference'").join(given, "feed_id").select("source_file", "row_no", "final")
+    group = ["matched_in", "category_name", "subcategory_name"]
+    # Counted per pair of given and final category first, which leaves few rows.
+    pairs = categorized.join(judged, ["source_file", "row_no"], "left").groupBy(*group, "final").agg(F.count(F.lit(1)).alias("n"))
+    right = F.coalesce(strip_ws(F.col("subcategory_name")) == F.col("final"), F.lit(False))
+    wrong = F.col("final").isNotNull() & ~right
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+    out = pairs.groupBy(*group).agg(
+        F.sum("n").alias("lines"),
+        total(F.col("final").isNotNull()).alias("judged"),
+        total(right).alias("correct"),
+        F.min(F.when(wrong, F.struct((-F.col("n")).alias("order"), "final")))["final"].alias("confused_with"),
+    )
+    return out.select(*group, "lines", "judged", "correct", F.try_divide("correct", "judged").alias("accuracy"), "confused_with")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import reports as R
+from tallyspark.operators.recurring import recurring_charges as recurring
 from tallyspark.sources.tables import Tables
 
 DEFAULT_YEAR = 2025
@@ -100,3 +101,8 @@ def report_publish(
     others = t.published_months.where(~F.col("year_month").startswith(f"{year}-")).select(*R.PUBLISHED_COLUMNS)
     stored = write_version(others.unionByName(fresh), "published_months", out_dir)
     return stored.where(F.col("year_month").startswith(f"{year}-"))
+
+
+def recurring_charges(spark: SparkSession, tables_dir: str, min_months: int = 3) -> DataFrame:
+    """Subscriptions and the like, with what they cost and whether they still run."""
+    return recurring(Tables(spark, tables_dir).ledger_rows, min_months)

@@ -286,3 +286,45 @@ WITH a AS (
 )
 SELECT *, (actual - prorated)::DECIMAL(18,2) AS burn, actual - prorated <= 0 AS on_track FROM j
 """
+
+_MERCHANT = f"lower(CASE WHEN coalesce({_trim('description')}, '') = '' THEN {_trim('merchant')} ELSE {_trim('description')} END)"
+
+RECURRING_CHARGES_SQL = f"""
+WITH m AS (
+  SELECT account_id, {_MERCHANT} AS merchant, year(date) * 12 + month(date) - 1 AS m,
+    sum(abs(coalesce(raw_amount, amount))) AS spent, count(*) AS n
+  FROM ledger_rows
+  WHERE deleted_at IS NULL AND NOT is_refund
+    AND NOT coalesce(regexp_matches(lower(description), 'payment|autopay|thank you|settle'), false)
+  GROUP BY ALL
+), starts AS (
+  SELECT a.* FROM m a LEFT JOIN m b ON a.account_id = b.account_id AND a.merchant = b.merchant AND a.m = b.m + 1 WHERE b.m IS NULL
+), runs AS (
+  SELECT m.*, (SELECT max(s.m) FROM starts s WHERE s.account_id = m.account_id AND s.merchant = m.merchant AND s.m <= m.m) AS first FROM m
+)
+SELECT r.account_id, merchant, printf('%04d-%02d', first // 12, first % 12 + 1) AS first_month,
+  printf('%04d-%02d', max(m) // 12, max(m) % 12 + 1) AS last_month, count(*)::INT AS months, sum(n)::BIGINT AS charges,
+  sum(spent)::DECIMAL(18,2) AS total, min(spent)::DECIMAL(18,2) AS lowest, max(spent)::DECIMAL(18,2) AS highest,
+  arg_max(spent, m)::DECIMAL(18,2) AS last_amount, max(m) >= any_value(l.latest) - 1 AS active
+FROM runs r JOIN (SELECT account_id, max(m) AS latest FROM m GROUP BY ALL) l ON r.account_id = l.account_id
+GROUP BY r.account_id, merchant, first HAVING count(*) >= 3
+"""
+
+LEDGER_RECATEGORIZE_SQL = f"""
+WITH tree AS (
+  SELECT category_name, subcategory_name, min(subcategory_id) AS subcategory_id, arg_min(category_id, subcategory_id) AS category_id
+  FROM category_tree GROUP BY ALL
+), said AS (
+  SELECT seq, account_id, lower({_trim('description')}) AS k, lower({_trim('action')}) AS act,
+    CASE WHEN act = 'corrected' THEN corrected_category ELSE category_name END AS c,
+    CASE WHEN act = 'corrected' THEN corrected_subcategory ELSE subcategory_name END AS s
+  FROM review_feedback
+), won AS (
+  SELECT said.*, tree.category_id, tree.subcategory_id FROM said JOIN tree ON c = tree.category_name AND s = tree.subcategory_name
+  WHERE act IN ('approved', 'corrected') QUALIFY row_number() OVER (PARTITION BY account_id, k ORDER BY seq DESC) = 1
+)
+SELECT l.id AS ledger_id, l.account_id, seq, l.category AS old_category, l.subcategory AS old_subcategory, won.category_id, c AS category,
+  won.subcategory_id, s AS subcategory, feed_id IS NOT NULL AS in_feed
+FROM (SELECT *, {_MERCHANT} AS k FROM ledger_rows WHERE deleted_at IS NULL) l JOIN won ON l.account_id = won.account_id AND l.k = won.k
+WHERE l.category IS DISTINCT FROM c OR l.subcategory IS DISTINCT FROM s
+"""

@@ -241,3 +241,13 @@ def merchant_category_classifier(spark: SparkSession, tables_dir: str, default_y
     return K.predict(model, misses).select(
         "account_id", "source_file", "row_no", "merchant", "category", "subcategory", "probability"
     )
+
+
+def categorization_quality(spark: SparkSession, tables_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Accuracy of each categorisation tier, judged by the feed."""
+    from tallyspark.operators.matching import match_expenses_fuzzy as fuzzy
+
+    t = Tables(spark, tables_dir)
+    kept, current = I.kept_from_parsed(I.parsed_lines(t.statement_lines, default_year)), current_expenses(t.feed_expenses)
+    categorized = C.categorize(kept, t.merchant_lookup, t.issuer_categories, t.category_rules, t.category_tree)
+    return C.categorization_quality(categorized, fuzzy(kept, current), current)

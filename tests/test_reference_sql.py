@@ -29,6 +29,8 @@ PAIRS = {
     "refund_rate_by_merchant": (ledger.refund_rate_by_merchant, reports_sql.REFUND_RATE_BY_MERCHANT_SQL),
     "learn_merchant_lookup": (ledger.learn_merchant_lookup, reports_sql.LEARN_MERCHANT_LOOKUP_SQL),
     "budget_burn_rate": (reports.budget_burn_rate, reports_sql.BUDGET_BURN_RATE_SQL),
+    "recurring_charges": (reports.recurring_charges, reports_sql.RECURRING_CHARGES_SQL),
+    "ledger_recategorize": (review.ledger_recategorize, reports_sql.LEDGER_RECATEGORIZE_SQL),
     "expense_feed_scan": (feed.expense_feed_scan, feed_sql.EXPENSE_FEED_SCAN_SQL),
     "flatten_expense_shares": (feed.flatten_expense_shares, feed_sql.FLATTEN_EXPENSE_SHARES_SQL),
     "feed_balances": (feed.feed_balances, feed_sql.FEED_BALANCES_SQL),
