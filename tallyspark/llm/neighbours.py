@@ -5,8 +5,9 @@ the smallest angle. A rotation learned on a bounded sample (principal axes, then
 signs and the best rotation to them) turns each into a 64-bit code whose Hamming distances follow
 the angles. Codes are split into four substrings, each with a sorted index. All codes within
 4 * (r + 1) - 1 bits of a query's match it in some substring within r bits, so probing those entries
-finds them all; r grows until no farther code is likely to hold a nearer vector. What is found is
-ranked by exact inner products.
+finds them all; r grows until no farther code is likely to hold a nearer vector. Where r asks for more
+probes than a look at every code of the block is worth, the codes within the same distance are found by
+that look. What is found is ranked by exact inner products.
 
 Vectors and queries are dealt into blocks of bounded size, and every pair of blocks is one group of
 work. That holds however alike the vectors are.
@@ -25,6 +26,7 @@ from .common import settled, table
 
 BITS, PARTS = 64, 4
 PART_BITS = BITS // PARTS
+PROBE = 32  # codes that can be compared directly in the time that one probe takes
 #: By weight, the 16-bit masks that flip so many bits.
 MASKS = [np.array([m for m in range(1 << PART_BITS) if m.bit_count() == r], np.uint16) for r in range(PART_BITS + 1)]
 
@@ -87,8 +89,11 @@ def nearest(index: Index, ids: np.ndarray, x: np.ndarray, query: tuple[int, np.n
     seen, rows, scores = np.zeros(len(ids), bool), np.empty(0, int), np.empty(0)
     length = np.sqrt((q * q).sum())
     for r in range(PART_BITS + 1):
-        new = index.matches(code, r)
-        new = np.unique(new[~seen[new]])
+        if PARTS * len(MASKS[r]) * PROBE < len(ids):
+            new = index.matches(code, r)
+            new = np.unique(new[~seen[new]])
+        else:
+            new = np.flatnonzero((np.bitwise_count(index.codes ^ code) < PARTS * (r + 1)) & ~seen)
         seen[new] = True
         new = new[ids[new] != own_id]
         # One sum per row, so equal vectors get equal products.
