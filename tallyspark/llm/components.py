@@ -1,7 +1,7 @@
 """Connected components of links between documents, with one shuffle for each round.
 
-All links of a node meet in one task, which joins whatever hangs together there and links each node to the
-smallest of its group. Every round at least halves the longest way between two nodes of a component, so
+Tasks first reduce their links to as few as connect the same nodes. Then all links of a node meet in one task,
+which joins whatever hangs together there and links each node to the smallest of its group. Every round at least halves the longest way between two nodes of a component, so
 even long chains take few rounds. They end when each node's only link leads to its component's smallest.
 """
 
@@ -34,14 +34,27 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of a task's links (first two columns), and both ends of each link as places among them."""
+    parts = list(batches)
+    sides = [np.asarray(x.column(i)) for i in (0, 1) for x in parts]
+    nodes, at = np.unique(np.concatenate([np.zeros(0, np.int64), *sides]), return_inverse=True)
+    return nodes, at[: len(at) // 2], at[len(at) // 2 :]
+
+
+def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task's links connect, as few links ``u``, ``v`` in both directions."""
+    nodes, a, b = numbered(batches)
+    label = smallest_linked(a, b, len(nodes))
+    linked = np.flatnonzero(label != np.arange(len(nodes)))
+    ends = nodes[label[linked]], nodes[linked]
+    for u, v in (ends, ends[::-1]):
+        yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+
 def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``id_a`` (the smaller), ``id_b`` and ``open`` of the links that stand for a task's links ``u``, ``v``."""
-    sides = [(np.asarray(x.column("u")), np.asarray(x.column("v"))) for x in batches if x.num_rows]
-    if not sides:
-        return
-    u, v = (np.concatenate(x) for x in zip(*sides))
-    nodes, at = np.unique(np.concatenate([u, v]), return_inverse=True)
-    a, b = at[: len(u)], at[len(u) :]
+    nodes, a, b = numbered(batches)
     label = smallest_linked(a, b, len(nodes))
     # All links of u are here. A u with a smaller neighbour and another one besides is no star's leaf.
     low, high = np.full(len(nodes), len(nodes)), np.full(len(nodes), -1)
@@ -57,13 +70,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for every node of ``links`` (``id_a``, ``id_b``)
     that is linked with another one."""
     links = settled(links.where("id_a <> id_b").select("id_a", "id_b"))
-    size = links.count()
-    while True:
-        few = links.coalesce(size // ROWS_EACH + 1)
-        ways = few.select(F.inline(F.array(F.struct(F.col("id_a").alias("u"), F.col("id_b").alias("v")), F.struct(F.col("id_b").alias("u"), F.col("id_a").alias("v")))))
-        links = settled(ways.repartition("u").mapInArrow(joined, "id_a long, id_b long, open boolean"))
+    size, unfinished = links.count(), True
+    while unfinished:
+        few = links.select("id_a", "id_b").coalesce(size // ROWS_EACH + 1)
+        links = settled(few.mapInArrow(both_ways, "u long, v long").repartition("u").mapInArrow(joined, "id_a long, id_b long, open boolean"))
         size, unfinished = links.agg(F.count("*"), F.max("open")).first()
-        if not unfinished:
-            break
-    ends = links.coalesce(size // ROWS_EACH + 1).select(F.inline(F.array(F.struct(F.col("id_b").alias("node"), F.col("id_a").alias("label")), F.struct(F.col("id_a").alias("node"), F.col("id_a").alias("label")))))
-    return ends.groupBy("node").agg(F.min("label").alias("label"))
+    ends = links.select(F.col("id_b").alias("node"), F.col("id_a").alias("label"))
+    return ends.union(links.select("id_a", "id_a")).groupBy("node").agg(F.min("label").alias("label"))
