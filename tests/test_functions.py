@@ -30,34 +30,21 @@ def _one_col(spark, values, expr, schema="v string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-def test_clean_merchant_examples(spark):
-    raw = [
-        "HOLLOW PINE AIR   800-555-0100        TX",
-        "SP TIN SPOON CUTLERY   RIVERTON       CA",
-        "GglPay MOONREEL     DOVER               TX",
-        "QUICKSTEP SPORTWEAR (877)555-0101       CA",
-        "SP NORTH BAKERY   PORTLAND   OR",
-        "JOE'S 7-ELEVEN",
-        "ACME *AUTO 555-010-0199 DC",
-        "PayPal *STEAM GAMES",
-        "sq *corner cafe",
-        None,
-        "",
-    ]
-    got = _one_col(spark, raw, clean_merchant)
-    assert got == [
-        "Hollow Pine Air",
-        "Tin Spoon Cutlery",
-        "Moonreel",
-        "Quickstep Sportwear",
-        "North Bakery",
-        "Joe'S 7-Eleven",
-        "Acme *Auto 555-010-0199",
-        "Steam Games",
-        "Corner Cafe",
-        None,
-        "",
-    ]
+def test_clean_merchant_takes_each_step_in_order(spark):
+    cases = {
+        "SP \tOAKROOT BOOKS": "Oakroot Books",
+        "gglpay lanternfish": "Lanternfish",
+        "PAYPAL*velvet-owl": "Velvet-Owl",
+        "Sq  * 12th st. diner": "12Th St. Diner",
+        "tall pines \t motel": "Tall Pines",
+        "marble arch toys 212-555-0188": "Marble Arch Toys",
+        "marble arch toys (212) 555-0188 NY": "Marble Arch Toys (212) 555-0188",  # the phone is not last
+        "one\u00a0two ca": "One Two Ca",
+        "SQ * SP one OK": "Sp One",
+        "": "",
+        None: None,
+    }
+    assert _one_col(spark, list(cases), clean_merchant) == list(cases.values())
 
 
 def test_python_title_capitalises_after_any_non_letter(spark):
