@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from tallyspark.operators.matching import connected_components, duplicate_clusters, near_duplicates
+from tallyspark.operators.matching import connected_components, duplicate_clusters, duplicate_links, near_duplicates
 from tallyspark.sources.tables import Tables
 
 
@@ -166,3 +166,13 @@ def test_fuzzy_amount_match_against_brute_force(spark):
         close = [f for f in feed if abs(f[3] - amt) <= max(abs(f[3]), abs(amt)) * D("0.00001")]
         best = min(close, key=lambda f: f[0])[0] if close else None
         assert got[row_no] == best, (amt, close)
+
+
+def test_equal_rows_give_as_many_links_as_rows(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "1L AS account_id", "'Kiosk' AS merchant", "date_add(date'2025-03-01', CAST(id % 2 * 2 AS INT)) AS date",
+        "CAST(3 AS DECIMAL(18,2)) AS amount", "CAST(NULL AS TIMESTAMP) AS deleted_at",
+    )
+    assert duplicate_links(rows).count() == 19_999
+    clusters = duplicate_clusters(rows)
+    assert clusters.where("cluster_id = 0 AND cluster_size = 20000").count() == clusters.count() == 20_000
