@@ -4,16 +4,18 @@ Documents are range-partitioned by ``doc_id``, so the files in order hold all do
 ascending order. Each task writes one file under a name of its own attempt; only files that a
 finished task reports belong to the data set, so retried or repeated tasks do no harm.
 
-A file holds, little-endian: the magic ``TOKENS01``, six 64-bit numbers (documents, ids, low bits
-l, bytes of the low part, bytes of the high part, bytes of the doc ids), the low part, the high
-part, the samples for select, the doc ids (64-bit) and the ids (32-bit). Boundary i is the number
-of ids before document i; its low l bits are packed one after another, and its upper part u sets
-bit u + i of the high part.
+A file begins with the magic ``TOKENS02`` and the ids, which take 16 bits each if the vocabulary
+fits and 32 otherwise. They are written as they are made. Behind them stand the boundaries: the low
+part, the high part, the samples for select, the doc ids (64-bit), and last six 64-bit numbers
+(documents, bytes of an id, low bits l, bytes of the low part, bytes of the high part, bytes of the
+samples). All numbers are little-endian. Boundary i is the number of ids before document i; its low l bits
+are packed one after another, and its upper part u sets bit u + i of the high part.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,8 +30,12 @@ from pyspark.sql import functions as F
 
 from .common import settled, shared_folder, slices, table, texts
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
+FOOTER = 48  # bytes
 SAMPLE = 512  # every so many documents, the file says where the high part's bit stands
+# How lower-case word vocabularies cut ASCII text before they look for tokens.
+PIECE = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+PLAIN = re.compile(rb"[!-;=-~]+")  # visible ASCII but "<", with which the names of special tokens begin
 
 
 @dataclass
@@ -67,42 +73,60 @@ class EliasFano:
         window = int.from_bytes(self.low[first // 8 : (first + self.low_bits + 7) // 8].tobytes(), "little")
         return upper << self.low_bits | window >> first % 8 & (1 << self.low_bits) - 1
 
-    def all(self) -> np.ndarray:
-        upper = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.n] - np.arange(self.n)
-        bits = np.unpackbits(self.low, count=self.n * self.low_bits, bitorder="little").reshape(self.n, self.low_bits)
-        low = (bits.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1) if self.low_bits else 0
-        return (upper << self.low_bits) + low
+    def block(self, first: int) -> np.ndarray:
+        """The values from ``first``, a multiple of ``SAMPLE``, to the next such one, both included."""
+        count, start = min(SAMPLE + 1, self.n - first), int(self.samples[first // SAMPLE])
+        end = int(self.samples[first // SAMPLE + 1]) + 1 if count > SAMPLE else 8 * len(self.high)
+        bits = np.unpackbits(self.high[start // 8 : -(-end // 8)], bitorder="little")[start % 8 :]
+        upper = np.flatnonzero(bits)[:count] + start - np.arange(first, first + count)
+        at = first * self.low_bits
+        low = np.unpackbits(self.low[at // 8 : (at + count * self.low_bits + 7) // 8], bitorder="little")[at % 8 :]
+        low = low[: count * self.low_bits].reshape(count, self.low_bits).astype(np.int64)
+        return (upper << self.low_bits) + (low << np.arange(self.low_bits)).sum(axis=1)
 
 
 class Encoder:
     """Ids of whole texts. With ``by_word`` it encodes each different word once and looks up the rest.
 
-    That is only for tokenizers whose result for a text is that of its words one after another,
-    white space apart. It remembers up to about ``words`` words, then starts anew.
+    That is only for tokenizers that lower-case a text, cut it by ``PIECE`` and encode each piece alone.
+    The model is then asked for the pieces of plain words; other words go through the whole tokenizer.
+    Words are remembered until they hold ``word_bytes``; then it starts anew.
     """
 
-    def __init__(self, path: str, by_word: bool, words: int = 1_000_000):
+    def __init__(self, path: str, by_word: bool, word_bytes: int = 4 << 20):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.by_word, self.words = Tokenizer.from_file(path), by_word, words
+        self.tokenizer, self.by_word, self.word_bytes = Tokenizer.from_file(path), by_word, word_bytes
+        self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.flat, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
+        self.pieces: dict[bytes, list[int]] = {}
+        self.held = 0
+        self.flat, self.sizes = np.empty(0, self.dtype), np.empty(0, np.int64)
+
+    def piece(self, piece: bytes) -> list[int]:
+        if piece not in self.pieces:
+            self.pieces[piece] = [x.id for x in self.tokenizer.model.tokenize(piece.decode())]
+        return self.pieces[piece]
+
+    def whole(self, batch: list[bytes]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in batch], add_special_tokens=False)]
 
     def ids(self, batch: list[bytes | None]) -> list[np.ndarray]:
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast([(x or b"").decode() for x in batch], add_special_tokens=False)
-            return [np.array(x.ids, "<u4") for x in found]
-        if len(self.known) > self.words:
+            return [np.array(x, self.dtype) for x in self.whole([x or b"" for x in batch])]
+        if self.held > self.word_bytes:
             self.forget()
         known, before = self.known, len(self.known)
         words = [np.array([known.setdefault(w, len(known)) for w in (x or b"").split()], np.int64) for x in batch]
-        new = [w.decode() for w in islice(known, before, None)]
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        new = list(islice(known, before, None))
+        self.held += sum(map(len, new))
+        others = iter(self.whole([w for w in new if not PLAIN.fullmatch(w)]))
+        coded = [[i for p in PIECE.findall(w.lower()) for i in self.piece(p)] if PLAIN.fullmatch(w) else next(others) for w in new]
         self.sizes = np.append(self.sizes, np.fromiter(map(len, coded), np.int64, len(coded)))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), "<u4"))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), self.dtype))
         starts, out = np.cumsum(self.sizes) - self.sizes, []
         for at in words:
             n = self.sizes[at]
@@ -110,33 +134,66 @@ class Encoder:
         return out
 
 
-def write_file(path: str, doc_ids: np.ndarray, sizes: np.ndarray, parts: list[np.ndarray]) -> None:
-    bounds = EliasFano.encode(np.concatenate([[0], np.cumsum(sizes)]))
-    head = [len(doc_ids), int(sizes.sum()), bounds.low_bits, bounds.low.nbytes, bounds.high.nbytes, 8 * len(doc_ids)]
+def write_file(path: str, documents: Iterator[tuple[int, np.ndarray]], dtype: np.dtype) -> tuple[list[int], int]:
+    """Write the (doc_id, ids) in their order; returns the doc ids and the number of ids."""
+    doc_ids, bounds = [], [0]
     store, name = fs.FileSystem.from_uri(path)
     store.create_dir(os.path.dirname(name), recursive=True)
-    with store.open_output_stream(name) as out:
-        for x in (MAGIC, np.array(head, "<i8"), bounds.low, bounds.high, bounds.samples, doc_ids.astype("<i8"), *parts):
-            out.write(x if isinstance(x, bytes) else x.tobytes())
-
-
-def read_file(path: str, ids_each: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(doc_id, ids of the file before it, its ids) for each document, reading a stretch at a time."""
-    store, name = fs.FileSystem.from_uri(path)
-    with store.open_input_file(name) as file:
-        if file.read(len(MAGIC)) != MAGIC:
+    with store.open_output_stream(name, buffer_size=1 << 20) as out:
+        out.write(MAGIC)
+        for doc_id, ids in documents:
+            out.write(ids.astype(dtype, copy=False).tobytes())
+            doc_ids.append(doc_id)
+            bounds.append(bounds[-1] + len(ids))
+        coded = EliasFano.encode(np.array(bounds, np.int64))
+        footer = [len(doc_ids), dtype.itemsize, coded.low_bits, coded.low.nbytes, coded.high.nbytes, coded.samples.nbytes]
+        for part in (coded.low, coded.high, coded.samples, np.array(doc_ids, "<i8"), np.array(footer, "<i8")):
+            out.write(part.tobytes())
+    return doc_ids, bounds[-1]
+
+
+class TokenFile:
+    """A token file open for reading: ``document(i)`` fetches one document, iteration gives all."""
+
+    def __init__(self, path: str):
+        store, name = fs.FileSystem.from_uri(path)
+        self.file = store.open_input_file(name)
+        if self.file.read(len(MAGIC)) != MAGIC:
             raise ValueError(f"{path} is no token file")
-        n, _, low_bits, low, high, ids = np.frombuffer(file.read(48), "<i8").tolist()
-        parts = [np.frombuffer(file.read(k), np.uint8) for k in (low, high)]
-        bounds = EliasFano(n + 1, low_bits, *parts, np.frombuffer(file.read(8 * (n // SAMPLE + 1)), "<i8")).all()
-        doc_ids = np.frombuffer(file.read(ids), "<i8")
-        i = 0
-        while i < n:
-            end = max(i + 1, int(np.searchsorted(bounds, bounds[i] + ids_each, "right")) - 1)
-            stretch = np.frombuffer(file.read(4 * int(bounds[end] - bounds[i])), "<u4")
-            for k in range(i, end):
-                yield int(doc_ids[k]), int(bounds[k]), stretch[bounds[k] - bounds[i] : bounds[k + 1] - bounds[i]]
-            i = end
+        self.file.seek(self.file.size() - FOOTER)
+        self.n, width, low_bits, *sizes = np.frombuffer(self.file.read(FOOTER), "<i8").tolist()
+        self.dtype = np.dtype(f"<u{width}")
+        self.file.seek(self.file.size() - FOOTER - 8 * self.n - sum(sizes))
+        low, high, samples = (self.file.read(size) for size in sizes)
+        self.bounds = EliasFano(self.n + 1, low_bits, np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8), np.frombuffer(samples, "<i8"))
+        self.doc_ids = np.frombuffer(self.file.read(8 * self.n), "<i8")
+
+    def __enter__(self) -> TokenFile:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.file.close()
+
+    def read(self, start: int, end: int) -> np.ndarray:
+        self.file.seek(len(MAGIC) + start * self.dtype.itemsize)
+        return np.frombuffer(self.file.read((end - start) * self.dtype.itemsize), self.dtype).astype("<u4")
+
+    def document(self, i: int) -> tuple[int, int, np.ndarray]:
+        """(doc_id, ids of the file before it, its ids) of the i-th document."""
+        start, end = self.bounds.select(i), self.bounds.select(i + 1)
+        return int(self.doc_ids[i]), start, self.read(start, end)
+
+    def __iter__(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Every document in turn, read in stretches of up to a million ids, or one document."""
+        for first in range(0, self.n, SAMPLE):
+            bounds = self.bounds.block(first)
+            i, n = 0, min(SAMPLE, self.n - first)
+            while i < n:
+                end = min(n, max(i + 1, int(np.searchsorted(bounds, bounds[i] + (1 << 20), "right")) - 1))
+                stretch = self.read(int(bounds[i]), int(bounds[end]))
+                for k in range(i, end):
+                    yield int(self.doc_ids[first + k]), int(bounds[k]), stretch[bounds[k] - bounds[i] : bounds[k + 1] - bounds[i]]
+                i = end
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = None, by_word: bool = False, file_bytes: int = 64 << 20) -> DataFrame:
@@ -153,15 +210,19 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
     ordered = docs.repartitionByRange(files, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts, doc_ids = Encoder(tokenizer, by_word), [], []
-        for batch in slices(batches, max_bytes=8 << 20):
-            doc_ids += batch.column("doc_id").to_pylist()
-            found = encoder.ids(texts(batch.column("text")))
-            parts += found if end_id is None else [np.append(x, np.uint32(end_id)) for x in found]
-        if doc_ids:
-            path, sizes = f"{folder}/{uuid.uuid4().hex}.tokens", np.fromiter(map(len, parts), np.int64, len(parts))
-            write_file(path, np.array(doc_ids, np.int64), sizes, parts)
-            yield pa.RecordBatch.from_pylist([{"path": path, "first_id": doc_ids[0], "last_id": doc_ids[-1], "n_docs": len(doc_ids), "n_ids": int(sizes.sum())}])
+        encoder = Encoder(tokenizer, by_word)
+
+        def documents() -> Iterator[tuple[int, np.ndarray]]:
+            for batch in slices(batches, max_bytes=1 << 20):
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts(batch.column("text")))):
+                    yield doc_id, ids if end_id is None else np.append(ids, np.uint32(end_id))
+
+        encoded = documents()
+        first = next(encoded, None)
+        if first:
+            path = f"{folder}/{uuid.uuid4().hex}.tokens"
+            doc_ids, n_ids = write_file(path, chain([first], encoded), np.promote_types(encoder.dtype, np.min_scalar_type(end_id or 0)))
+            yield pa.RecordBatch.from_pylist([{"path": path, "first_id": doc_ids[0], "last_id": doc_ids[-1], "n_docs": len(doc_ids), "n_ids": n_ids}])
 
     made = settled(ordered.mapInArrow(write, "path string, first_id long, last_id long, n_docs long, n_ids long"))
     before = Window.orderBy("first_id", "last_id", "path").rowsBetween(Window.unboundedPreceding, -1)
@@ -174,8 +235,10 @@ def token_digests(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = [(d, row["start"] + at, len(ids), zlib.crc32(ids.tobytes())) for d, at, ids in read_file(row["path"])]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                with TokenFile(row["path"]) as file:
+                    documents = ((d, row["start"] + at, len(ids), zlib.crc32(ids.tobytes())) for d, at, ids in file)
+                    while found := list(islice(documents, 10_000)):
+                        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     n = files.count()
     spread = files.select("path", "start").repartition(max(n, 1), "path")

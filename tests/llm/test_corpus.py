@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +17,7 @@ from tallyspark.llm.language import fit, predict, sampled_texts
 from tallyspark.llm.mixing import mix, mixed_documents
 from tallyspark.llm.neighbours import nearest_neighbours
 from tallyspark.llm.packing import Lengths, pack, pack_documents
-from tallyspark.llm.tokens import EliasFano, read_file, write_tokens
+from tallyspark.llm.tokens import SAMPLE, EliasFano, TokenFile, token_digests, write_tokens
 
 
 def test_chats_read_back_exactly(spark):
@@ -42,26 +43,39 @@ def test_elias_fano_selects_every_value():
     for n in (0, 1, 7, 1500):
         values = np.cumsum(random.integers(0, 900, n))
         coded = EliasFano.encode(values)
-        assert coded.all().tolist() == values.tolist() == [coded.select(i) for i in range(n)]
+        assert values.tolist() == [coded.select(i) for i in range(n)]
+        for first in range(0, n, SAMPLE):
+            assert coded.block(first).tolist() == values[first : first + SAMPLE + 1].tolist()
 
 
-def test_token_files_hold_the_ids_in_order(spark, docs, rows):
+def test_token_files_hold_the_ids_in_order(spark, rows, no_docs):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(path):
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    want = [(d, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for d, t, *_ in sorted(rows, key=lambda x: x[0])]
+    # Made-up texts with contractions, digits, symbols, control characters, special tokens and a very long one.
+    odd = ["It's DON'T 'tis ..'s we'RE2 'Ll x'ving", "a1b22 3.50% (x) [y]<z> \x01b\x7f\x1cq", "say <|endoftext|>now<|startoftext|>", "Straße ΑΣ İx don’t\u00a0so\u2003on", "many words of one text " * 60_000, "w" * 9000]
+    made = [(d, t) for d, t, *_ in rows] + [(1000 + i, t) for i, t in enumerate(odd)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    want = [(d, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for d, t in sorted(made, key=lambda x: x[0])]
+    starts = np.cumsum([0] + [len(ids) for _, ids in want]).tolist()
+    digests = [(d, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for (d, ids), start in zip(want, starts)]
     for by_word in (True, False):
-        files = write_tokens(docs, path, f"{shared_folder(spark)}/{uuid.uuid4().hex}", 2, by_word).orderBy("start", "first_id").collect()
-        got, before = [], 0
+        written = write_tokens(docs, path, f"{shared_folder(spark)}/{uuid.uuid4().hex}", 2, by_word)
+        files = written.orderBy("start", "first_id").collect()
+        got = []
         for f in files:
-            own = list(read_file(f["path"], ids_each=100))
-            assert f["start"] == before and [at for _, at, _ in own] == [0, *np.cumsum([len(x) for *_, x in own])[:-1].tolist()]
-            before += f["n_ids"]
-            got += [(d, ids.tolist()) for d, _, ids in own]
+            with TokenFile(f["path"]) as file:
+                own = [(d, at, ids.tolist()) for d, at, ids in file]
+                assert own == [(d, at, ids.tolist()) for d, at, ids in map(file.document, range(file.n))]
+            assert f["start"] == starts[len(got)] and f["n_docs"] == len(own)
+            got += [(d, ids) for d, _, ids in own]
         assert got == want
+        assert sorted(map(tuple, token_digests(written).collect())) == sorted(digests)
+    empty = write_tokens(no_docs, path, f"{shared_folder(spark)}/{uuid.uuid4().hex}", 2)
+    assert empty.count() == token_digests(empty).count() == 0
 
 
 def test_sources_come_near_their_targets(docs, rows, no_docs):
