@@ -69,9 +69,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
             yield batch.slice(start, end - start)
 
 
-def spread(df: DataFrame, rows_each: int, *keys: str) -> DataFrame:
-    """Deal rows over tasks by ``keys``, about ``rows_each`` to a task and never under the session's count."""
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(least, -(-df.count() // rows_each)), *keys)
-
-
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        out.append(name)
+    return out

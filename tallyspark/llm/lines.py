@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SPACES, table
+from .common import SPACES, spare_names, table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,14 +40,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
     else:
         holders = keyed.groupBy("_h1", "_h2").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last" if min_docs == 2 else "true")
     repeated = keyed.join(holders.select("_h1", "_h2", "_first"), ["_h1", "_h2"]).where("doc_id > _first")
-    dropped = repeated.groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("_at")).alias("_dropped"))
+    text_hash, gone, parts, bounds = spare_names(docs, "text_hash", "dropped", "lines", "bounds")
+    dropped = repeated.groupBy("doc_id", F.col("_text").alias(text_hash)).agg(F.sort_array(F.collect_set("_at")).alias(gone))
+    joined = whole.withColumn(text_hash, row).join(dropped, ["doc_id", text_hash], "left").withColumn(parts, F.split("text", "\n"))
     # Kept lines are the stretches between dropped positions, so long documents stay linear.
-    all_lines = F.split("text", "\n")
-    bounds = F.concat(F.array(F.lit(-1)), F.col("_dropped"), F.array(F.size("_lines")))
-    stretches = F.transform(F.sequence(F.lit(1), F.size("_bounds") - 1), lambda i: F.slice("_lines", F.get("_bounds", i - 1) + 2, F.get("_bounds", i) - F.get("_bounds", i - 1) - 1))
-    kept = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
-    joined = whole.withColumn("_text", row).join(dropped, ["doc_id", "_text"], "left").withColumn("_lines", all_lines).withColumn("_bounds", bounds)
-    counts = {"n_lines": F.size("_lines").cast("long"), "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("long")}
+    joined = joined.withColumn(bounds, F.concat(F.array(F.lit(-1)), F.col(gone), F.array(F.size(parts))))
+    stretches = F.transform(F.sequence(F.lit(1), F.size(bounds) - 1), lambda i: F.slice(parts, F.get(bounds, i - 1) + 2, F.get(bounds, i) - F.get(bounds, i - 1) - 1))
+    kept = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    counts = {"n_lines": F.size(parts).cast("long"), "n_dropped": F.coalesce(F.array_size(gone), F.lit(0)).cast("long")}
     return joined.withColumns(counts).withColumn("text", kept).select(*docs.columns, *counts)
 
 

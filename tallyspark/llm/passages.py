@@ -4,9 +4,9 @@ A window of ``length`` words is assigned to its anchor, the four-word sequence i
 hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs and travel as one
 stretch of words.
 
-1. Anchors are counted over all documents. Only those in two documents or more matter.
-2. Stretches of such anchors are reduced to the different ones, each with its first document, and
-   dealt into shards by anchor. An anchor that very many documents hold would fill a shard with
+1. Anchors are counted over all documents. Only those found twice or more matter.
+2. Stretches of such anchors are dealt into shards by anchor. A task sends each different stretch once,
+   and the shard keeps its first document. An anchor that very many documents hold would fill a shard with
    stretches that differ in their ends; its windows go one by one, dealt by their own hash.
 3. Each shard is indexed as a compressed FM-index, through which its stretches are streamed: backward
    search finds every window's occurrences, and among them the first document.
@@ -27,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import slices, table, texts
+from .common import slices, spare_names, table, texts
 from .fm_index import FMIndex
 from .hashing import U, sequence_hashes, word_hashes
 
 ANCHOR = 4  # words
 COMMON = 1000  # documents from which an anchor's windows go one by one
 SHARD_BYTES = 4 << 20  # of text for each shard
+SEEN = 500_000  # stretches that a task remembers to have sent
 
 
 def stretches(batch: list[bytes | None], length: int) -> tuple[np.ndarray, ...]:
@@ -70,11 +71,26 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
 
 
-def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
+def unsent(stretch: pa.RecordBatch, sent: dict[int, int]) -> pa.Array:
+    """Which stretches are new, or from an earlier document than all equal ones in ``sent`` so far."""
+    if len(sent) > SEEN:
+        sent.clear()
+    new = []
+    for doc_id, words in zip(stretch.column("doc_id").to_pylist(), stretch.column("words").to_pylist()):
+        key = hash(words)
+        new.append(key not in sent or doc_id < sent[key])
+        if new[-1]:
+            sent[key] = doc_id
+    return pa.array(new, pa.bool_())
+
+
+def shared_stretches(docs: DataFrame, length: int, once: bool = False) -> DataFrame:
     """``doc_id``, ``version``, ``at`` (first word), ``words`` (their hashes) and ``route`` of the
-    stretches whose anchors are in the columns ``rare`` and ``common``."""
+    stretches whose anchors are in the columns ``rare`` and ``common``. With ``once``, a task leaves out
+    most copies of a stretch that it sent before, but never the first document's."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[int, int] = {}
         for batch in slices(batches):
             words, bounds, anchor, starts, ends = stretches(texts(batch.column("text")), length)
             rare, common = (np.isin(anchor.view(np.int64), np.asarray(batch.column(c).flatten())) for c in ("rare", "common"))
@@ -84,7 +100,7 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
             doc, n = np.searchsorted(bounds, start, "right") - 1, end - start
             held = words.astype(np.uint32)[np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())]
             offsets = np.concatenate([[0], np.cumsum(n * 4)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
+            found = pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)),
                     batch.column("version").take(pa.array(doc)),
@@ -94,12 +110,13 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
                 ],
                 names=["doc_id", "version", "at", "route", "words"],
             )
+            yield found.filter(unsent(found, sent)) if once else found
 
     return docs.mapInArrow(run, "doc_id long, version long, at int, route long, words binary")
 
 
-def first_documents(stretch: DataFrame, shards: int, length: int) -> DataFrame:
-    """``k1``, ``k2`` and ``first``, the first document of each window in turn, for each stretch."""
+def first_documents(stretch: DataFrame, length: int) -> DataFrame:
+    """``k1``, ``k2`` and ``first``, the first document of each window in turn, for each stretch of a ``shard``."""
 
     def run(own: pa.Table) -> pa.Table:
         binary = own["words"].combine_chunks()
@@ -115,8 +132,7 @@ def first_documents(stretch: DataFrame, shards: int, length: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(least))
         return pa.table([own["k1"], own["k2"], lists], names=["k1", "k2", "first"])
 
-    dealt = stretch.withColumn("shard", F.pmod("route", F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(run, "k1 long, k2 long, first array<long>")
+    return stretch.groupBy("shard").applyInArrow(run, "k1 long, k2 long, first array<long>")
 
 
 def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -129,30 +145,32 @@ def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
     as one document.
     """
     docs = docs.drop("n_words", "n_removed")
-    versions = docs.withColumn("version", F.xxhash64("text"))
+    version, windows_of = spare_names(docs, "version", "windows")
+    versions = docs.withColumn(version, F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
     found = anchors(docs.where("doc_id IS NOT NULL"), length)
-    counts = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-    shared = found.join(counts.where("a < b").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
+    counts = found.groupBy("anchor").agg(F.count("*").alias("n"))
+    shared = found.join(counts.where("n > 1").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
     own = shared.groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("often") == often, F.col("anchor"))).alias(name) for name, often in (("rare", False), ("common", True))])
     keys = {"k1": F.xxhash64("words"), "k2": F.xxhash64(F.lit(1), "words")}
-    held = shared_stretches(versions.join(own, "doc_id", "left").select("doc_id", "version", "text", "rare", "common"), length)
-    different = held.groupBy("route", "words").agg(F.min("doc_id").alias("doc_id")).withColumns(keys)
-    first = first_documents(different, shards, length)
+    known = versions.select("doc_id", F.col(version).alias("version"), "text").join(own, "doc_id", "left")
+    # One shuffle serves both the reduction to different stretches and the shards.
+    dealt = shared_stretches(known, length, once=True).select("doc_id", "words", F.pmod("route", F.lit(shards)).alias("shard")).repartition("shard")
+    first = first_documents(dealt.groupBy("shard", "words").agg(F.min("doc_id").alias("doc_id")).withColumns(keys), length)
 
     windows = F.filter(F.transform("first", lambda f, i: F.when(f < F.col("doc_id"), F.col("at") + i)), lambda w: w.isNotNull())
-    repeated = held.withColumns(keys).select("doc_id", "version", "at", "k1", "k2").join(first, ["k1", "k2"]).select("doc_id", "version", windows.alias("w")).where(F.size("w") > 0)
-    removed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("version", "w")).alias("_windows"))
+    repeated = shared_stretches(known, length).withColumns(keys).select("doc_id", "version", "at", "k1", "k2").join(first, ["k1", "k2"]).select("doc_id", "version", windows.alias("w")).where(F.size("w") > 0)
+    removed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("version", "w")).alias(windows_of))
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, counted = [], []
-            for text, version, windows in zip(texts(batch.column("text")), batch.column("version").to_pylist(), batch.column("_windows").to_pylist()):
+            for text, own, found in zip(texts(batch.column("text")), batch.column(version).to_pylist(), batch.column(windows_of).to_pylist()):
                 words = (text or b"").split()
-                starts = np.array(sorted({at for x in windows or () if x["version"] == version for at in x["w"]}), np.int64)
+                starts = np.array(sorted({at for x in found or () if x["version"] == own for at in x["w"]}), np.int64)
                 edges = np.zeros(len(words) + 1, np.int64)
                 edges[starts] += 1
                 edges[starts + length] -= 1

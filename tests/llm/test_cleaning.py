@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from tallyspark.llm import near_dup
 from tallyspark.llm.fm_index import FMIndex
@@ -45,6 +46,16 @@ def test_repeated_passages_go(docs, rows, no_docs):
     assert remove_repeated(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("clean", [remove_repeated, dedup_lines])
+def test_columns_keep_their_values_whatever_their_names(spark, clean):
+    passage = " ".join(f"word{i}" for i in range(20))
+    extra = ["version", "_version", "windows", "_windows", "_text", "_lines", "_dropped", "_bounds", "text_hash", "lines", "dropped", "bounds"]
+    docs = spark.createDataFrame([(i, passage, *[f"{c}{i}" for c in extra]) for i in (1, 2)], ["doc_id", "text", *extra])
+    got = {r["doc_id"]: r for r in clean(docs).collect()}
+    assert [got[i]["text"] for i in (1, 2)] == [passage, ""]
+    assert all(got[i][c] == f"{c}{i}" for i in (1, 2) for c in extra)
+
+
 def test_index_finds_the_smallest_owner():
     random = np.random.default_rng(0)
     for _ in range(10):
