@@ -90,24 +90,28 @@ class Encoder:
 
     That is only for tokenizers that lower-case a text, cut it by ``PIECE`` and encode each piece alone.
     The model is then asked for the pieces of plain words; other words go through the whole tokenizer.
-    Words are remembered until they hold ``word_bytes``; then it starts anew.
+    Words are remembered until they hold ``word_bytes``, and pieces likewise; then it starts anew.
     """
 
-    def __init__(self, path: str, by_word: bool, word_bytes: int = 4 << 20):
+    def __init__(self, path: str, by_word: bool, word_bytes: int = 1 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word, self.word_bytes = Tokenizer.from_file(path), by_word, word_bytes
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self.pieces: dict[bytes, list[int]] = {}
+        self.piece_bytes = 0
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.pieces: dict[bytes, list[int]] = {}
         self.held = 0
         self.flat, self.sizes = np.empty(0, self.dtype), np.empty(0, np.int64)
 
     def piece(self, piece: bytes) -> list[int]:
         if piece not in self.pieces:
+            if self.piece_bytes > self.word_bytes:
+                self.pieces, self.piece_bytes = {}, 0
+            self.piece_bytes += len(piece)
             self.pieces[piece] = [x.id for x in self.tokenizer.model.tokenize(piece.decode())]
         return self.pieces[piece]
 
@@ -213,7 +217,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
         encoder = Encoder(tokenizer, by_word)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in slices(batches, max_bytes=1 << 20):
+            for batch in slices(batches):
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts(batch.column("text")))):
                     yield doc_id, ids if end_id is None else np.append(ids, np.uint32(end_id))
 
