@@ -13,8 +13,8 @@ stretch of words.
 4. A window is removed from each document after that one. The texts are read again, without the words
    that removed windows cover.
 
-Anchors are compared by 64-bit hashes and the words around them by 32 bits each, so different windows
-of 13 words are taken for equal only if both kinds collide at once.
+Windows are compared by 32 bits of each word's hash, so different ones are taken for equal only if all
+their differing words collide at once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from .fm_index import FMIndex
 from .hashing import U, sequence_hashes, word_hashes
 
 ANCHOR = 4  # words
+ANCHOR_BITS = U((1 << 48) - 1)  # enough to tell most anchors apart; equal ones only make more windows candidates
 COMMON = 1000  # documents from which an anchor's windows go one by one
 SHARD_BYTES = 4 << 20  # of text for each shard
 SEEN = 500_000  # stretches that a task remembers to have sent
@@ -56,7 +57,7 @@ def stretches(batch: list[bytes | None], length: int) -> tuple[np.ndarray, ...]:
     new = np.concatenate([[True], (np.diff(valid) != 1) | (least[valid[1:]] != least[valid[:-1]])])
     starts = valid[new]
     ends = np.append(valid[np.flatnonzero(new)[1:] - 1], valid[-1]) + 1
-    return words, bounds, least[starts], starts, ends
+    return words, bounds, least[starts] & ANCHOR_BITS, starts, ends
 
 
 def anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -132,7 +133,7 @@ def first_documents(stretch: DataFrame, length: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(least))
         return pa.table([own["k1"], own["k2"], lists], names=["k1", "k2", "first"])
 
-    return stretch.groupBy("shard").applyInArrow(run, "k1 long, k2 long, first array<long>")
+    return stretch.groupBy("shard").applyInArrow(run, "k1 long, k2 int, first array<long>")
 
 
 def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -153,9 +154,9 @@ def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
     found = anchors(docs.where("doc_id IS NOT NULL"), length)
     counts = found.groupBy("anchor").agg(F.count("*").alias("n"))
     shared = found.join(counts.where("n > 1").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
-    own = shared.groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("often") == often, F.col("anchor"))).alias(name) for name, often in (("rare", False), ("common", True))])
-    keys = {"k1": F.xxhash64("words"), "k2": F.xxhash64(F.lit(1), "words")}
-    known = versions.select("doc_id", F.col(version).alias("version"), "text").join(own, "doc_id", "left")
+    own = shared.repartition("doc_id").groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("often") == often, F.col("anchor"))).alias(name) for name, often in (("rare", False), ("common", True))])
+    keys = {"k1": F.xxhash64("words"), "k2": F.hash("words")}
+    known = versions.join(own, "doc_id", "left").select("doc_id", F.col(version).alias("version"), "text", "rare", "common")
     # One shuffle serves both the reduction to different stretches and the shards.
     dealt = shared_stretches(known, length, once=True).select("doc_id", "words", F.pmod("route", F.lit(shards)).alias("shard")).repartition("shard")
     first = first_documents(dealt.groupBy("shard", "words").agg(F.min("doc_id").alias("doc_id")).withColumns(keys), length)
