@@ -1,9 +1,8 @@
 """Statement import as a stream: every file once, each line judged when it arrives.
 
-Identity of a line is its account, reference and credit flag. The state store keeps one status for
-each identity seen: that of the stored ledger and feed, loaded once when the stream starts, or the one
-that the first line left. So a batch looks up its own lines' identities and reads neither ledger, feed
-nor earlier results again, however long the stream has run.
+Identity of a line is its account, reference and credit flag. The state store keeps the identities seen,
+so a batch learns which of its own are new without reading earlier results again, however long the stream
+has run. The identities of ledger and feed are written once, when the stream starts, and joined to each batch.
 
 Two kinds of landing are read: whole statement files of any profiled bank (``statement_file_stream``),
 and Parquet files holding lines in the ``statement_lines`` layout (``statement_stream_import``). Files or
@@ -18,7 +17,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -66,86 +65,55 @@ def read_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
     return r.parquet(landing_dir)
 
 
-def first_arrival_processor():
-    """``transformWithState`` processor keyed by buckets of line identities.
+def arrivals(parsed: DataFrame) -> DataFrame:
+    """A stream of distinct parsed lines as ``line``, and next to them each ``identity`` once, in the batch that
+    brings its first line.
 
-    Its map state holds, for each identity, the status that its next line gets. Without one, the first
-    line by arrival order is added and leaves db_exists. Lines that are not ``tracked`` pass unjudged. At
-    most one line of each identity is held at a time. The class is defined inside this function so that
-    it travels to the executors by value.
-    """
-    from pyspark.sql import Row
-    from pyspark.sql.streaming import StatefulProcessor
-
-    arrival = I.ORDER_KEY
-
-    class FirstArrival(StatefulProcessor):
-        def init(self, handle):
-            self.known = handle.getMapState("known", "account_id long, ref string, is_credit boolean", "status string")
-
-        def handleInitialState(self, key, initialState, timerValues):
-            self.known.updateValue((initialState.account_id, initialState.ref, initialState.is_credit), (initialState.status,))
-
-        def handleInputRows(self, key, rows, timerValues):
-            known, first = {}, {}
-            for row in rows:
-                if not row.tracked:
-                    yield Row(line=row.line, status=None)
-                    continue
-                own = (row.account_id, row.ref, row.is_credit)
-                if own not in known:
-                    held = self.known.getValue(own)
-                    known[own] = held and held[0]
-                if known[own]:
-                    yield Row(line=row.line, status=known[own])
-                    continue
-                order, (least, line) = tuple(row.line[c] for c in arrival), first.get(own, (None, None))
-                if least and least < order:
-                    yield Row(line=row.line, status="db_exists")
-                    continue
-                first[own] = (order, row.line)
-                if least:
-                    yield Row(line=line, status="db_exists")
-            for own, (_, line) in first.items():
-                self.known.updateValue(own, ("db_exists",))
-                yield Row(line=line, status="added")
-
-        def close(self):
-            pass
-
-    return FirstArrival()
-
-
-def judged_lines(parsed: DataFrame, ledger: DataFrame, feed: DataFrame, buckets: int = 1024) -> DataFrame:
-    """A stream of parsed lines with the ``status`` of each line that has a reference and is no noise.
-
-    Identities share ``buckets``, since each key of a stateful operator costs a call of its own.
+    One streaming ``dropDuplicates`` passes every line, told apart by its place, and the first row of each identity.
     """
     tracked = F.col("reason").isNull() & F.col("drop_reason").isNull() & F.col("import_ref").isNotNull()
-    identity = ["account_id", "ref", "is_credit"]
-    # Lines without an identity are dealt by their place.
-    ref = F.when(tracked, F.col("import_ref")).otherwise(F.concat_ws("#", "source_file", "row_no"))
-    dealt = F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
-    rows = parsed.select("account_id", ref.alias("ref"), "is_credit", tracked.alias("tracked"), F.struct(*parsed.columns).alias("line"))
-    known = I.ledger_keys(ledger).withColumn("status", F.lit("db_exists")).unionByName(I.feed_keys(feed).withColumn("status", F.lit("remote_exists")))
-    start = known.where("ref IS NOT NULL").groupBy(*identity).agg(F.min("status").alias("status"))
-    out = StructType([StructField("line", rows.schema["line"].dataType), StructField("status", StringType())])
-    keyed, start = rows.select("*", dealt), start.select("*", dealt)
-    judged = keyed.groupBy("bucket").transformWithState(first_arrival_processor(), out, "Append", "None", start.groupBy("bucket"))
-    return judged.select("line.*", "status")
-
-
-def file_history(lines: DataFrame) -> DataFrame:
-    """One row per file: what its import brought, what was skipped and what failed."""
+    parts = {"place": F.struct("source_file", "row_no"), "identity": identity_of(F.col("import_ref")), "line": F.struct(*parsed.columns)}
+    row = lambda *held: F.struct(*[F.when(F.lit(name in held), part).alias(name) for name, part in parts.items()])
+    rows = F.when(tracked, F.array(row("place", "line"), row("identity"))).otherwise(F.array(row("place", "line")))
+    return parsed.select(F.inline(rows)).dropDuplicates(["place", "identity"]).drop("place")
+
+
+def identity_of(ref: Column) -> Column:
+    return F.struct(F.col("account_id"), ref.alias("ref"), F.col("is_credit"))
+
+
+def known_identities(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ``identity`` of each stored ledger row and expense with the ``known`` status that its lines get."""
+    held = I.ledger_keys(ledger).withColumn("known", F.lit("db_exists")).unionByName(I.feed_keys(feed).withColumn("known", F.lit("remote_exists")))
+    return held.where("ref IS NOT NULL").groupBy(identity_of(F.col("ref")).alias("identity")).agg(F.min("known").alias("known"))
+
+
+def with_arrival_status(lines: DataFrame, fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """``status`` for a batch's lines with a reference: that of their identity if it is ``known``; else the
+    first line of a ``fresh`` identity is added, and all others are db_exists."""
+    order = F.struct(*I.ORDER_KEY)
+    lines = lines.withColumn("identity", identity_of(F.col("import_ref")))
+    firsts = lines.groupBy("identity").agg(F.min(order).alias("_first"))
+    firsts = firsts.join(known, "identity", "left").join(fresh.withColumn("_fresh", F.lit(True)), "identity", "left")
+    added = F.when(F.col("_fresh") & (F.col("_first") == order), "added")
+    judged = lines.join(firsts, "identity").withColumn("status", F.coalesce("known", added, F.lit("db_exists")))
+    return judged.drop("identity", "known", "_first", "_fresh")
+
+
+def file_history(lines: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per file: what its import brought, what was skipped and what failed.
+
+    ``results`` has all lines but noise; files without any line have a row with ``row_no`` -1 in ``lines``."""
+    columns = ["account_id", "source_file", "row_no", "file_ts", "status"]
+    others = lines.where("row_no < 0 OR drop_reason IS NOT NULL").withColumn("status", F.lit("noise"))
     tally = lambda cond: F.count(F.when((F.col("row_no") >= 0) & cond, 1))
-    failed = F.col("drop_reason").isNull() & F.col("status").isNull()
-    return lines.groupBy("account_id", "source_file").agg(
+    return results.select(*columns).unionByName(others.select(*columns)).groupBy("account_id", "source_file").agg(
         F.first(bank_of(F.col("source_file"))).alias("source_type"),
         F.max("file_ts").alias("run_ts"),
         tally(F.lit(True)).alias("records_attempted"),
-        tally(F.coalesce(F.col("status") == "added", F.lit(False))).alias("records_imported"),
-        tally(~failed & F.coalesce(F.col("status") != "added", F.lit(True))).alias("records_skipped"),
-        tally(failed).alias("records_failed"),
+        tally(F.col("status") == "added").alias("records_imported"),
+        tally(~F.col("status").isin("added", "error")).alias("records_skipped"),
+        tally(F.col("status") == "error").alias("records_failed"),
     )
 
 
@@ -160,7 +128,7 @@ def import_stream(lines: DataFrame, tables_dir: str, state_dir: str, name: str,
     use_rocksdb_state(spark)
     t = Tables(spark, tables_dir)
     parsed = I.parse_lines(lines, default_year, any_bank=profiled, distinct=True)
-    judged = judged_lines(parsed, t.ledger_rows, t.feed_expenses)
+    arriving, start = arrivals(parsed), known_identities(t.ledger_rows, t.feed_expenses)
 
     def outputs(own: DataFrame) -> dict[str, DataFrame]:
         """What follows from import results."""
@@ -174,31 +142,40 @@ def import_stream(lines: DataFrame, tables_dir: str, state_dir: str, name: str,
             "rejects": own.where("status = 'error'"),
         }
 
-    def imported(own: DataFrame) -> DataFrame:
-        return I.results_of(own.where("row_no >= 0"), lambda kept: kept, t.merchant_lookup, t.issuer_categories, t.category_rules, t.category_tree)
+    def imported(own: DataFrame, known: DataFrame) -> DataFrame:
+        fresh = own.where("identity IS NOT NULL").select("identity")
+        status = lambda kept: with_arrival_status(kept, fresh, known)
+        lines = own.where("line IS NOT NULL").select("line.*").where("row_no >= 0")
+        return I.results_of(lines, status, t.merchant_lookup, t.issuer_categories, t.category_rules, t.category_tree)
 
-    def history(own: DataFrame) -> DataFrame:
-        files = file_history(own)
+    def history(own: DataFrame, imports: DataFrame) -> DataFrame:
+        files = file_history(own.where("line IS NOT NULL").select("line.*"), imports)
         if profiled:
             return with_profile(files, t.bank_profiles).withColumnRenamed("reason", "error_message").drop("bank", "profile")
         return files.withColumn("error_message", F.lit(None).cast("string"))
 
     made = lambda table, schema: BatchLog(spark, f"{state_dir}/{table}", schema)
-    none = spark.createDataFrame([], judged.schema)
-    seen, results, files = made("lines", judged.schema), made("import_results", imported(none).schema), made("import_log", history(none).schema)
-    logs = {table: made(table, rows.schema) for table, rows in outputs(spark.createDataFrame([], results.schema).drop(BATCH)).items()}
+    none = lambda df: spark.createDataFrame([], df.schema)
+    seen, stored = made("lines", arriving.schema), made("known_identities", start.schema)
+    results = made("import_results", imported(none(arriving), none(start)).schema)
+    no_results = spark.createDataFrame([], results.schema).drop(BATCH)
+    files = made("import_log", history(none(arriving), no_results).schema)
+    logs = {table: made(table, rows.schema) for table, rows in outputs(no_results).items()}
 
     def batch(fresh: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            stored.write(start, batch_id)
         seen.write(fresh, batch_id)
         own = seen.read_batch(batch_id)
-        results.write(imported(own), batch_id)
+        results.write(imported(own, stored.read_batch(0)), batch_id)
+        imports = results.read_batch(batch_id)
         # Small tables that do not depend on each other, so they are written side by side.
-        writes = [(files, history(own)), *[(logs[table], rows) for table, rows in outputs(results.read_batch(batch_id)).items()]]
+        writes = [(files, history(own, imports)), *[(logs[table], rows) for table, rows in outputs(imports).items()]]
         with ThreadPoolExecutor(len(writes)) as pool:
             for written in [pool.submit(log.write, rows, batch_id) for log, rows in writes]:
                 written.result()
 
-    run_available(judged.writeStream.outputMode("append").foreachBatch(batch), f"{state_dir}/checkpoint", name)
+    run_available(arriving.writeStream.outputMode("append").foreachBatch(batch), f"{state_dir}/checkpoint", name)
     return results.read().drop(BATCH)
 
 

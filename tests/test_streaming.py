@@ -137,3 +137,23 @@ def test_statement_stream_equals_batch_import_with_restarts(spark, small_dir):
     batch = statement_import(spark, small_dir, out_dir=os.path.join(root, "batch")).select(*SS.STREAM_RESULT_COLUMNS)
     assert set(SS.STREAM_RESULT_COLUMNS) <= set(IMPORT_COLUMNS)
     _same(streamed, batch)
+
+
+def test_a_new_identity_is_added_by_its_first_line_only(spark):
+    lines = spark.createDataFrame(
+        [
+            (1, "b.csv", 0, 2, "new", False), (1, "a.csv", 1, 2, "new", False), (1, "a.csv", 2, 2, "new", True),
+            (1, "a.csv", 3, 2, "earlier", False), (1, "a.csv", 4, 2, "ledger", False), (1, "a.csv", 5, 2, "feed", False),
+            (None, "a.csv", 6, 2, "new", False), (None, "a.csv", 7, 2, "new", False),
+        ],
+        "account_id long, source_file string, row_no long, file_ts long, import_ref string, is_credit boolean",
+    )
+    identity = "identity struct<account_id: long, ref: string, is_credit: boolean>"
+    known = spark.createDataFrame([((1, "ledger", False), "db_exists"), ((1, "feed", False), "remote_exists")], f"{identity}, known string")
+    fresh = spark.createDataFrame([((1, "new", False),), ((1, "new", True),), ((1, "feed", False),), ((None, "new", False),)], identity)
+    judged = SS.with_arrival_status(lines, fresh, known)
+    assert judged.columns == [*lines.columns, "status"]
+    assert {(r.source_file, r.row_no): r.status for r in judged.collect()} == {
+        ("b.csv", 0): "db_exists", ("a.csv", 1): "added", ("a.csv", 2): "added", ("a.csv", 3): "db_exists",
+        ("a.csv", 4): "db_exists", ("a.csv", 5): "remote_exists", ("a.csv", 6): "added", ("a.csv", 7): "db_exists",
+    }
