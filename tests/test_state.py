@@ -113,3 +113,11 @@ def test_a_rejected_candidate_makes_no_duplicate(spark, small_dir, state):
     outcomes = ledger.append_ledger_rows(spark, small_dir, batch, state_dir=state).orderBy("id").collect()
     assert [r["outcome"] for r in outcomes] == ["rejected_missing", "appended", "rejected_duplicate"]
     assert Tables(spark, small_dir, state).ledger_rows.where(F.col("feed_id") == 10**15).count() == 1
+
+
+def test_all_tasks_share_in_writing_the_exports_of_accounts(spark, tmp_path):
+    rows = spark.range(40).select(F.col("id").alias("account_id"), F.lit("x").alias("description")).coalesce(1)
+    path = ledger.write_per_account(rows, 2025, str(tmp_path))
+    written = spark.read.parquet(path).select("account_id", "year", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).collect()
+    assert sorted((r.account_id, r.year) for r in written) == [(i, 2025) for i in range(40)]
+    assert len({r.task for r in written}) > 1
