@@ -7,7 +7,7 @@ them with a file stream and handles every micro-batch in ``foreachBatch``:
   expenses: the version with the greatest ``updated_at`` wins, whatever the arrival order.
 * ``monthly_spend_stream`` keeps per-account monthly owed totals; when a newer version of an
   expense arrives, its old contribution is subtracted and the new one added. The latest version
-  per expense is kept in Spark's state store (``transformWithState``).
+  per expense is kept in Spark's state store (``transformWithStateInPandas``).
 * ``export_stream_incremental`` exports new live expenses once, never re-exporting an id or a
   fingerprint already exported (earlier in the stream or in the stored export marks). The
   latest version per expense is a streaming ``max_by`` aggregation in the state store.
@@ -229,7 +229,8 @@ CHANGE_SCHEMA = StructType(
         StructField("expenses", LongType()),
     ]
 )
-CONTRIBUTION_STATE = "updated_us bigint, account_id bigint, month bigint, owed_cents bigint, priced bigint, live boolean"
+CONTRIBUTION = ["feed_id", "updated_us", "account_id", "month", "owed_cents", "priced", "live"]
+UNKNOWN = -(2**63)  # stands for null where only integers go
 
 
 def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -262,33 +263,42 @@ def version_row_columns(pages: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def latest_contribution_processor():
-    """``transformWithState`` processor keyed by expense id.
+    """``transformWithStateInPandas`` processor keyed by buckets of expense ids.
 
-    Its value state holds the contribution of the expense's latest version. When a newer
-    version arrives, the old contribution is taken out (owed, priced and one expense
-    subtracted) and the new one put in; older or repeated versions change nothing. The class is
+    Its value state holds the contribution of the latest version of each of the bucket's expenses, as rows
+    of integers. When a newer version arrives, the old contribution is taken out (owed, priced and one
+    expense subtracted) and the new one put in; older or repeated versions change nothing. The class is
     defined inside this function so that it travels to the executors by value.
     """
-    from pyspark.sql import Row
+    import numpy as np
+    import pandas as pd
     from pyspark.sql.streaming import StatefulProcessor
 
+    columns = CONTRIBUTION
+
     class LatestContribution(StatefulProcessor):
         def init(self, handle):
-            self.latest = handle.getValueState("latest", CONTRIBUTION_STATE)
+            self.latest = handle.getValueState("latest", "contributions binary")
 
         def handleInputRows(self, key, rows, timerValues):
-            old = tuple(self.latest.get()) if self.latest.exists() else None
-            best = old
-            for r in rows:
-                if best is None or r.updated_us > best[0]:
-                    best = (r.updated_us, r.account_id, r.month if r.live else 0, r.owed_cents, r.priced, r.live)
-            if best is old:
+            stored = bytes(self.latest.get()[0]) if self.latest.exists() else b""
+            held = np.frombuffer(stored, np.int64).reshape(-1, len(columns))
+            versions = np.concatenate([held, *[some[columns].to_numpy(np.int64) for some in rows]])
+            # By id and time; of versions with equal times the one seen first comes last and stays.
+            order = np.lexsort((-np.arange(len(versions)), versions[:, 1], versions[:, 0]))
+            ids = versions[order, 0]
+            best = order[np.append(ids[1:] != ids[:-1], True)]
+            new = versions[best[best >= len(held)]]
+            if not len(new):
                 return
-            self.latest.update(best)
-            if old is not None and old[5]:
-                yield Row(account_id=old[1], month=old[2], owed_cents=-old[3], priced=-old[4], expenses=-1)
-            if best[5]:
-                yield Row(account_id=best[1], month=best[2], owed_cents=best[3], priced=best[4], expenses=1)
+            self.latest.update((versions[best].tobytes(),))
+            old = held[np.isin(held[:, 0], new[:, 0])]
+            changes = []
+            for sign, some in ((-1, old), (1, new)):
+                live = pd.DataFrame(some[some[:, 6] == 1][:, 2:], columns=["account_id", "month", "owed_cents", "priced", "expenses"])
+                live[["owed_cents", "priced", "expenses"]] *= sign
+                changes.append(live)
+            yield pd.concat(changes).groupby(["account_id", "month"], as_index=False).sum()
 
         def close(self):
             pass
@@ -303,24 +313,29 @@ def monthly_spend_stream(
     state_dir: str,
     max_files_per_trigger: int | None = None,
     snapshot_every: int = 32,
+    buckets: int = 1024,
 ) -> DataFrame:
     """Consume landed feed pages and return the monthly owed totals per account.
 
-    The latest version of every expense lives in Spark's state store, keyed by expense id
-    (``transformWithState``), so a batch only touches the state of its own ids. Its output,
-    the contribution changes, is summed per account and month in ``foreachBatch`` and added to
+    The latest version of every expense lives in Spark's state store (``transformWithStateInPandas``).
+    Expenses share ``buckets``, since each key of a stateful operator costs calls of its own; the number
+    stays the same as long as a state folder is used. The operator's output, the contribution changes,
+    is summed per account and month in ``foreachBatch`` and added to
     the month rows the batch touches; those rows are written to the month log, keyed by batch.
     Every ``snapshot_every``-th batch writes all months instead, and reads start at the latest
     snapshot, so a batch reads at most one snapshot and ``snapshot_every`` batches of the log,
     however long the stream has run.
 
-    ``transformWithState`` needs the RocksDB state store (see ``use_rocksdb_state``).
+    ``transformWithStateInPandas`` needs the RocksDB state store (see ``use_rocksdb_state``).
     """
     use_rocksdb_state(spark)
     months = BatchLog(spark, f"{state_dir}/monthly_spend", MONTH_SCHEMA)
     acc = _accounts(spark, accounts)
     rows = version_row_columns(read_feed_pages(spark, landing_dir, max_files_per_trigger), acc)
-    changes = rows.groupBy("feed_id").transformWithState(latest_contribution_processor(), CHANGE_SCHEMA, "Update", "None")
+    rows = rows.select(*[F.coalesce(F.col(c).cast("bigint"), F.lit(UNKNOWN)).alias(c) for c in CONTRIBUTION])
+    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64("feed_id"), F.lit(buckets))).groupBy("bucket")
+    changes = keyed.transformWithStateInPandas(latest_contribution_processor(), CHANGE_SCHEMA, "Update", "None")
+    changes = changes.withColumn("account_id", F.nullif("account_id", F.lit(UNKNOWN)))
 
     def batch(delta: DataFrame, batch_id: int) -> None:
         d = _month_totals(delta)

@@ -157,3 +157,25 @@ def test_a_new_identity_is_added_by_its_first_line_only(spark):
         ("b.csv", 0): "db_exists", ("a.csv", 1): "added", ("a.csv", 2): "added", ("a.csv", 3): "db_exists",
         ("a.csv", 4): "db_exists", ("a.csv", 5): "remote_exists", ("a.csv", 6): "added", ("a.csv", 7): "db_exists",
     }
+
+
+def test_expenses_share_the_keys_of_the_monthly_state(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    accounts = spark.createDataFrame([(1, 10, 11, 12)], "account_id long, my_user_id long, self_user_id long, partner_user_id long")
+
+    def land(ids, day, hour, owed, deleted=None):
+        users = [(10, "Me", "9.00", owed)]
+        rows = [(i, 1, f"{day}T00:00:00Z", "Lunch", "9.00", None, "Food", deleted, users) for i in ids]
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FS.FEED_SCHEMA if f.name != "updated_at")
+        pages = spark.createDataFrame(rows, schema).withColumn("updated_at", F.lit(f"2025-05-01 0{hour}:00:00").cast("timestamp"))
+        pages.select(*FS.FEED_SCHEMA.names).write.mode("append").parquet(landing)
+        months = FS.monthly_spend_stream(spark, landing, accounts, state, buckets=4)
+        return {r.year_month: (float(r.owed), r.expenses) for r in months.collect()}
+
+    assert land(range(40), "2025-01-05", 2, "2.00") == {"2025-01": (80.0, 40)}
+    # Ten move to another month, then older versions arrive, then five are deleted.
+    assert land(range(10), "2025-02-05", 3, "3.00") == {"2025-01": (60.0, 30), "2025-02": (30.0, 10)}
+    assert land(range(20), "2025-03-05", 1, "5.00") == {"2025-01": (60.0, 30), "2025-02": (30.0, 10)}
+    assert land(range(5), "2025-02-05", 4, "3.00", "2025-05-01T04:00:00Z") == {"2025-01": (60.0, 30), "2025-02": (15.0, 5)}
+    kept = spark.read.format("statestore").option("stateVarName", "latest").load(f"{state}/checkpoint")
+    assert kept.count() <= 4
