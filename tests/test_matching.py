@@ -176,3 +176,22 @@ def test_equal_rows_give_as_many_links_as_rows(spark):
     assert duplicate_links(rows).count() == 19_999
     clusters = duplicate_clusters(rows)
     assert clusters.where("cluster_id = 0 AND cluster_size = 20000").count() == clusters.count() == 20_000
+
+
+def test_current_expenses_need_no_columns_that_are_left_out(spark):
+    from tallyspark.operators.feed import FEED_COLUMNS, current_expenses
+
+    rows = [
+        (1, 1, "2025-01-05T00:00:00Z", "Lunch", "9.00", "r1", "Food", None, 1, [(7, "9.00")]),
+        (1, 1, "2025-01-06T00:00:00Z", "Dinner", "8.00", "r1", "Food", None, 2, [(7, "8.00")]),
+        (2, 1, "2025-01-05T00:00:00Z", "Gone", "7.00", None, "Food", "2025-01-07", 1, []),
+    ]
+    feed = spark.createDataFrame(
+        rows,
+        "id long, account_id long, date string, description string, cost string, details string, category string, "
+        "deleted_at string, updated_at int, users array<struct<user_id: long, paid: string>>",
+    )
+    assert set(feed.columns) == set(FEED_COLUMNS)
+    narrow = current_expenses(feed.drop("category", "users"))
+    assert narrow.collect() == current_expenses(feed).drop("category", "users").collect()
+    assert [(r.id, r.description) for r in narrow.collect()] == [(1, "Dinner")]
