@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
             yield batch.slice(start, end - start)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> Iterator[None]:
+    """What is computed inside passes rows to Python in batches of about ``max_bytes``. Each batch is held
+    several times, by Spark and by Python, so batches of long texts would take much of an executor's memory."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def spare_names(df: DataFrame, *names: str) -> list[str]:
     """The names, with underscores in front until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -18,9 +18,11 @@ import os
 import re
 import uuid
 import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import settled, shared_folder, slices, table, texts
+from .common import settled, shared_folder, slices, small_batches, table, texts
 
 MAGIC = b"TOKENS02"
 FOOTER = 48  # bytes
 SAMPLE = 512  # every so many documents, the file says where the high part's bit stands
-# How lower-case word vocabularies cut ASCII text before they look for tokens.
-PIECE = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-PLAIN = re.compile(rb"[!-;=-~]+")  # visible ASCII but "<", with which the names of special tokens begin
+# How lower-case word vocabularies cut text of ASCII and Western European letters before they look for
+# tokens; a space ends a word.
+PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+| ")
+# Words of such letters and visible ASCII but "<", with which the names of special tokens begin.
+PLAIN = re.compile(rb"(?:[!-;=-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 
 @dataclass
@@ -85,52 +89,73 @@ class EliasFano:
         return (upper << self.low_bits) + (low << np.arange(self.low_bits)).sum(axis=1)
 
 
+class Pieces(dict):
+    """The ids of lower-case pieces of words as 32-bit numbers, looked for when first asked for.
+
+    A space has -1. Pieces are remembered until they hold ``most`` characters."""
+
+    def __init__(self, tokenizer, most: int):
+        self.model, self.most, self.held = tokenizer.model, most, 0
+        # The model knows accented letters as the tokenizer spells them.
+        self.spelt = {ord(c): "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.held > self.most:
+            self.clear()
+            self.held = 0
+        self.held += len(piece)
+        ids = [-1] if piece == " " else [x.id for x in self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelt))]
+        self[piece] = found = array("i", ids).tobytes()
+        return found
+
+
 class Encoder:
     """Ids of whole texts. With ``by_word`` it encodes each different word once and looks up the rest.
 
     That is only for tokenizers that lower-case a text, cut it by ``PIECE`` and encode each piece alone.
-    The model is then asked for the pieces of plain words; other words go through the whole tokenizer.
-    Words are remembered until they hold ``word_bytes``, and pieces likewise; then it starts anew.
+    Plain words then go piece by piece, others through the whole tokenizer.
+    Words are remembered until they hold ``word_bytes``, and pieces until half of that; then it starts anew.
     """
 
-    def __init__(self, path: str, by_word: bool, word_bytes: int = 1 << 20):
+    def __init__(self, path: str, by_word: bool, word_bytes: int = 3 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word, self.word_bytes = Tokenizer.from_file(path), by_word, word_bytes
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self.pieces: dict[bytes, list[int]] = {}
-        self.piece_bytes = 0
+        self.pieces = Pieces(self.tokenizer, word_bytes // 2) if by_word else None
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, int] = defaultdict(count().__next__)
         self.held = 0
         self.flat, self.sizes = np.empty(0, self.dtype), np.empty(0, np.int64)
 
-    def piece(self, piece: bytes) -> list[int]:
-        if piece not in self.pieces:
-            if self.piece_bytes > self.word_bytes:
-                self.pieces, self.piece_bytes = {}, 0
-            self.piece_bytes += len(piece)
-            self.pieces[piece] = [x.id for x in self.tokenizer.model.tokenize(piece.decode())]
-        return self.pieces[piece]
-
     def whole(self, batch: list[bytes]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in batch], add_special_tokens=False)]
 
+    def learn(self, new: list[bytes]) -> None:
+        """Add the ids of the words, which come next in ``known``."""
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in new), bool, len(new))
+        ended = b"".join([w + b" " for w in compress(new, plain)]).decode().lower()
+        coded = np.frombuffer(b"".join(map(self.pieces.__getitem__, PIECE.findall(ended))), np.int32)
+        others = self.whole(list(compress(new, ~plain)))
+        sizes = np.empty(len(new), np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(coded < 0), prepend=-1) - 1
+        sizes[~plain] = [len(x) for x in others]
+        flat, of_plain = np.empty(sizes.sum(), self.dtype), np.repeat(plain, sizes)
+        flat[of_plain] = coded[coded >= 0]
+        flat[~of_plain] = np.fromiter(chain.from_iterable(others), self.dtype)
+        self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, flat)
+        self.held += sum(map(len, new))
+
     def ids(self, batch: list[bytes | None]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(x, self.dtype) for x in self.whole([x or b"" for x in batch])]
         if self.held > self.word_bytes:
             self.forget()
         known, before = self.known, len(self.known)
-        words = [np.array([known.setdefault(w, len(known)) for w in (x or b"").split()], np.int64) for x in batch]
-        new = list(islice(known, before, None))
-        self.held += sum(map(len, new))
-        others = iter(self.whole([w for w in new if not PLAIN.fullmatch(w)]))
-        coded = [[i for p in PIECE.findall(w.lower()) for i in self.piece(p)] if PLAIN.fullmatch(w) else next(others) for w in new]
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, coded), np.int64, len(coded)))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), self.dtype))
+        words = [np.fromiter(map(known.__getitem__, (x or b"").split()), np.int64) for x in batch]
+        self.learn(list(islice(reversed(known), len(known) - before))[::-1])
         starts, out = np.cumsum(self.sizes) - self.sizes, []
         for at in words:
             n = self.sizes[at]
@@ -214,6 +239,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
     ordered = docs.repartitionByRange(files, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread takes memory
         encoder = Encoder(tokenizer, by_word)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
@@ -228,7 +254,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
             doc_ids, n_ids = write_file(path, chain([first], encoded), np.promote_types(encoder.dtype, np.min_scalar_type(end_id or 0)))
             yield pa.RecordBatch.from_pylist([{"path": path, "first_id": doc_ids[0], "last_id": doc_ids[-1], "n_docs": len(doc_ids), "n_ids": n_ids}])
 
-    made = settled(ordered.mapInArrow(write, "path string, first_id long, last_id long, n_docs long, n_ids long"))
+    with small_batches(docs.sparkSession):
+        made = settled(ordered.mapInArrow(write, "path string, first_id long, last_id long, n_docs long, n_ids long"))
     before = Window.orderBy("first_id", "last_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     return made.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 

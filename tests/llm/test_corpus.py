@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm.chat import chat_digests, format_chats, read_chats
-from tallyspark.llm.common import shared_folder
+from tallyspark.llm.common import shared_folder, small_batches
 from tallyspark.llm.language import fit, predict, sampled_texts
 from tallyspark.llm.mixing import mix, mixed_documents
 from tallyspark.llm.neighbours import nearest_neighbours
@@ -48,6 +48,15 @@ def test_elias_fano_selects_every_value():
             assert coded.block(first).tolist() == values[first : first + SAMPLE + 1].tolist()
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = docs.mapInArrow(lambda batches: (b.select([]).from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark, 1 << 20):
+        assert max(r["n"] for r in sizes.collect()) < 1.1 * 2**20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_token_files_hold_the_ids_in_order(spark, rows, no_docs):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(path):
@@ -56,7 +65,7 @@ def test_token_files_hold_the_ids_in_order(spark, rows, no_docs):
 
     tokenizer = Tokenizer.from_file(path)
     # Made-up texts with contractions, digits, symbols, control characters, special tokens and a very long one.
-    odd = ["It's DON'T 'tis ..'s we'RE2 'Ll x'ving", "a1b22 3.50% (x) [y]<z> \x01b\x7f\x1cq", "say <|endoftext|>now<|startoftext|>", "Straße ΑΣ İx don’t\u00a0so\u2003on", "many words of one text " * 60_000, "w" * 9000]
+    odd = ["It's DON'T 'tis ..'s we'RE2 'Ll x'ving", "a1b22 3.50% (x) [y]<z> \x01b\x7f\x1cq", "say <|endoftext|>now<|startoftext|>", "Straße ΑΣ İx don’t\u00a0so\u2003on", "ÉTÉ's d'été×2÷3 ßÿÞ\u00aa e\u0301té ŒUVRE", "many words of one text " * 60_000, "w" * 9000]
     made = [(d, t) for d, t, *_ in rows] + [(1000 + i, t) for i, t in enumerate(odd)]
     docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
     want = [(d, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for d, t in sorted(made, key=lambda x: x[0])]
