@@ -10,10 +10,11 @@ import tempfile
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
 from tallyspark.plans import landing
-from tallyspark.sources.landing import csv_records, feed_page_entries, read_statement_files, statement_lines_of
+from tallyspark.sources.landing import _parse, csv_records, feed_page_entries, read_statement_files, statement_lines_of
 from tallyspark.sources.tables import Tables
 
 LAYOUTS = {
@@ -89,6 +90,15 @@ def test_csv_records_by_hand(end):
     assert list(csv_records("")) == [] and list(csv_records("a,b" + end)) == [["a", "b"]] and list(csv_records('a,"b')) == [["a", "b"]]
 
 
+def test_small_files_are_read_together():
+    # Files made up for this test.
+    files = pd.DataFrame({"account_id": 1, "source_file": [f"a/{i}.csv" for i in range(500)], "file_ts": pd.Timestamp("2024-01-01"), "content": "Date,Amount\n01/02/2024,5\n"})
+    files = files.assign(profile=[[("posted_date", "Date"), ("amount", "Amount")]] * 500, reason=None)
+    (lines,) = _parse([files])
+    assert lines["row_no"].tolist() == [-1, 0] * 500
+    assert lines["source_file"].tolist() == [name for name in files["source_file"] for _ in range(2)]
+
+
 def test_profiles_name_the_columns_of_a_new_bank(spark):
     # Made-up files of an invented bank, whose layout only its profile tells.
     stamp = dt.datetime(2025, 6, 1)
