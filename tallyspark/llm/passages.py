@@ -4,7 +4,7 @@ A window of ``length`` words is assigned to its anchor, the four-word sequence i
 hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs and travel as one
 stretch of words.
 
-1. Anchors are counted over all documents. Only those found twice or more matter.
+1. Anchors are counted over all documents. Only those that different documents hold matter.
 2. Stretches of such anchors are dealt into shards by anchor. A task sends each different stretch once,
    and the shard keeps its first document. An anchor that very many documents hold would fill a shard with
    stretches that differ in their ends; its windows go one by one, dealt by their own hash.
@@ -72,6 +72,14 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
 
 
+def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The ``anchors`` that different documents hold, and whether they do so ``often``."""
+    # One shuffle serves both the counts and the join with them. Spark would filter nulls on one side only, and shuffle twice.
+    found = anchors(docs, length).where("doc_id IS NOT NULL AND anchor IS NOT NULL").repartition("anchor")
+    counts = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return found.join(counts.where("first < last").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
+
+
 def unsent(stretch: pa.RecordBatch, sent: dict[int, int]) -> pa.Array:
     """Which stretches are new, or from an earlier document than all equal ones in ``sent`` so far."""
     if len(sent) > SEEN:
@@ -151,9 +159,7 @@ def remove_repeated(docs: DataFrame, length: int = 13) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
-    found = anchors(docs.where("doc_id IS NOT NULL"), length)
-    counts = found.groupBy("anchor").agg(F.count("*").alias("n"))
-    shared = found.join(counts.where("n > 1").select("anchor", (F.col("n") >= COMMON).alias("often")), "anchor")
+    shared = shared_anchors(docs.where("doc_id IS NOT NULL"), length)
     own = shared.repartition("doc_id").groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("often") == often, F.col("anchor"))).alias(name) for name, often in (("rare", False), ("common", True))])
     keys = {"k1": F.xxhash64("words"), "k2": F.hash("words")}
     known = versions.join(own, "doc_id", "left").select("doc_id", F.col(version).alias("version"), "text", "rare", "common")

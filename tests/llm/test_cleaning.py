@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from tallyspark.llm import near_dup
 from tallyspark.llm.fm_index import FMIndex
 from tallyspark.llm.lines import dedup_lines
 from tallyspark.llm.near_dup import MinHash, near_duplicates, without_near_duplicates
-from tallyspark.llm.passages import remove_repeated
+from tallyspark.llm.passages import remove_repeated, shared_anchors
 from tallyspark.llm.quality import LineRules, judge, judge_documents, keep_good
 
 
@@ -46,6 +47,17 @@ def test_repeated_passages_go(docs, rows, no_docs):
     assert remove_repeated(no_docs).count() == 0
 
 
+def test_anchors_are_shuffled_once_and_shared_by_different_documents(spark):
+    words = [" ".join(f"{c}{i}" for i in range(20)) for c in "abc"]
+    docs = spark.createDataFrame([(1, words[0]), (2, f"{words[1]} {words[1]}"), (3, f"{words[2]} {words[0]}")], "doc_id long, text string")
+    shared = shared_anchors(docs, 13)
+    assert {r["doc_id"] for r in shared.collect()} == {1, 3}
+    kept = remove_repeated(docs)
+    assert {r["doc_id"]: r["n_removed"] for r in kept.collect()} == {1: 0, 2: 0, 3: 20}
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(set(re.findall(r"- Exchange hashpartitioning\(anchor#.*plan_id=(\d+)", plan))) == 1
+
+
 @pytest.mark.parametrize("clean", [remove_repeated, dedup_lines])
 def test_columns_keep_their_values_whatever_their_names(spark, clean):
     passage = " ".join(f"word{i}" for i in range(20))
