@@ -18,7 +18,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def line_key(line: Column) -> Column:
     """The line without ASCII white space at its ends, A to Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(SPACES)), UPPER, LOWER)
+    bare = F.btrim(line, F.lit(SPACES))
+    # ``translate`` looks up every character. In ASCII text ``lower`` changes the same ones, much faster.
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
@@ -32,8 +34,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
     docs = docs.drop("n_lines", "n_dropped")
     whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
     row = F.xxhash64("text")
-    lines = whole.where("doc_id IS NOT NULL").select("doc_id", row.alias("_text"), F.posexplode(F.split("text", "\n")).alias("_at", "_line"))
-    keyed = lines.withColumn("_line", line_key(F.col("_line"))).where(F.char_length("_line") >= min_chars)
+    # Keys are made before the lines become rows: a filter on them would have each made twice.
+    keys = F.transform(F.split("text", "\n"), line_key)
+    lines = whole.where("doc_id IS NOT NULL").select("doc_id", row.alias("_text"), F.posexplode(keys).alias("_at", "_line"))
+    keyed = lines.where(F.char_length("_line") >= min_chars)
     keyed = keyed.select("doc_id", "_text", "_at", F.xxhash64("_line").alias("_h1"), F.xxhash64(F.lit("line"), "_line").alias("_h2"))
     if min_docs > 2:
         holders = keyed.groupBy("_h1", "_h2", "doc_id").agg(F.lit(1).alias("_n")).groupBy("_h1", "_h2").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n")).where(F.col("_n") >= min_docs)

@@ -32,6 +32,23 @@ def test_repeated_lines_stay_in_the_first_document(docs, rows, no_docs, spark):
     assert {(r["doc_id"], r["text"]) for r in dedup_lines(unnamed).collect()} == {(None, "a line of some length"), (1, "a line of some length"), (2, "")}
 
 
+def test_line_keys_fold_ascii_letters_only_and_are_made_once_a_pass(spark):
+    texts = {1: " PLAIN letters here ", 2: "plain LETTERS here", 3: "É: caf\u00c9 AU LAIT", 4: "É: caf\u00c9 au lait\t", 5: "é: caf\u00e9 au lait"}
+    kept = dedup_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect() if r["n_dropped"]} == {2, 4}
+    # One pass finds who holds a line, the other whose lines go.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 2
+
+
+def test_repeated_triples_are_counted_word_by_word():
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        words = [b"abcdef"[i : i + 1] for i in draw.integers(0, 6, draw.integers(0, 60))]
+        triples = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {k for i, t in enumerate(triples) if triples.count(t) > 1 for k in range(i, i + 3)}
+        assert judge(b" ".join(words), LineRules())[4] == len(repeated)
+
+
 def test_repeated_passages_go(docs, rows, no_docs):
     seen, want = {}, {}
     for doc_id, text, *_ in sorted(set(rows), key=lambda x: x[0]):
