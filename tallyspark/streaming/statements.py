@@ -84,8 +84,10 @@ def identity_of(ref: Column) -> Column:
 
 def known_identities(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """The ``identity`` of each stored ledger row and expense with the ``known`` status that its lines get."""
-    held = I.ledger_keys(ledger).withColumn("known", F.lit("db_exists")).unionByName(I.feed_keys(feed).withColumn("known", F.lit("remote_exists")))
-    return held.where("ref IS NOT NULL").groupBy(identity_of(F.col("ref")).alias("identity")).agg(F.min("known").alias("known"))
+    held = I.ledger_keys(ledger).withColumn("stored", F.lit(True)).unionByName(I.feed_keys(feed).withColumn("stored", F.lit(False)))
+    # A flag is aggregated by hash, where the status as text would have all rows sorted.
+    known = F.when(F.max("stored"), "db_exists").otherwise("remote_exists")
+    return held.where("ref IS NOT NULL").groupBy(identity_of(F.col("ref")).alias("identity")).agg(known.alias("known"))
 
 
 def with_arrival_status(lines: DataFrame, fresh: DataFrame, known: DataFrame) -> DataFrame:

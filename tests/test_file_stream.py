@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tallyspark.plans.landing import statement_file_import
 from tallyspark.sources.landing import read_statement_files
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming.statements import HISTORY, import_history, statement_file_stream
+from tallyspark.streaming.statements import HISTORY, import_history, known_identities, statement_file_stream
 
 
 def land(files, folder) -> None:
@@ -61,3 +62,17 @@ def test_history_has_one_row_per_file(spark, streamed):
     unread = {r["source_file"]: r["error_message"] for r in rows if r["error_message"]}
     assert set(unread.values()) <= {"unknown_bank", "bad_extension"} and not result.where(result.source_file.isin(list(unread))).count()
     assert {r["source_type"] for r in import_history(spark, state, "AMEX").collect()} == {"amex"}
+
+
+def test_known_identities_are_shuffled_once(spark):
+    ledger = spark.createDataFrame([(1, "A1", None), (1, "A1", False), (1, "B2", True), (1, None, False)], "account_id long, cc_reference_id string, is_refund boolean")
+    feed = [(1, 1, "A1", "5.00"), (2, 1, "C3", "5.00"), (3, 1, "C3", "6.00"), (4, 2, "A1", "5.00")]
+    expense = "id long, account_id long, details string, cost string, description string, date string, deleted_at string, updated_at timestamp, category string, users string"
+    when = dt.datetime(2025, 1, 2)
+    expenses = spark.createDataFrame([(*x, "Shop", "2025-01-02T00:00:00Z", None, when, None, None) for x in feed], expense)
+    known = known_identities(ledger, expenses)
+    found = {tuple(r["identity"]): r["known"] for r in known.collect()}
+    assert found == {(1, "A1", False): "db_exists", (1, "B2", True): "db_exists", (1, "C3", False): "remote_exists", (2, "A1", False): "remote_exists"}
+    plan = known._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # One for the latest version of each expense, one for all identities.
+    assert plan.count("Exchange hashpartitioning") == 2
